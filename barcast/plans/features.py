@@ -52,7 +52,7 @@ def forward_aligned_windows(spark: SparkSession, root: str) -> DataFrame:
 def generate_training_samples(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Train, validation and test windows of every symbol, written to storage partitioned by split."""
     samples = ops.training_samples(tables.bars(spark, root))
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     out = store.write_and_publish({"samples": samples}, partition_by={"samples": ["split"]})["samples"]
     return out.select("symbol", "split", "start_date", "end_date", "x", "y")
 

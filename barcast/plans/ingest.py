@@ -41,7 +41,7 @@ def refresh_listings(spark: SparkSession, root: str, store: Store | None = None)
     mp = tables.member_pages(spark, root)
     new = refreshed_listings(tables.listings(spark, root), mp)
     rejects = pages.extract_members(mp).where(F.col("status") != "ok")
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     out = store.write_and_publish({"listings": new, "listings_rejects": rejects})
     return out["listings"]
 
@@ -75,7 +75,7 @@ def cascade_delete_listings(spark: SparkSession, root: str, store: Store | None
     removed = bounded_broadcast(removed_symbols(ls, tables.member_pages(spark, root)))
     new_listings = ls.join(removed, "symbol", "left_anti")
     new_bars = tables.bars(spark, root).join(removed, "symbol", "left_anti").select(*BAR_COLUMNS)
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     out = store.write_and_publish({"listings": new_listings, "bars": new_bars})
     return out["bars"]
 
@@ -123,7 +123,7 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
 def validate_forecast_requests(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Raw requests parsed into day counts with defaults; rejected ones are quarantined."""
     parsed = val.parse_requests(tables.forecast_requests(spark, root))
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     out = store.write_and_publish({"requests": parsed, "requests_rejects": parsed.where(F.col("status") != "ok")})
     return out["requests"]
 
@@ -172,7 +172,7 @@ def ingest_quote_payloads(spark: SparkSession, root: str, store: Store | None =
     """Upsert every landed payload's valid bars into a new bars snapshot; rejects are quarantined."""
     new_bars, judged = apply_payloads(tables.bars(spark, root), tables.quote_payloads(spark, root),
                                       tables.listings(spark, root))
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     out = store.write_and_publish({"bars": new_bars, "bars_rejects": judged.where(F.size("reasons") > 0)})
     return out["bars"]
 
@@ -192,7 +192,7 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
     ls, bars, qp = tables.listings(spark, root), tables.bars(spark, root), tables.quote_payloads(spark, root)
     mp = tables.member_pages(spark, root)
     new_listings = refreshed_listings(ls, mp)
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     run_id = new_run_id()
     store.stage("listings", new_listings, run_id)
     new_listings = store.read("listings", run_id)
@@ -239,7 +239,7 @@ def ingest_bar_drops(spark: SparkSession, root: str, store: Store | None = None)
     """Type, validate and upsert vendor bar lines into a new bars snapshot; rejects are quarantined."""
     new_bars, judged = apply_drops(tables.bars(spark, root), tables.bar_drops(spark, root),
                                    tables.listings(spark, root))
-    store = store or Store(spark)
+    store = Store.for_source(spark, root, store)
     out = store.write_and_publish({"bars": new_bars, "bar_drops_rejects": judged.where(F.size("reasons") > 0)})
     return out["bars"]
 

@@ -19,6 +19,7 @@ single machine.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -65,6 +66,15 @@ class Store:
             root = spark.conf.get(STORE_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/barcast-store"
         self.root = root.rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source: str, store: "Store | None" = None) -> "Store":
+        """The given store, or the default one with its own folder per source folder of tables."""
+        if store is not None:
+            return store
+        base = cls(spark)
+        tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{base.root}/src-{tag}")
+
     def path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
