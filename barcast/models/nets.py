@@ -1,0 +1,439 @@
+"""Small NumPy networks for one symbol's forecaster, with hand-written gradients.
+
+These run inside one Spark task per (symbol, model) group; Spark partitions and
+shuffles the work, and each group is bounded by one symbol's calendar.  Only the
+layers the forecasters use are here: dense, flatten, 1-D convolution (valid
+padding), max-pooling by 2, global average pooling, dropout, LSTM, GRU (reset
+gate applied after the recurrent product) and a forward-LSTM/backward-GRU pair.
+Initialisation follows common defaults: Glorot-uniform kernels, orthogonal
+recurrent kernels, zero biases and a forget-gate bias of one.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def glorot(rng, shape, fan_in, fan_out):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=shape)
+
+
+def orthogonal(rng, rows, cols):
+    a = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q.T if rows < cols else q
+
+
+class Layer:
+    params: list
+    grads: list
+
+    def __init__(self):
+        self.params, self.grads = [], []
+
+    def forward(self, x, train):
+        raise NotImplementedError
+
+    def backward(self, dy):
+        raise NotImplementedError
+
+
+class Dense(Layer):
+    def __init__(self, rng, n_in, n_out, act="linear"):
+        super().__init__()
+        self.W = glorot(rng, (n_in, n_out), n_in, n_out)
+        self.b = np.zeros(n_out)
+        self.act = act
+        self.params = [self.W, self.b]
+
+    def forward(self, x, train):
+        self.x = x
+        z = x @ self.W + self.b
+        if self.act == "relu":
+            self.y = np.maximum(z, 0.0)
+        elif self.act == "tanh":
+            self.y = np.tanh(z)
+        else:
+            self.y = z
+        return self.y
+
+    def backward(self, dy):
+        if self.act == "relu":
+            dy = dy * (self.y > 0)
+        elif self.act == "tanh":
+            dy = dy * (1.0 - self.y * self.y)
+        self.grads = [self.x.T @ dy, dy.sum(0)]
+        return dy @ self.W.T
+
+
+class Flatten(Layer):
+    def forward(self, x, train):
+        self.shape = x.shape
+        return x.reshape(x.shape[0], -1)
+
+    def backward(self, dy):
+        return dy.reshape(self.shape)
+
+
+class Conv1D(Layer):
+    """Valid 1-D convolution over time with ReLU; input (N, T, C), output (N, T-k+1, F)."""
+
+    def __init__(self, rng, channels, filters, kernel):
+        super().__init__()
+        self.k = kernel
+        self.W = glorot(rng, (kernel * channels, filters), kernel * channels, kernel * filters)
+        self.b = np.zeros(filters)
+        self.params = [self.W, self.b]
+
+    def forward(self, x, train):
+        n, t, c = x.shape
+        self.xshape = x.shape
+        idx = np.arange(t - self.k + 1)[:, None] + np.arange(self.k)[None, :]
+        self.cols = x[:, idx, :].reshape(n, t - self.k + 1, self.k * c)
+        self.y = np.maximum(self.cols @ self.W + self.b, 0.0)
+        return self.y
+
+    def backward(self, dy):
+        dy = dy * (self.y > 0)
+        n, t, c = self.xshape
+        to = t - self.k + 1
+        self.grads = [self.cols.reshape(-1, self.k * c).T @ dy.reshape(-1, dy.shape[-1]), dy.sum((0, 1))]
+        dcols = (dy @ self.W.T).reshape(n, to, self.k, c)
+        dx = np.zeros(self.xshape, dtype=dy.dtype)
+        for j in range(self.k):
+            dx[:, j:j + to, :] += dcols[:, :, j, :]
+        return dx
+
+
+class MaxPool2(Layer):
+    def forward(self, x, train):
+        n, t, c = x.shape
+        self.xshape = x.shape
+        t2 = t // 2
+        v = x[:, :2 * t2, :].reshape(n, t2, 2, c)
+        self.arg = v.argmax(2)
+        return v.max(2)
+
+    def backward(self, dy):
+        n, t, c = self.xshape
+        t2 = t // 2
+        dv = np.zeros((n, t2, 2, c), dtype=dy.dtype)
+        np.put_along_axis(dv, self.arg[:, :, None, :], dy[:, :, None, :], axis=2)
+        dx = np.zeros(self.xshape, dtype=dy.dtype)
+        dx[:, :2 * t2, :] = dv.reshape(n, 2 * t2, c)
+        return dx
+
+
+class GlobalAverage(Layer):
+    def forward(self, x, train):
+        self.t = x.shape[1]
+        return x.mean(1)
+
+    def backward(self, dy):
+        return np.repeat(dy[:, None, :] / self.t, self.t, axis=1)
+
+
+class Dropout(Layer):
+    def __init__(self, rng, rate):
+        super().__init__()
+        self.rng, self.rate = rng, rate
+
+    def forward(self, x, train):
+        if not train or self.rate <= 0:
+            self.mask = None
+            return x
+        self.mask = ((self.rng.random(x.shape) >= self.rate) / (1.0 - self.rate)).astype(x.dtype)
+        return x * self.mask
+
+    def backward(self, dy):
+        return dy if self.mask is None else dy * self.mask
+
+
+class LSTM(Layer):
+    """LSTM with tanh activation and sigmoid gates (input, forget, output), forget bias one.
+
+    Weight gradients are taken once over all time steps after the backward
+    loop, so the loop itself only carries the hidden and cell state.
+    """
+
+    def __init__(self, rng, n_in, units, return_sequences=False, reverse=False):
+        super().__init__()
+        u = units
+        self.u, self.seq, self.reverse = u, return_sequences, reverse
+        # column blocks: input, forget, output gates, then the cell candidate
+        self.W = glorot(rng, (n_in, 4 * u), n_in, 4 * u)
+        self.U = orthogonal(rng, u, 4 * u)
+        self.b = np.zeros(4 * u)
+        self.b[u:2 * u] = 1.0
+        self.params = [self.W, self.U, self.b]
+
+    def forward(self, x, train):
+        if self.reverse:
+            x = x[:, ::-1, :]
+        n, t, d = x.shape
+        u = self.u
+        # time-major copies keep each step's slice contiguous
+        self.x = np.ascontiguousarray(x.transpose(1, 0, 2))
+        xw = self.x @ self.W + self.b
+        self.G = np.empty((t, n, 4 * u), dtype=x.dtype)
+        self.C = np.zeros((t + 1, n, u), dtype=x.dtype)
+        self.H = np.zeros((t + 1, n, u), dtype=x.dtype)
+        for s in range(t):
+            z = xw[s]
+            z += self.H[s] @ self.U
+            g = self.G[s]
+            g[:, :3 * u] = sigmoid(z[:, :3 * u])
+            np.tanh(z[:, 3 * u:], out=g[:, 3 * u:])
+            c = self.C[s + 1]
+            np.multiply(g[:, u:2 * u], self.C[s], out=c)
+            c += g[:, :u] * g[:, 3 * u:]
+            np.multiply(g[:, 2 * u:3 * u], np.tanh(c), out=self.H[s + 1])
+        out = self.H[1:].transpose(1, 0, 2) if self.seq else self.H[-1]
+        if self.seq and self.reverse:
+            out = out[:, ::-1, :]
+        return out
+
+    def backward(self, dy):
+        t, n, d = self.x.shape
+        u = self.u
+        if self.seq:
+            dhs = np.ascontiguousarray((dy[:, ::-1, :] if self.reverse else dy).transpose(1, 0, 2))
+        dZ = np.empty((t, n, 4 * u), dtype=self.x.dtype)
+        dh = np.zeros((n, u), dtype=self.x.dtype) if self.seq else dy.copy()
+        dc = np.zeros((n, u), dtype=self.x.dtype)
+        UT = np.ascontiguousarray(self.U.T)
+        for s in range(t - 1, -1, -1):
+            g = self.G[s]
+            i, f, o, c_hat = g[:, :u], g[:, u:2 * u], g[:, 2 * u:3 * u], g[:, 3 * u:]
+            if self.seq:
+                dh += dhs[s]
+            tc = np.tanh(self.C[s + 1])
+            dc += dh * o * (1.0 - tc * tc)
+            dz = dZ[s]
+            dz[:, :u] = dc * c_hat * i * (1 - i)
+            dz[:, u:2 * u] = dc * self.C[s] * f * (1 - f)
+            dz[:, 2 * u:3 * u] = dh * tc * o * (1 - o)
+            dz[:, 3 * u:] = dc * i * (1 - c_hat * c_hat)
+            dh = dz @ UT
+            dc *= f
+        flat = dZ.reshape(-1, 4 * u)
+        self.grads = [self.x.reshape(-1, d).T @ flat, self.H[:-1].reshape(-1, u).T @ flat, flat.sum(0)]
+        dx = (dZ @ self.W.T).transpose(1, 0, 2)
+        return dx[:, ::-1, :] if self.reverse else dx
+
+
+class GRU(Layer):
+    """GRU with update and reset gates; the reset gate multiplies the recurrent product."""
+
+    def __init__(self, rng, n_in, units, return_sequences=False, reverse=False):
+        super().__init__()
+        u = units
+        self.u, self.seq, self.reverse = u, return_sequences, reverse
+        self.W = glorot(rng, (n_in, 3 * u), n_in, 3 * u)
+        self.U = orthogonal(rng, u, 3 * u)
+        self.b = np.zeros((2, 3 * u))
+        self.params = [self.W, self.U, self.b]
+
+    def forward(self, x, train):
+        if self.reverse:
+            x = x[:, ::-1, :]
+        n, t, d = x.shape
+        u = self.u
+        self.x = np.ascontiguousarray(x.transpose(1, 0, 2))
+        xw = self.x @ self.W + self.b[0]
+        self.Z = np.empty((t, n, 2 * u), dtype=x.dtype)   # update and reset gates
+        self.HH = np.empty((t, n, u), dtype=x.dtype)      # candidates
+        self.RH = np.empty((t, n, u), dtype=x.dtype)      # recurrent product of the candidate
+        self.H = np.zeros((t + 1, n, u), dtype=x.dtype)
+        for s in range(t):
+            rec = self.H[s] @ self.U + self.b[1]
+            zr = self.Z[s]
+            zr[...] = sigmoid(xw[s, :, :2 * u] + rec[:, :2 * u])
+            self.RH[s] = rec[:, 2 * u:]
+            hh = self.HH[s]
+            np.tanh(xw[s, :, 2 * u:] + zr[:, u:] * rec[:, 2 * u:], out=hh)
+            z = zr[:, :u]
+            self.H[s + 1] = hh + z * (self.H[s] - hh)
+        out = self.H[1:].transpose(1, 0, 2) if self.seq else self.H[-1]
+        if self.seq and self.reverse:
+            out = out[:, ::-1, :]
+        return out
+
+    def backward(self, dy):
+        t, n, d = self.x.shape
+        u = self.u
+        if self.seq:
+            dhs = np.ascontiguousarray((dy[:, ::-1, :] if self.reverse else dy).transpose(1, 0, 2))
+        dX = np.empty((t, n, 3 * u), dtype=self.x.dtype)
+        dR = np.empty((t, n, 3 * u), dtype=self.x.dtype)
+        dh = np.zeros((n, u), dtype=self.x.dtype) if self.seq else dy.copy()
+        UT = np.ascontiguousarray(self.U.T)
+        for s in range(t - 1, -1, -1):
+            z, r = self.Z[s, :, :u], self.Z[s, :, u:]
+            hh, h_prev = self.HH[s], self.H[s]
+            if self.seq:
+                dh += dhs[s]
+            dah = dh * (1.0 - z) * (1.0 - hh * hh)
+            daz = dh * (h_prev - hh) * z * (1 - z)
+            dar = dah * self.RH[s] * r * (1 - r)
+            dx_s, dr_s = dX[s], dR[s]
+            dx_s[:, :u] = daz
+            dx_s[:, u:2 * u] = dar
+            dx_s[:, 2 * u:] = dah
+            dr_s[:, :u] = daz
+            dr_s[:, u:2 * u] = dar
+            dr_s[:, 2 * u:] = dah * r
+            dh = dh * z + dr_s @ UT
+        fx, fr = dX.reshape(-1, 3 * u), dR.reshape(-1, 3 * u)
+        self.grads = [self.x.reshape(-1, d).T @ fx, self.H[:-1].reshape(-1, u).T @ fr,
+                      np.stack([fx.sum(0), fr.sum(0)])]
+        dx = (dX @ self.W.T).transpose(1, 0, 2)
+        return dx[:, ::-1, :] if self.reverse else dx
+
+
+class ForwardBackwardPair(Layer):
+    """A forward LSTM and a backward GRU over the same sequence, last states concatenated."""
+
+    def __init__(self, rng, n_in, units):
+        super().__init__()
+        self.fw = LSTM(rng, n_in, units)
+        self.bw = GRU(rng, n_in, units, reverse=True)
+        self.u = units
+        self.params = self.fw.params + self.bw.params
+
+    def forward(self, x, train):
+        return np.concatenate([self.fw.forward(x, train), self.bw.forward(x, train)], axis=1)
+
+    def backward(self, dy):
+        dx = self.fw.backward(dy[:, :self.u]) + self.bw.backward(dy[:, self.u:])
+        self.grads = self.fw.grads + self.bw.grads
+        return dx
+
+
+class Net:
+    def __init__(self, layers):
+        self.layers = layers
+
+    @property
+    def params(self):
+        return [p for layer in self.layers for p in layer.params]
+
+    @property
+    def grads(self):
+        return [g for layer in self.layers for g in layer.grads]
+
+    def n_params(self) -> int:
+        return int(sum(p.size for p in self.params))
+
+    def forward(self, x, train=False):
+        for layer in self.layers:
+            x = layer.forward(x, train)
+        return x
+
+    def backward(self, dy):
+        for layer in reversed(self.layers):
+            dy = layer.backward(dy)
+        return dy
+
+    def get_flat(self) -> np.ndarray:
+        return np.concatenate([p.ravel() for p in self.params]) if self.params else np.zeros(0)
+
+    def set_flat(self, flat: np.ndarray) -> None:
+        i = 0
+        for p in self.params:
+            p[...] = flat[i:i + p.size].reshape(p.shape)
+            i += p.size
+
+
+# Architectures by name: the five served kinds and the nine experimental variants.
+MODEL_KINDS = ["mlp", "conv1d", "lstm", "gru", "bidirectional"]
+VARIANTS = ["mlp_1", "mlp_2", "conv_1", "conv_2", "conv_3", "lstm_1", "lstm_2", "gru", "bidirectional"]
+
+
+def min_backward(kind: str) -> int:
+    """Shortest window each architecture accepts (the convolutions and pools must fit)."""
+    return {"conv1d": 28, "conv_1": 71, "conv_2": 71, "conv_3": 88}.get(kind, 1)
+
+
+def build(kind: str, backward: int, forward: int, seed: int, n_features: int = 5, dtype=np.float64) -> Net:
+    net = _build(kind, backward, forward, seed, n_features)
+    for layer in _all_layers(net.layers):
+        for p_name in ("W", "U", "b"):
+            if hasattr(layer, p_name):
+                setattr(layer, p_name, getattr(layer, p_name).astype(dtype))
+        if layer.params:
+            layer.params = [getattr(layer, p) for p in ("W", "U", "b") if hasattr(layer, p)]
+    for layer in net.layers:
+        if isinstance(layer, ForwardBackwardPair):
+            layer.params = layer.fw.params + layer.bw.params
+    return net
+
+
+def _all_layers(layers):
+    for layer in layers:
+        if isinstance(layer, ForwardBackwardPair):
+            yield layer.fw
+            yield layer.bw
+        yield layer
+
+
+def _build(kind: str, backward: int, forward: int, seed: int, n_features: int = 5) -> Net:
+    rng = np.random.default_rng(seed)
+    B, C, H = backward, n_features, forward
+    if kind == "mlp":
+        return Net([Flatten(), Dense(rng, B * C, 64, "relu"), Dense(rng, 64, 32, "relu"), Dense(rng, 32, H)])
+    if kind == "conv1d":
+        return Net([Conv1D(rng, C, 16, 10), Conv1D(rng, 16, 32, 10), Conv1D(rng, 32, 64, 10), GlobalAverage(),
+                    Dense(rng, 64, H)])
+    if kind == "lstm":
+        return Net([LSTM(rng, C, 16, return_sequences=True), LSTM(rng, 16, 16), Dense(rng, 16, H)])
+    if kind == "gru":
+        return Net([GRU(rng, C, 16, return_sequences=True), GRU(rng, 16, 16), Dense(rng, 16, H)])
+    if kind == "bidirectional":
+        return Net([ForwardBackwardPair(rng, C, 16), Dense(rng, 32, H)])
+    if kind in ("mlp_1", "mlp_2"):
+        drop = 0.5 if kind == "mlp_2" else 0.0
+        layers = [Flatten()]
+        n_in = B * C
+        for width in (128, 64, 32):
+            layers.append(Dense(rng, n_in, width, "relu"))
+            if drop:
+                layers.append(Dropout(rng, drop))
+            n_in = width
+        return Net(layers + [Dense(rng, n_in, H, "tanh")])
+    if kind in ("conv_1", "conv_2"):
+        layers, c = [], C
+        for f in (16, 32, 64):
+            layers += [Conv1D(rng, c, f, 10), MaxPool2()]
+            if kind == "conv_2":
+                layers.append(Dropout(rng, 0.5))
+            c = f
+        return Net(layers + [GlobalAverage(), Dense(rng, 64, H, "tanh")])
+    if kind == "conv_3":
+        return Net([Conv1D(rng, C, 16, 15), Conv1D(rng, 16, 32, 15), MaxPool2(), Conv1D(rng, 32, 64, 15),
+                    Conv1D(rng, 64, 128, 15), MaxPool2(), GlobalAverage(), Dense(rng, 128, H, "tanh")])
+    if kind in ("lstm_1", "lstm_2"):
+        d = kind == "lstm_2"
+        layers = [LSTM(rng, C, 32, return_sequences=True)] + ([Dropout(rng, 0.2)] if d else [])
+        layers += [LSTM(rng, 32, 16)] + ([Dropout(rng, 0.2)] if d else [])
+        return Net(layers + [Dense(rng, 16, H, "tanh")])
+    if kind == "gru_32_16":
+        return Net([GRU(rng, C, 32, return_sequences=True), GRU(rng, 32, 16), Dense(rng, 16, H, "tanh")])
+    raise ValueError(f"unknown model kind {kind}")
+
+
+def build_variant(variant: str, backward: int, forward: int, seed: int, dtype=np.float64) -> Net:
+    """The experimental variants, all ending in a tanh output."""
+    if variant == "gru":
+        return build("gru_32_16", backward, forward, seed, dtype=dtype)
+    if variant == "bidirectional":
+        net = build("bidirectional", backward, forward, seed, dtype=dtype)
+        net.layers[-1].act = "tanh"
+        return net
+    return build(variant, backward, forward, seed, dtype=dtype)

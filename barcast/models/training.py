@@ -1,0 +1,133 @@
+"""Per-group training: windows from flat rows, feature scaling, RMSprop with early stopping.
+
+Everything here works on one symbol's rows inside one Spark task; the rows
+arrive flat (one per day) and are windowed here with a strided view, so the
+B-fold window blow-up never crosses the JVM/Python boundary.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+
+import numpy as np
+
+from barcast.models.nets import Net
+
+FEATURES = ["open_r", "high_r", "low_r", "close_r", "volume_r"]
+RHO, EPS = 0.9, 1e-7
+
+
+def stable_seed(*parts) -> int:
+    """A seed from a stable hash of the parts (the same in every process and run)."""
+    h = hashlib.sha256("|".join(str(p) for p in parts).encode()).digest()
+    return int.from_bytes(h[:8], "little") % (2 ** 63)
+
+
+def make_windows(feats: np.ndarray, targets: np.ndarray, backward: int, align: str = "start"):
+    """Stride-1 windows of ``backward`` rows: X (m, B, F), Y (m, H), and each window's first row index."""
+    n = feats.shape[0]
+    m = n - backward + 1
+    if m <= 0:
+        return (np.zeros((0, backward, feats.shape[1])), np.zeros((0, targets.shape[1])), np.zeros(0, int))
+    x = np.lib.stride_tricks.sliding_window_view(feats, backward, axis=0).transpose(0, 2, 1)
+    first = np.arange(m)
+    y = targets[first] if align == "start" else targets[first + backward - 1]
+    return np.ascontiguousarray(x), y, first
+
+
+def split_windows(pdf, backward: int, forward: int, align: str = "start") -> dict:
+    """Windows of each split of one symbol's rows (sorted by date), never crossing a split boundary."""
+    pdf = pdf.sort_values("date")
+    tcols = [f"close_r{s}" for s in range(1, forward + 1)]
+    out = {}
+    for split in ("train", "validation", "test"):
+        part = pdf[pdf["split"] == split]
+        x, y, first = make_windows(part[FEATURES].to_numpy(float), part[tcols].to_numpy(float), backward, align)
+        out[split] = (x, y, part["date"].to_numpy()[first] if len(first) else np.array([]))
+    return out
+
+
+def scaler(x: np.ndarray):
+    """Mean and population variance of each feature over every value of every window."""
+    flat = x.reshape(-1, x.shape[-1])
+    return flat.mean(0), flat.var(0)
+
+
+def standardise(x: np.ndarray, mean: np.ndarray, var: np.ndarray) -> np.ndarray:
+    return (x - mean) / np.maximum(np.sqrt(var), 1e-7)
+
+
+def evaluate(net: Net, x: np.ndarray, y: np.ndarray, batch: int = 256):
+    if len(x) == 0:
+        return None, None
+    se, ae, n = 0.0, 0.0, 0
+    for i in range(0, len(x), batch):
+        e = net.forward(x[i:i + batch], False) - y[i:i + batch]
+        se += float((e * e).sum())
+        ae += float(np.abs(e).sum())
+        n += e.size
+    return se / n, ae / n
+
+
+class Trainer:
+    """Mini-batch RMSprop on mean squared error, tracking MAE, with optional early stopping."""
+
+    def __init__(self, net: Net, lr: float, seed: int, velocity: np.ndarray | None = None):
+        self.net, self.lr = net, lr
+        self.rng = np.random.default_rng(seed)
+        flat = net.get_flat()
+        self.dtype = flat.dtype
+        self.velocity = (velocity.astype(flat.dtype) if velocity is not None and velocity.size == flat.size
+                         else np.zeros(flat.size, dtype=flat.dtype))
+
+    def _step(self):
+        i = 0
+        for p, g in zip(self.net.params, self.net.grads):
+            v = self.velocity[i:i + p.size].reshape(p.shape)
+            v *= RHO
+            v += (1.0 - RHO) * g * g
+            p -= self.lr * g / (np.sqrt(v) + EPS)
+            i += p.size
+
+    def epoch(self, x: np.ndarray, y: np.ndarray, batch: int = 64):
+        order = self.rng.permutation(len(x))
+        se, ae, n = 0.0, 0.0, 0
+        for i in range(0, len(x), batch):
+            idx = order[i:i + batch]
+            out = self.net.forward(x[idx], True)
+            e = out - y[idx]
+            se += float((e * e).sum())
+            ae += float(np.abs(e).sum())
+            n += e.size
+            self.net.backward(2.0 * e / e.size)
+            self._step()
+        return se / n, ae / n
+
+    def fit(self, x, y, xv=None, yv=None, max_epochs: int = 256, patience: int = 10, start_from: int = 32,
+            first_epoch: int = 1, batch: int = 64):
+        """Train; with validation data, stop once val_loss has not improved for ``patience`` epochs
+        (never before epoch ``start_from``) and restore the best weights."""
+        x, y = x.astype(self.dtype), y.astype(self.dtype)
+        if xv is not None:
+            xv, yv = xv.astype(self.dtype), yv.astype(self.dtype)
+        history, best, best_epoch, best_w = [], np.inf, None, None
+        has_val = xv is not None and len(xv) > 0
+        epoch = first_epoch - 1
+        for epoch in range(first_epoch, first_epoch + max_epochs):
+            loss, mae = self.epoch(x, y, batch)
+            vl, vm = evaluate(self.net, xv, yv) if has_val else (None, None)
+            history.append({"epoch": epoch, "loss": loss, "mae": mae, "val_loss": vl, "val_mae": vm})
+            if has_val:
+                if vl < best:
+                    best, best_epoch, best_w = vl, epoch, self.net.get_flat().copy()
+                if epoch >= start_from and epoch - best_epoch >= patience:
+                    break
+        if has_val and best_w is not None:
+            self.net.set_flat(best_w)
+        return history, best_epoch, epoch
+
+
+def spec_json(kind: str, backward: int, forward: int, lr: float) -> str:
+    return json.dumps({"model": kind, "backward": backward, "forward": forward, "learning_rate": lr},
+                      sort_keys=True)

@@ -1,0 +1,216 @@
+"""Per-symbol forecaster jobs: fit, continue, score and predict, one Spark group per (symbol, model).
+
+Rows reach Python flat (one per day, already returned, trimmed and split by
+Spark) through Arrow; each (symbol, model) group is bounded by one symbol's
+calendar.  Inputs are hash-partitioned on the group key into a fixed number of
+partitions first, so small inputs still spread over every core and adaptive
+execution cannot fold all groups into one task.  Fitted models are rows of a
+model table (weights, scaler, optimizer state and per-epoch history), so later
+jobs read them instead of refitting.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barcast.functions.market import FEATURES
+from barcast.models import nets
+from barcast.models import training as tr
+
+MODEL_SCHEMA = (
+    "symbol string, model string, status string, config string, backward int, forward int, lr double, "
+    "seed bigint, n_train_windows bigint, n_val_windows bigint, epochs_run int, best_epoch int, "
+    "val_mae double, mean array<double>, variance array<double>, weights array<double>, "
+    "optimizer_state array<double>, hist_loss array<double>, hist_mae array<double>, "
+    "hist_val_loss array<double>, hist_val_mae array<double>")
+
+SCORE_SCHEMA = "symbol string, model string, start_date date, h int, predicted_r double"
+PREDICT_SCHEMA = "symbol string, model string, pred array<double>"
+CONTINUE_SCHEMA = MODEL_SCHEMA + ", n_windows bigint, train_mae double"
+
+LEARNING_RATE = 1e-3
+MAX_EPOCHS = 256
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
+def _net(kind: str, backward: int, forward: int, seed: int, variant: bool) -> nets.Net:
+    if variant:
+        return nets.build_variant(kind, backward, forward, seed, dtype=np.float32)
+    return nets.build(kind, backward, forward, seed, dtype=np.float32)
+
+
+def _empty_model_row(symbol, kind, status, backward, forward, lr, seed, n_tr, n_val):
+    return {"symbol": symbol, "model": kind, "status": status, "config": tr.spec_json(kind, backward, forward, lr),
+            "backward": backward, "forward": forward, "lr": lr, "seed": seed, "n_train_windows": n_tr,
+            "n_val_windows": n_val, "epochs_run": None, "best_epoch": None, "val_mae": None, "mean": None,
+            "variance": None, "weights": None, "optimizer_state": None, "hist_loss": None, "hist_mae": None,
+            "hist_val_loss": None, "hist_val_mae": None}
+
+
+def fit_group(backward: int, forward: int, lr: float = LEARNING_RATE, max_epochs: int = MAX_EPOCHS,
+              start_from: int = 32, patience: int = 10, seed: int = 42, variant: bool = False):
+    """Grouped-map function fitting one model on one symbol's split rows."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        symbol, kind = pdf["symbol"].iloc[0], pdf["model"].iloc[0]
+        s = tr.stable_seed(seed, symbol, kind)
+        w = tr.split_windows(pdf, backward, forward)
+        (x, y, _), (xv, yv, _) = w["train"], w["validation"]
+        if len(x) == 0 or backward < nets.min_backward(kind):
+            status = "no_train_windows" if len(x) == 0 else "window_too_short"
+            return pd.DataFrame([_empty_model_row(symbol, kind, status, backward, forward, lr, s, len(x), len(xv))])
+        mean, var = tr.scaler(x)
+        x, xv = tr.standardise(x, mean, var), tr.standardise(xv, mean, var)
+        net = _net(kind, backward, forward, s, variant)
+        trainer = tr.Trainer(net, lr, s)
+        hist, best_epoch, epochs_run = trainer.fit(x, y, xv, yv, max_epochs, patience, start_from)
+        row = _empty_model_row(symbol, kind, "ok", backward, forward, lr, s, len(x), len(xv))
+        val_mae = None
+        if best_epoch is not None:
+            val_mae = hist[best_epoch - 1]["val_mae"]
+        row.update({"epochs_run": epochs_run, "best_epoch": best_epoch, "val_mae": val_mae,
+                    "mean": mean.tolist(), "variance": var.tolist(),
+                    "weights": net.get_flat().astype(float).tolist(),
+                    "optimizer_state": trainer.velocity.astype(float).tolist(),
+                    "hist_loss": [h["loss"] for h in hist], "hist_mae": [h["mae"] for h in hist],
+                    "hist_val_loss": [h["val_loss"] for h in hist] if len(xv) else None,
+                    "hist_val_mae": [h["val_mae"] for h in hist] if len(xv) else None})
+        return pd.DataFrame([row])
+
+    return fit
+
+
+def fit_models(rows: DataFrame, kinds: list[str], backward: int, forward: int, lr: float = LEARNING_RATE,
+               max_epochs: int = MAX_EPOCHS, start_from: int = 32, variant: bool = False) -> DataFrame:
+    """One model row per (symbol, kind) from split rows (symbol, date, split, features, targets)."""
+    tcols = [f"close_r{s}" for s in range(1, forward + 1)]
+    r = rows.select("symbol", "date", "split", *FEATURES, *tcols).withColumn(
+        "model", F.explode(F.array(*[F.lit(k) for k in kinds])))
+    r = spread(r, ["symbol", "model"])
+    fn = fit_group(backward, forward, lr, max_epochs, start_from, variant=variant)
+    return r.groupBy("symbol", "model").applyInPandas(fn, MODEL_SCHEMA)
+
+
+def _restore(m: pd.Series, variant: bool) -> nets.Net:
+    net = _net(m["model"], int(m["backward"]), int(m["forward"]), int(m["seed"]), variant)
+    net.set_flat(np.asarray(m["weights"], np.float32))
+    return net
+
+
+def continue_group(epochs: int = 5, variant: bool = False):
+    """Cogroup function: continue a fitted model on all of the symbol's windows for ``epochs`` more."""
+
+    def cont(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        if models.empty or rows.empty:
+            return pd.DataFrame(columns=CONTINUE_SCHEMA_COLUMNS)
+        m = models.iloc[0]
+        backward, forward = int(m["backward"]), int(m["forward"])
+        w = tr.split_windows(rows, backward, forward)
+        x, y, _ = w["train"]
+        out = m.to_dict()
+        out["n_windows"] = len(x)
+        out["train_mae"] = None
+        if len(x) == 0:
+            return pd.DataFrame([out])
+        mean, var = tr.scaler(x)
+        x = tr.standardise(x, mean, var)
+        net = _restore(m, variant)
+        # the learning rate of the first fit is kept
+        trainer = tr.Trainer(net, float(m["lr"]), tr.stable_seed(m["seed"], "continue"),
+                             np.asarray(m["optimizer_state"], float))
+        first = int(m["epochs_run"]) + 1
+        hist, _, last = trainer.fit(x, y, None, None, epochs, first_epoch=first)
+        out.update({"epochs_run": last, "mean": mean.tolist(), "variance": var.tolist(),
+                    "weights": net.get_flat().astype(float).tolist(),
+                    "optimizer_state": trainer.velocity.astype(float).tolist(),
+                    "hist_loss": list(m["hist_loss"]) + [h["loss"] for h in hist],
+                    "hist_mae": list(m["hist_mae"]) + [h["mae"] for h in hist],
+                    "hist_val_loss": None if m["hist_val_loss"] is None else
+                    list(m["hist_val_loss"]) + [None] * len(hist),
+                    "hist_val_mae": None if m["hist_val_mae"] is None else
+                    list(m["hist_val_mae"]) + [None] * len(hist),
+                    "train_mae": hist[-1]["mae"]})
+        return pd.DataFrame([out])
+
+    return cont
+
+
+CONTINUE_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in CONTINUE_SCHEMA.split(",")]
+
+
+def with_model_keys(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows repeated once per model of their symbol, with fresh key columns (no shared lineage)."""
+    keys = models.select(F.col("symbol").alias("_ks"), F.col("model").alias("_km"))
+    j = rows.join(keys, rows["symbol"] == keys["_ks"])
+    return j.drop("_ks").withColumnRenamed("_km", "model")
+
+
+def continue_models(rows: DataFrame, models: DataFrame, epochs: int = 5, variant: bool = False) -> DataFrame:
+    ok = models.where(F.col("status") == "ok")
+    forward = 5
+    tcols = [f"close_r{s}" for s in range(1, forward + 1)]
+    r = spread(with_model_keys(rows.select("symbol", "date", "split", *FEATURES, *tcols), ok), ["symbol", "model"])
+    return r.groupBy("symbol", "model").cogroup(spread(ok, ["symbol", "model"]).groupBy("symbol", "model")) \
+        .applyInPandas(continue_group(epochs, variant), CONTINUE_SCHEMA)
+
+
+def score_group(split: str = "test", variant: bool = False):
+    """Cogroup function: predicted returns of a fitted model for every window of one split."""
+
+    def score(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        cols = ["symbol", "model", "start_date", "h", "predicted_r"]
+        if models.empty or rows.empty:
+            return pd.DataFrame(columns=cols)
+        m = models.iloc[0]
+        backward, forward = int(m["backward"]), int(m["forward"])
+        x, _, starts = tr.split_windows(rows, backward, forward)[split]
+        if len(x) == 0:
+            return pd.DataFrame(columns=cols)
+        net = _restore(m, variant)
+        xs = tr.standardise(x, np.asarray(m["mean"]), np.asarray(m["variance"])).astype(np.float32)
+        pred = net.forward(xs, False).astype(float)
+        n, hz = pred.shape
+        return pd.DataFrame({"symbol": m["symbol"], "model": m["model"], "start_date": np.repeat(starts, hz),
+                             "h": np.tile(np.arange(1, hz + 1), n).astype("int32"),
+                             "predicted_r": pred.ravel()})
+
+    return score
+
+
+def score_models(rows: DataFrame, models: DataFrame, split: str = "test", variant: bool = False) -> DataFrame:
+    ok = models.where(F.col("status") == "ok")
+    tcols = [f"close_r{s}" for s in range(1, 6)]
+    r = with_model_keys(rows.where(F.col("split") == split).select("symbol", "date", "split", *FEATURES, *tcols), ok)
+    r = spread(r, ["symbol", "model"])
+    return r.groupBy("symbol", "model").cogroup(spread(ok, ["symbol", "model"]).groupBy("symbol", "model")) \
+        .applyInPandas(score_group(split, variant), SCORE_SCHEMA)
+
+
+def predict_group(variant: bool = False):
+    """Grouped-map function over (model row joined to its symbol's latest window): H predicted returns."""
+
+    def predict(pdf: pd.DataFrame) -> pd.DataFrame:
+        m = pdf.iloc[0]
+        net = _restore(m, variant)
+        x = np.array([np.asarray(r, float) for r in m["x"]])[None, :, :]
+        xs = tr.standardise(x, np.asarray(m["mean"]), np.asarray(m["variance"])).astype(np.float32)
+        pred = net.forward(xs, False)[0].astype(float)
+        return pd.DataFrame([{"symbol": m["symbol"], "model": m["model"], "pred": pred.tolist()}])
+
+    return predict
+
+
+def predict_latest(latest: DataFrame, models: DataFrame, variant: bool = False) -> DataFrame:
+    """Predicted returns of each ok model from its symbol's latest window (symbol, model, pred)."""
+    ok = models.where(F.col("status") == "ok").select(
+        "symbol", "model", "backward", "forward", "seed", "mean", "variance", "weights")
+    j = spread(ok.join(latest.select("symbol", "x"), "symbol"), ["symbol", "model"])
+    return j.groupBy("symbol", "model").applyInPandas(predict_group(variant), PREDICT_SCHEMA)

@@ -1,0 +1,115 @@
+"""Answering forecast requests: one served model per distinct (symbol, days back, days ahead) group.
+
+Requests are validated and reduced to distinct groups with a grouped count
+(map-side partial counts, so a symbol that takes a tenth of all requests costs
+one row per task).  Each group's model is trained in one Spark task on that
+symbol's return rows, which are bounded by its calendar.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barcast.functions.market import FEATURES, business_day_after, round_cents
+from barcast.models import nets
+from barcast.models import training as tr
+from barcast.operators.forecasters import spread
+from barcast.operators.validate import parse_requests
+
+SERVED_KIND = "bidirectional"
+ANSWER_SCHEMA = ("symbol string, n_days_backward int, n_days_forward int, status string, end_date date, "
+                 "last_close double, dates array<date>, closes array<double>, pred array<double>")
+EPOCHS = 5
+LEARNING_RATE = 1e-3
+
+
+def request_groups(requests: DataFrame) -> DataFrame:
+    """Distinct (symbol, B, H) of valid requests with their request counts."""
+    ok = parse_requests(requests).where(F.col("status") == "ok")
+    return ok.groupBy("symbol", "n_days_backward", "n_days_forward").agg(
+        F.count(F.lit(1)).alias("n_requests"))
+
+
+def trimmed_windows(feats: np.ndarray, backward: int, forward: int):
+    """Windows of the trimmed return rows with ``forward`` targets (all rows in one training part)."""
+    n = len(feats)
+    if n <= forward:
+        return np.zeros((0, backward, 5)), np.zeros((0, forward))
+    close_r = feats[:, 3]
+    rows = feats[: n - forward]
+    targets = np.stack([close_r[s: n - forward + s] for s in range(1, forward + 1)], axis=1)
+    lo = np.percentile(rows, 0.1, axis=0)
+    hi = np.percentile(rows, 99.9, axis=0)
+    keep = np.all((rows > lo) & (rows < hi), axis=1)
+    x, y, _ = tr.make_windows(rows[keep], targets[keep], backward)
+    return x, y
+
+
+def answer_group(seed: int = 42):
+    def answer(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        symbol = pdf["symbol"].iloc[0]
+        b, h = int(pdf["n_days_backward"].iloc[0]), int(pdf["n_days_forward"].iloc[0])
+        base = {"symbol": symbol, "n_days_backward": b, "n_days_forward": h, "end_date": None,
+                "last_close": None, "dates": None, "closes": None, "pred": None}
+        feats = pdf[FEATURES].to_numpy(float)
+        x, y = trimmed_windows(feats, b, h)
+        if len(x) == 0 or len(pdf) < b:
+            return pd.DataFrame([{**base, "status": "too_short"}])
+        mean, var = tr.scaler(x)
+        s = tr.stable_seed(seed, symbol, SERVED_KIND, b, h)
+        net = nets.build(SERVED_KIND, b, h, s, dtype=np.float32)
+        tr.Trainer(net, LEARNING_RATE, s).fit(tr.standardise(x, mean, var), y, max_epochs=EPOCHS)
+        last = pdf.iloc[-b:]
+        xl = tr.standardise(last[FEATURES].to_numpy(float)[None, :, :], mean, var)
+        pred = net.forward(xl.astype(np.float32), False)[0].astype(float)
+        return pd.DataFrame([{**base, "status": "ok", "end_date": last["date"].iloc[-1],
+                              "last_close": float(last["close"].iloc[-1]), "dates": list(last["date"]),
+                              "closes": last["close"].astype(float).tolist(), "pred": pred.tolist()}])
+
+    return answer
+
+
+def answer_groups(groups: DataFrame, returns: DataFrame, bar_symbols: DataFrame) -> DataFrame:
+    """Status and, for 'ok' groups, the latest window and H predicted returns of each group.
+
+    ``returns`` holds rows with all five returns defined (untrimmed); ``bar_symbols``
+    the distinct symbols with any stored bar.
+    """
+    g = groups.join(bar_symbols.withColumn("_known", F.lit(True)), "symbol", "left")
+    known = g.where(F.col("_known")).select("symbol", "n_days_backward", "n_days_forward")
+    rows = returns.select("symbol", "date", "close", *FEATURES).join(known, "symbol")
+    rows = spread(rows, ["symbol", "n_days_backward", "n_days_forward"])
+    ans = rows.groupBy("symbol", "n_days_backward", "n_days_forward").applyInPandas(answer_group(), ANSWER_SCHEMA)
+    keys = ["symbol", "n_days_backward", "n_days_forward"]
+    out = g.join(ans, keys, "left")
+    status = (F.when(F.col("_known").isNull(), "unknown_symbol")
+              .when(F.col("status").isNull(), "too_short").otherwise(F.col("status")))
+    return out.select(*keys, *[c for c in ["n_requests"] if c in groups.columns], status.alias("status"),
+                      "end_date", "last_close", "dates", "closes", "pred")
+
+
+def responses(answers: DataFrame) -> DataFrame:
+    """Date-text-to-cents maps of the actual window and of the predicted business days."""
+    ok = F.col("status") == "ok"
+    fmt = F.transform("dates", lambda d: F.date_format(d, "yyyy-MM-dd"))
+    actual = F.map_from_arrays(fmt, F.transform("closes", lambda c: round_cents(c)))
+    idx = F.sequence(F.lit(1), F.greatest(F.size("pred"), F.lit(1)))
+    pdates = F.transform(idx, lambda i: F.date_format(business_day_after(F.col("end_date"), i), "yyyy-MM-dd"))
+    prices = F.transform(idx, lambda i: round_cents(F.col("last_close") * F.exp(
+        F.aggregate(F.slice("pred", 1, i), F.lit(0.0), lambda a, x: a + x))))
+    predicted = F.map_from_arrays(pdates, prices)
+    return answers.select("symbol", "n_days_backward", "n_days_forward", "n_requests", "status",
+                          F.when(ok, actual).alias("actual"), F.when(ok, predicted).alias("predicted"))
+
+
+def log_rows(answers: DataFrame, run_date) -> DataFrame:
+    """Prediction log rows of the answered groups: run date, model spec, counts and predicted returns."""
+    ok = answers.where(F.col("status") == "ok")
+    config = F.to_json(F.struct(F.lit(LEARNING_RATE).alias("learning_rate"), F.col("n_days_backward").alias("backward"),
+                                F.col("n_days_forward").alias("forward"), F.lit(SERVED_KIND).alias("model")))
+    return ok.select(F.lit(run_date).alias("date"), config.alias("config"), "symbol", "n_days_backward",
+                     "n_days_forward", F.col("pred").alias("value"))

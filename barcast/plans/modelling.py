@@ -1,0 +1,146 @@
+"""Forecaster jobs: fit one model per symbol and kind, continue training, score, compare, forecast.
+
+``fit_forecasters`` publishes the model table in the store; the other jobs read
+the newest published model table of the same source folder and only fit when
+there is none yet, as a nightly fit followed by daytime scoring would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.models import nets
+from barcast.operators import forecast as fc
+from barcast.operators import forecasters as fm
+from barcast.operators import returns as ops
+from barcast.sources import tables
+from barcast.sources.store import Store
+
+KINDS = nets.MODEL_KINDS
+MODELS = "models"
+
+
+def fitted_models(spark: SparkSession, root: str, store: Store | None = None, refit: bool = False) -> DataFrame:
+    """The published model table of this source, fitting and publishing one when asked or missing."""
+    store = Store.for_source(spark, root, store)
+    if not refit and store.current_run(MODELS) is not None:
+        return store.read(MODELS)
+    rows = ops.training_rows(tables.bars(spark, root))
+    models = fm.fit_models(rows, KINDS, ops.BACKWARD, ops.FORWARD)
+    return store.write_and_publish({MODELS: models})[MODELS]
+
+
+def fit_forecasters(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Fit every model kind for every symbol on its training windows and store the models."""
+    m = fitted_models(spark, root, store, refit=True)
+    return m.select("symbol", "model", "status", "n_train_windows", "n_val_windows", "epochs_run", "best_epoch",
+                    "val_mae")
+
+
+def training_history(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Per-epoch training and validation loss and MAE of every fitted model."""
+    m = fitted_models(spark, root, store).where(F.col("status") == "ok")
+    e = m.select("symbol", "model", F.posexplode("hist_loss").alias("i", "loss"), "hist_mae", "hist_val_loss",
+                 "hist_val_mae")
+    return e.select("symbol", "model", (F.col("i") + 1).cast("int").alias("epoch"), "loss",
+                    F.element_at("hist_mae", F.col("i") + 1).alias("mae"),
+                    F.when(F.col("hist_val_loss").isNotNull(),
+                           F.element_at("hist_val_loss", F.col("i") + 1)).alias("val_loss"),
+                    F.when(F.col("hist_val_mae").isNotNull(),
+                           F.element_at("hist_val_mae", F.col("i") + 1)).alias("val_mae"))
+
+
+def continue_training(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Five more epochs of every fitted model on all of its symbol's windows; updated models are stored."""
+    store = Store.for_source(spark, root, store)
+    models = fitted_models(spark, root, store)
+    rows = ops.training_rows(tables.bars(spark, root), ratios=(1.0, 0.0, 0.0))
+    cont = fm.continue_models(rows, models, epochs=5)
+    out = store.write_and_publish({"models_continued": cont})["models_continued"]
+    return out.select("symbol", "model", "n_windows", F.col("epochs_run").alias("epochs_total"), "train_mae")
+
+
+def score_windows(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Each fitted model's predicted returns for every test window of its symbol."""
+    models = fitted_models(spark, root, store)
+    rows = ops.training_rows(tables.bars(spark, root))
+    return fm.score_models(rows, models, "test")
+
+
+def test_errors(scored: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
+    """MSE and MAE of scored windows against their targets, per ``keys``."""
+    y = samples.where(F.col("split") == "test").select(
+        "symbol", "start_date", F.posexplode("y").alias("i", "t")).select(
+        "symbol", "start_date", (F.col("i") + 1).cast("int").alias("h"), "t")
+    j = scored.join(y, ["symbol", "start_date", "h"])
+    e = F.col("predicted_r") - F.col("t")
+    return j.groupBy(*keys).agg(F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"))
+
+
+def beats_baseline(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Whether each fitted model's test MAE is strictly below the naive model's."""
+    bars = tables.bars(spark, root)
+    scored = score_windows(spark, root, store)
+    samples = ops.training_samples(bars)
+    errs = test_errors(scored, samples, ["symbol", "model"])
+    naive = fc.evaluate_naive(samples.where(F.col("split") == "test")).select(
+        "symbol", F.col("mae").alias("naive_mae"))
+    j = errs.join(naive, "symbol")
+    return j.select("symbol", "model", F.col("mse").alias("model_mse"), F.col("mae").alias("model_mae"),
+                    "naive_mae", (F.col("mae") < F.col("naive_mae")).alias("beats"))
+
+
+def kind_forecast(spark: SparkSession, root: str, kind: str, store: Store | None = None) -> DataFrame:
+    """Next five closes per symbol from the fitted ``kind`` model applied to the latest window."""
+    models = fitted_models(spark, root, store).where(F.col("model") == kind)
+    latest = ops.latest_window(tables.bars(spark, root))
+    pred = fm.predict_latest(latest, models)
+    path = fc.price_path(latest.join(pred.select("symbol", "pred"), "symbol"))
+    n_params = nets.build(kind, ops.BACKWARD, ops.FORWARD, 0).n_params()
+    return path.select("symbol", "h", "date", F.lit(n_params).cast("int").alias("n_params"), "predicted_r",
+                       "price")
+
+
+def mlp_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next five closes per symbol from its multilayer perceptron."""
+    return kind_forecast(spark, root, "mlp")
+
+
+def conv1d_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next five closes per symbol from its one-dimensional convolutional network."""
+    return kind_forecast(spark, root, "conv1d")
+
+
+def lstm_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next five closes per symbol from its two-layer LSTM."""
+    return kind_forecast(spark, root, "lstm")
+
+
+def gru_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next five closes per symbol from its two-layer GRU."""
+    return kind_forecast(spark, root, "gru")
+
+
+def bidirectional_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next five closes per symbol from the served forward-LSTM / backward-GRU model."""
+    return kind_forecast(spark, root, "bidirectional")
+
+
+def model_variant_sweep(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Fit the nine experimental variants per symbol with test windows; compare test MAE with naive."""
+    store = Store.for_source(spark, root, store)
+    bars = tables.bars(spark, root)
+    rows = ops.training_rows(bars)
+    samples = ops.training_samples(bars)
+    test = samples.where(F.col("split") == "test")
+    naive = fc.evaluate_naive(test).select("symbol", F.col("mae").alias("naive_mae"))
+    rows = rows.join(naive.select("symbol"), "symbol", "left_semi")
+    models = fm.fit_models(rows, nets.VARIANTS, ops.BACKWARD, ops.FORWARD, start_from=64, variant=True)
+    models = store.write_and_publish({"variant_models": models})["variant_models"]
+    scored = fm.score_models(rows, models, "test", variant=True)
+    errs = test_errors(scored, samples, ["symbol", "model"])
+    j = errs.join(naive, "symbol")
+    return j.select("symbol", F.col("model").alias("variant"), F.col("mse").alias("test_mse"),
+                    F.col("mae").alias("test_mae"), "naive_mae", (F.col("mae") < F.col("naive_mae")).alias(
+                        "beats_naive"))

@@ -1,0 +1,27 @@
+"""Answering the forecast request log in batch: one served model per distinct request group."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.operators import returns as ops
+from barcast.operators import serving as sv
+from barcast.plans.predlog import append_to_log
+from barcast.sources import tables
+from barcast.sources.store import Store
+
+
+def serve_forecast_requests(spark: SparkSession, root: str, run_date: str = "2026-12-31",
+                            store: Store | None = None) -> DataFrame:
+    """Validate requests, train the served model once per distinct (symbol, B, H), log and respond."""
+    store = Store.for_source(spark, root, store)
+    bars = tables.bars(spark, root)
+    groups = sv.request_groups(tables.forecast_requests(spark, root))
+    symbols = bars.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    answers = sv.answer_groups(groups, ops.defined_returns(bars), symbols)
+    answers = store.write_and_publish({"request_answers": answers})["request_answers"]
+    append_to_log(spark, root, sv.log_rows(answers, dt.date.fromisoformat(run_date)), store)
+    return sv.responses(answers)

@@ -1,0 +1,78 @@
+"""Per-symbol forecasters: gradients, parameter counts, repeatability and learning a planted signal."""
+
+import numpy as np
+import pytest
+
+from barcast.models import nets
+from barcast.models import training as tr
+
+
+@pytest.mark.parametrize("kind,expected", [("mlp", 34309), ("conv1d", 26837), ("lstm", 3605), ("gru", 2821),
+                                           ("bidirectional", 2677)])
+def test_parameter_counts(kind, expected):
+    assert nets.build(kind, 100, 5, 0).n_params() == expected
+
+
+def _grad_error(net, x, y, rng):
+    def loss():
+        return ((net.forward(x, False) - y) ** 2).mean()
+    out = net.forward(x, False)
+    net.backward(2 * (out - y) / out.size)
+    g = np.concatenate([a.ravel() for a in net.grads])
+    w = net.get_flat()
+    idx = rng.choice(w.size, size=min(30, w.size), replace=False)
+    worst = 0.0
+    for i in idx:
+        w2 = w.copy()
+        w2[i] += 1e-6
+        net.set_flat(w2)
+        lp = loss()
+        w2[i] -= 2e-6
+        net.set_flat(w2)
+        lm = loss()
+        num = (lp - lm) / 2e-6
+        worst = max(worst, abs(num - g[i]) / (abs(num) + abs(g[i]) + 1e-8))
+    net.set_flat(w)
+    return worst
+
+
+@pytest.mark.parametrize("kind", nets.MODEL_KINDS)
+def test_gradients(kind):
+    rng = np.random.default_rng(0)
+    net = nets.build(kind, 30, 3, 7)
+    assert _grad_error(net, rng.normal(size=(4, 30, 5)), rng.normal(size=(4, 3)), rng) < 1e-4
+
+
+@pytest.mark.parametrize("variant", ["mlp_1", "conv_1", "conv_3", "lstm_1", "gru", "bidirectional"])
+def test_variant_gradients(variant):
+    rng = np.random.default_rng(1)
+    net = nets.build_variant(variant, 100, 3, 5)
+    assert _grad_error(net, rng.normal(size=(3, 100, 5)), rng.normal(size=(3, 3)), rng) < 1e-4
+
+
+def test_windows_alignment():
+    feats = np.arange(20, dtype=float).reshape(10, 2)
+    targets = np.arange(10, dtype=float)[:, None]
+    x, y, first = tr.make_windows(feats, targets, 4, "start")
+    assert x.shape == (7, 4, 2) and y[0, 0] == 0 and first[-1] == 6
+    _, y_end, _ = tr.make_windows(feats, targets, 4, "end")
+    assert y_end[0, 0] == 3
+    x0, _, _ = tr.make_windows(feats[:3], targets[:3], 4)
+    assert len(x0) == 0
+
+
+def test_training_is_repeatable_and_learns_a_planted_signal():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 20, 5))
+    y = np.stack([x[:, -1, 3] * 0.5, x[:, -2, 3] * 0.3], axis=1)
+    results = []
+    for _ in range(2):
+        net = nets.build("mlp", 20, 2, 11, dtype=np.float32)
+        hist, best, last = tr.Trainer(net, 1e-3, 11).fit(x[:300], y[:300], x[300:], y[300:], max_epochs=60,
+                                                         start_from=20)
+        results.append((net.get_flat().copy(), hist[-1]["loss"]))
+        naive_mae = np.abs(y[300:] - x[300:, :, 3].mean(1, keepdims=True)).mean()
+        _, mae = tr.evaluate(net, x[300:].astype(np.float32), y[300:].astype(np.float32))
+        assert mae < naive_mae * 0.5
+        assert 1 <= best <= last <= 60
+    assert np.array_equal(results[0][0], results[1][0])
