@@ -137,16 +137,21 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, accurac
     A bounded approximate sketch (rank error at most n / accuracy) first brackets
     the two ranks around position (n - 1) * q; rows below the bracket are only
     counted and rows inside it (about 4n / accuracy of them) are collected and
-    sorted.  No task ever holds a whole group.
+    sorted.  Groups of at most ``accuracy`` rows are bracketed by their whole
+    range.  No task ever holds more than about 4n / accuracy + accuracy values
+    of a group.
     """
     eps = 2.0 / accuracy
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     bounds = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", F.array(F.lit(max(0.0, q - eps)), F.lit(min(1.0, q + eps))), accuracy)
         .alias("_b"))
+    # groups no larger than the sketch's resolution are bracketed by their whole range
+    small = F.col("_n") <= accuracy
     bounds = bounds.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n",
-                           F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+                           F.when(small, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
+                           F.when(small, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"))
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))

@@ -42,6 +42,7 @@ def bars_frame(spark, closes, start=dt.date(2023, 11, 29), volume=1000, symbol="
     for c in closes:
         while d.weekday() >= 5:
             d += dt.timedelta(days=1)
+        c = float(c)
         rows.append((d, symbol, c, c, c, c, volume))
         d += dt.timedelta(days=1)
     return spark.createDataFrame(rows, "date date, symbol string, open double, high double, low double, "

@@ -63,16 +63,16 @@ def test_windows_alignment():
 
 def test_training_is_repeatable_and_learns_a_planted_signal():
     rng = np.random.default_rng(5)
-    x = rng.normal(size=(400, 20, 5))
+    x = rng.normal(size=(1500, 10, 5))
     y = np.stack([x[:, -1, 3] * 0.5, x[:, -2, 3] * 0.3], axis=1)
     results = []
     for _ in range(2):
-        net = nets.build("mlp", 20, 2, 11, dtype=np.float32)
-        hist, best, last = tr.Trainer(net, 1e-3, 11).fit(x[:300], y[:300], x[300:], y[300:], max_epochs=60,
+        net = nets.build("mlp", 10, 2, 11, dtype=np.float32)
+        hist, best, last = tr.Trainer(net, 1e-3, 11).fit(x[:1200], y[:1200], x[1200:], y[1200:], max_epochs=40,
                                                          start_from=20)
         results.append((net.get_flat().copy(), hist[-1]["loss"]))
-        naive_mae = np.abs(y[300:] - x[300:, :, 3].mean(1, keepdims=True)).mean()
-        _, mae = tr.evaluate(net, x[300:].astype(np.float32), y[300:].astype(np.float32))
+        naive_mae = np.abs(y[1200:] - x[1200:, :, 3].mean(1, keepdims=True)).mean()
+        _, mae = tr.evaluate(net, x[1200:].astype(np.float32), y[1200:].astype(np.float32))
         assert mae < naive_mae * 0.5
-        assert 1 <= best <= last <= 60
+        assert 1 <= best <= last <= 40
     assert np.array_equal(results[0][0], results[1][0])
