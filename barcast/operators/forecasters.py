@@ -36,8 +36,9 @@ MAX_EPOCHS = 256
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition model groups into a fixed count, four per core, so uneven groups balance out."""
     spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
 
 

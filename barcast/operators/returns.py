@@ -116,15 +116,19 @@ def chronological_split(rows: DataFrame, ratios=RATIOS) -> DataFrame:
 
 def windows(rows: DataFrame, backward: int = BACKWARD, forward: int = FORWARD,
             align: str = "start", within: list[str] | None = None) -> DataFrame:
-    """Stride-1 windows of ``backward`` consecutive rows, per symbol (and per ``within`` columns).
+    """Stride-1 windows of ``backward`` consecutive rows per symbol, none crossing a change of ``within``.
 
     ``x`` holds the rows in date order as [open_r, high_r, low_r, close_r, volume_r].
-    ``align="start"`` pairs a window with the targets of its first row (inside the
-    window, as the original forecaster did); ``align="end"`` with the targets of
-    its last row, so every target follows the window.
+    ``align="start"`` pairs a window with the targets of its first row, which lie
+    inside the window (the pairing the served forecasters were trained with);
+    ``align="end"`` pairs it with the targets of its last row, so every target
+    follows the window.
     """
     within = within or []
-    w = by_symbol(*within)
+    # ``within`` columns (the split) form contiguous runs in date order, so a
+    # window lies inside one run exactly when its first and last rows agree on
+    # them; windowing per symbol then keeps the one (symbol, date) sort.
+    w = by_symbol()
     frame = w.rowsBetween(-(backward - 1), 0)
     tcols = target_columns(forward)
     x = F.collect_list(F.array(*[F.col(f) for f in FEATURES])).over(frame)
@@ -135,9 +139,13 @@ def windows(rows: DataFrame, backward: int = BACKWARD, forward: int = FORWARD,
     else:
         raise ValueError("align must be 'start' or 'end'")
     start = F.lag("date", backward - 1).over(w)
+    firsts = [F.lag(c, backward - 1).over(w).alias(f"_first_{c}") for c in within]
     out = rows.select("symbol", *within, start.alias("start_date"), F.col("date").alias("end_date"),
-                      x.alias("x"), y.alias("y"))
-    return out.where(F.col("start_date").isNotNull())
+                      x.alias("x"), y.alias("y"), *firsts)
+    cond = F.col("start_date").isNotNull()
+    for c in within:
+        cond = cond & (F.col(f"_first_{c}") == F.col(c))
+    return out.where(cond).drop(*[f"_first_{c}" for c in within])
 
 
 def training_rows(bars: DataFrame, forward: int = FORWARD, ratios=RATIOS, trim: bool = True) -> DataFrame:

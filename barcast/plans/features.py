@@ -175,3 +175,80 @@ SELECT symbol, max(date) AS end_date, arg_max(close, date) AS last_close,
        list(date ORDER BY date) AS dates, list(close ORDER BY date) AS closes
 FROM k GROUP BY symbol HAVING count(*) = 100
 """
+
+_WINDOWS = """
+SELECT symbol, start_date, end_date, x, y FROM (
+  SELECT symbol, lag(date, 99) OVER w AS start_date, date AS end_date,
+         list([open_r, high_r, low_r, close_r, volume_r]) OVER (w ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS x,
+         {y} AS y
+  FROM rf WINDOW w AS (PARTITION BY symbol ORDER BY date))
+WHERE start_date IS NOT NULL
+"""
+
+SLIDING_WINDOWS_SQL = f"WITH rf AS ({RETURN_FEATURES_SQL})" + _WINDOWS.format(
+    y="[lag(close_r1, 99) OVER w, lag(close_r2, 99) OVER w, lag(close_r3, 99) OVER w, "
+      "lag(close_r4, 99) OVER w, lag(close_r5, 99) OVER w]")
+
+FORWARD_ALIGNED_WINDOWS_SQL = f"WITH rf AS ({RETURN_FEATURES_SQL})" + _WINDOWS.format(
+    y="[close_r1, close_r2, close_r3, close_r4, close_r5]")
+
+GENERATE_TRAINING_SAMPLES_SQL = f"""
+WITH te AS ({TRIM_EXTREMES_SQL}),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS row_no,
+         count(*) OVER (PARTITION BY symbol) AS n FROM te),
+s AS (
+  SELECT *, CASE WHEN row_no <= floor(n * 0.8::DOUBLE) THEN 'train'
+                 WHEN row_no <= floor(n * 0.8::DOUBLE) + floor(n * 0.1::DOUBLE) THEN 'validation'
+                 ELSE 'test' END AS split FROM n)
+SELECT symbol, split, start_date, end_date, x, y FROM (
+  SELECT symbol, split, lag(date, 99) OVER w AS start_date, date AS end_date,
+         list([open_r, high_r, low_r, close_r, volume_r]) OVER (w ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS x,
+         [lag(close_r1, 99) OVER w, lag(close_r2, 99) OVER w, lag(close_r3, 99) OVER w,
+          lag(close_r4, 99) OVER w, lag(close_r5, 99) OVER w] AS y
+  FROM s WINDOW w AS (PARTITION BY symbol, split ORDER BY date))
+WHERE start_date IS NOT NULL
+"""
+
+FEATURE_SCALER_STATS_SQL = f"""
+WITH g AS ({GENERATE_TRAINING_SAMPLES_SQL}),
+v AS (
+  SELECT symbol, unnest(['open_r', 'high_r', 'low_r', 'close_r', 'volume_r']) AS feature,
+         unnest([0, 1, 2, 3, 4]) AS j, x FROM g WHERE split = 'train'),
+e AS (SELECT symbol, feature, unnest(x)[j + 1] AS value FROM v)
+SELECT symbol, feature, count(*) AS n_values, avg(value) AS mean, var_pop(value) AS variance
+FROM e GROUP BY ALL
+"""
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH st AS ({FEATURE_SCALER_STATS_SQL}),
+te AS ({TRIM_EXTREMES_SQL}),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS row_no,
+         count(*) OVER (PARTITION BY symbol) AS n FROM te),
+s AS (
+  SELECT *, CASE WHEN row_no <= floor(n * 0.8::DOUBLE) THEN 'train'
+                 WHEN row_no <= floor(n * 0.8::DOUBLE) + floor(n * 0.1::DOUBLE) THEN 'validation'
+                 ELSE 'test' END AS split FROM n),
+p AS (
+  SELECT symbol,
+    max(mean) FILTER (WHERE feature = 'open_r') AS mo, max(variance) FILTER (WHERE feature = 'open_r') AS vo,
+    max(mean) FILTER (WHERE feature = 'high_r') AS mh, max(variance) FILTER (WHERE feature = 'high_r') AS vh,
+    max(mean) FILTER (WHERE feature = 'low_r') AS ml, max(variance) FILTER (WHERE feature = 'low_r') AS vl,
+    max(mean) FILTER (WHERE feature = 'close_r') AS mc, max(variance) FILTER (WHERE feature = 'close_r') AS vc,
+    max(mean) FILTER (WHERE feature = 'volume_r') AS mv, max(variance) FILTER (WHERE feature = 'volume_r') AS vv
+  FROM st GROUP BY symbol)
+SELECT s.symbol, s.date, s.split,
+  (open_r - mo) / greatest(sqrt(vo), 1e-7) AS open_z, (high_r - mh) / greatest(sqrt(vh), 1e-7) AS high_z,
+  (low_r - ml) / greatest(sqrt(vl), 1e-7) AS low_z, (close_r - mc) / greatest(sqrt(vc), 1e-7) AS close_z,
+  (volume_r - mv) / greatest(sqrt(vv), 1e-7) AS volume_z
+FROM s JOIN p USING (symbol)
+"""
+
+BATCH_ASSIGNMENT_SQL = f"""
+WITH g AS ({GENERATE_TRAINING_SAMPLES_SQL}),
+c AS (SELECT symbol, split, count(*) AS n FROM g GROUP BY ALL),
+b AS (SELECT symbol, split, n, unnest(range(0, CAST(ceil(n / 64) AS BIGINT))) AS batch FROM c)
+SELECT symbol, split, CAST(batch AS INTEGER) AS batch,
+       CAST(least(64, n - 64 * batch) AS INTEGER) AS n_windows FROM b
+"""

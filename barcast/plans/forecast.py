@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import forecast as fc
 from barcast.operators import returns as ops
-from barcast.plans.features import LATEST_INFERENCE_WINDOW_SQL, RETURN_FEATURES_SQL
+from barcast.plans.features import GENERATE_TRAINING_SAMPLES_SQL, LATEST_INFERENCE_WINDOW_SQL, RETURN_FEATURES_SQL
 from barcast.sources import tables
 
 
@@ -127,3 +127,12 @@ w AS (
 h AS (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS h)
 SELECT symbol, start_date, end_date, h, predicted_r FROM w, h WHERE start_date IS NOT NULL
 """
+
+EVALUATE_NAIVE_BASELINE_SQL = f"""
+WITH g AS ({GENERATE_TRAINING_SAMPLES_SQL}),
+t AS (SELECT symbol, list_avg([r[4] FOR r IN x]) AS p, y FROM g WHERE split = 'test'),
+e AS (SELECT symbol, p - unnest(y) AS err FROM t)
+SELECT symbol, (SELECT count(*) FROM t WHERE t.symbol = e.symbol) AS n_windows,
+       avg(err * err) AS mse, avg(abs(err)) AS mae
+FROM e GROUP BY symbol
+"""

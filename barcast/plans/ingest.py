@@ -142,7 +142,7 @@ def flatten_quote_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.flatten(tables.quote_payloads(spark, root))
 
 
-def judge_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
+def check_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``reasons`` to flattened payload rows: unknown or too long symbol, negative value."""
     known = bounded_broadcast(listings.select(F.col("symbol").alias("_known")).where(
         F.col("_known").isNotNull()).distinct())
@@ -158,22 +158,22 @@ def judge_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
 def apply_payloads(bars: DataFrame, quote_payloads: DataFrame, listings: DataFrame):
     """Upsert valid payload rows into bars, the latest (fetched_at, payload_id) winning per key.
 
-    Returns (new bars, judged rows).  Throttled, unknown, malformed and missing
+    Returns (new bars, checked rows).  Throttled, unknown, malformed and missing
     payloads flatten to nothing and so change nothing.
     """
-    judged = judge_payload_rows(payloads.flatten(quote_payloads), listings)
-    valid = judged.where(F.size("reasons") == 0)
+    checked = check_payload_rows(payloads.flatten(quote_payloads), listings)
+    valid = checked.where(F.size("reasons") == 0)
     winners = latest_per_key(valid, ["date", "symbol"], ["fetched_at", "payload_id"], VALUE_COLUMNS)
     new_bars = upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
-    return new_bars, judged
+    return new_bars, checked
 
 
 def ingest_quote_payloads(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Upsert every landed payload's valid bars into a new bars snapshot; rejects are quarantined."""
-    new_bars, judged = apply_payloads(tables.bars(spark, root), tables.quote_payloads(spark, root),
+    new_bars, checked = apply_payloads(tables.bars(spark, root), tables.quote_payloads(spark, root),
                                       tables.listings(spark, root))
     store = Store.for_source(spark, root, store)
-    out = store.write_and_publish({"bars": new_bars, "bars_rejects": judged.where(F.size("reasons") > 0)})
+    out = store.write_and_publish({"bars": new_bars, "bars_rejects": checked.where(F.size("reasons") > 0)})
     return out["bars"]
 
 
@@ -196,9 +196,9 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
     run_id = new_run_id()
     store.stage("listings", new_listings, run_id)
     new_listings = store.read("listings", run_id)
-    new_bars, judged = apply_payloads(bars, qp, new_listings)
+    new_bars, checked = apply_payloads(bars, qp, new_listings)
     store.stage("bars", new_bars, run_id)
-    store.stage("bars_rejects", judged.where(F.size("reasons") > 0), run_id)
+    store.stage("bars_rejects", checked.where(F.size("reasons") > 0), run_id)
     store.stage("listings_rejects", pages.extract_members(mp).where(F.col("status") != "ok"), run_id)
     store.publish(run_id, ["listings", "bars", "bars_rejects", "listings_rejects"])
     after = store.read("bars", run_id)
@@ -208,7 +208,7 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
     last = cls.groupBy("symbol").agg(F.max_by("status", F.struct("fetched_at", "payload_id")).alias("last_status"))
     before_n = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_before"))
     after_n = after.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_after"))
-    applied = (judged.where(F.size("reasons") == 0).groupBy("symbol")
+    applied = (checked.where(F.size("reasons") == 0).groupBy("symbol")
                .agg(F.countDistinct("date").alias("rows_applied")))
     universe = plan.select("symbol").unionByName(cls.select("symbol")).where(F.col("symbol").isNotNull()).distinct()
     rep = (universe.join(plan, "symbol", "left").join(last, "symbol", "left")
@@ -226,28 +226,28 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
 def apply_drops(bars: DataFrame, bar_drops: DataFrame, listings: DataFrame):
     """Upsert valid vendor lines into bars, the latest (received_at, drop_id) winning per key.
 
-    Returns (new bars, judged lines).
+    Returns (new bars, checked lines).
     """
-    judged = drops.judge_lines(drops.type_lines(bar_drops), listings)
-    valid = judged.where(F.size("reasons") == 0)
+    checked = drops.check_lines(drops.type_lines(bar_drops), listings)
+    valid = checked.where(F.size("reasons") == 0)
     winners = latest_per_key(valid, ["date", "symbol"], ["received_at", "drop_id"], VALUE_COLUMNS)
     new_bars = upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
-    return new_bars, judged
+    return new_bars, checked
 
 
 def ingest_bar_drops(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Type, validate and upsert vendor bar lines into a new bars snapshot; rejects are quarantined."""
-    new_bars, judged = apply_drops(tables.bars(spark, root), tables.bar_drops(spark, root),
+    new_bars, checked = apply_drops(tables.bars(spark, root), tables.bar_drops(spark, root),
                                    tables.listings(spark, root))
     store = Store.for_source(spark, root, store)
-    out = store.write_and_publish({"bars": new_bars, "bar_drops_rejects": judged.where(F.size("reasons") > 0)})
+    out = store.write_and_publish({"bars": new_bars, "bar_drops_rejects": checked.where(F.size("reasons") > 0)})
     return out["bars"]
 
 
 def validate_bar_drops(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected vendor line with all of its reasons."""
-    judged = drops.judge_lines(drops.type_lines(tables.bar_drops(spark, root)), tables.listings(spark, root))
-    return judged.where(F.size("reasons") > 0).select("drop_id", "line_no", "date", "symbol", "reasons")
+    checked = drops.check_lines(drops.type_lines(tables.bar_drops(spark, root)), tables.listings(spark, root))
+    return checked.where(F.size("reasons") > 0).select("drop_id", "line_no", "date", "symbol", "reasons")
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

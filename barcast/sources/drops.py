@@ -37,7 +37,7 @@ def negative(*cols: str) -> Column:
     return cond
 
 
-def judge_lines(typed: DataFrame, listed_symbols: DataFrame) -> DataFrame:
+def check_lines(typed: DataFrame, listed_symbols: DataFrame) -> DataFrame:
     """Add ``reasons``: the sorted names of every rule the line breaks (empty when valid).
 
     A conflict is a (drop, date, symbol) whose lines differ in typed values; it

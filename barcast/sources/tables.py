@@ -89,8 +89,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bars")
+def bars(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """Stored bars, optionally only the given symbols (the filter reaches the Parquet scan)."""
+    df = read_table(spark, root, "bars")
+    return df if symbols is None else df.where(df["symbol"].isin(list(symbols)))
 
 
 def listings(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
-from barcast.plans.ingest import judge_payload_rows
+from barcast.plans.ingest import check_payload_rows
 from barcast.sources import drops, payloads, tables
 from barcast.sources.store import Store
 
@@ -36,11 +36,11 @@ class BarUpsertStream:
     """State and per-batch logic shared by the drop and payload streams."""
 
     def __init__(self, spark: SparkSession, store: Store, name: str, base_bars: DataFrame, listings: DataFrame,
-                 order: list[str], judge: Callable[[DataFrame, DataFrame], DataFrame], row_key: list[str]):
+                 order: list[str], check: Callable[[DataFrame, DataFrame], DataFrame], row_key: list[str]):
         self.spark, self.store, self.name = spark, store, name
         self.base = base_bars
         self.listings = listings
-        self.order, self.judge, self.row_key = order, judge, row_key
+        self.order, self.check, self.row_key = order, check, row_key
         self.landed = f"{store.root}/{name}_landed"
 
     def landed_rows(self) -> DataFrame | None:
@@ -55,8 +55,8 @@ class BarUpsertStream:
         touched = typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull()).select(
             "date", "symbol").distinct()
         rows = landed.drop("batch").dropDuplicates(self.row_key).join(touched, ["date", "symbol"], "left_semi")
-        judged = self.judge(rows, self.listings)
-        valid = judged.where(F.size("reasons") == 0)
+        checked = self.check(rows, self.listings)
+        valid = checked.where(F.size("reasons") == 0)
         new_winners = latest_per_key(valid, ["date", "symbol"], self.order, VALUES)
         run_id = f"batch-{batch_id:012d}"
         winners_name = f"{self.name}_winners"
@@ -69,7 +69,7 @@ class BarUpsertStream:
         winners = self.store.read(winners_name, run_id)
         bars = upsert(dedupe_bars(self.base.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
         self.store.stage("bars", bars, run_id)
-        self.store.stage(f"{self.name}_rejects", judged.where(F.size("reasons") > 0), run_id)
+        self.store.stage(f"{self.name}_rejects", checked.where(F.size("reasons") > 0), run_id)
         self.store.publish(run_id, [winners_name, "bars", f"{self.name}_rejects"])
 
 
@@ -92,7 +92,7 @@ def run_drop_stream(spark: SparkSession, source: DataFrame, base_bars: DataFrame
                     store: Store, checkpoint: str) -> DataFrame:
     """Consume every available drop line, upserting bars after each micro-batch; returns the bars."""
     state = BarUpsertStream(spark, store, "bar_drops", base_bars, listings, ["received_at", "drop_id"],
-                            drops.judge_lines, ["drop_id", "line_no"])
+                            drops.check_lines, ["drop_id", "line_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.process(drops.type_lines(batch), batch_id)
@@ -113,7 +113,7 @@ def run_payload_stream(spark: SparkSession, source: DataFrame, base_bars: DataFr
                        store: Store, checkpoint: str) -> DataFrame:
     """Consume every available payload, recording statuses and upserting bars per micro-batch."""
     state = BarUpsertStream(spark, store, "quote_payloads", base_bars, listings, ["fetched_at", "payload_id"],
-                            judge_payload_rows, ["payload_id", "date"])
+                            check_payload_rows, ["payload_id", "date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = payloads.classify(batch).select("payload_id", "symbol", "size", "fetched_at", "status",

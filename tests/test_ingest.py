@@ -120,10 +120,10 @@ def test_payload_ingest_is_idempotent_and_later_wins(spark):
     qp = payload_frame(spark, [(2, "AA", "compact", dt.datetime(2024, 1, 2), later),
                                (1, "AA", "full", dt.datetime(2024, 1, 1), OK_BODY),
                                (3, "QQ", "full", dt.datetime(2024, 1, 3), OK_BODY)])
-    once, judged = ingest.apply_payloads(bars, qp, listings)
+    once, checked = ingest.apply_payloads(bars, qp, listings)
     rows = once.collect()
     assert len(rows) == 1 and float(rows[0]["close"]) == 12.5
-    assert {tuple(r["reasons"]) for r in judged.where(F.col("symbol") == "QQ").collect()} == {("unknown_symbol",)}
+    assert {tuple(r["reasons"]) for r in checked.where(F.col("symbol") == "QQ").collect()} == {("unknown_symbol",)}
     twice, _ = ingest.apply_payloads(once, qp, listings)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, rows))
     empty, _ = ingest.apply_payloads(bars, qp.limit(0), listings)
@@ -146,12 +146,12 @@ def test_drop_rules(spark):
         (2, 1, t2, "2024-01-02", "AA", "3", "3", "3", "3", "30"),
     ])
     listings = spark.createDataFrame([("AA", "A", "S")], "symbol string, name string, gics string")
-    judged = {(r["drop_id"], r["line_no"]): r["reasons"]
-              for r in drops.judge_lines(drops.type_lines(lines), listings).collect()}
-    assert judged[(1, 1)] == [] and judged[(2, 1)] == []
-    assert judged[(1, 2)] == ["conflicting_duplicate"] and judged[(1, 3)] == ["conflicting_duplicate"]
-    assert judged[(1, 4)] == ["bad_date"]
-    assert judged[(1, 5)] == ["negative_value", "unknown_symbol"]
+    checked = {(r["drop_id"], r["line_no"]): r["reasons"]
+              for r in drops.check_lines(drops.type_lines(lines), listings).collect()}
+    assert checked[(1, 1)] == [] and checked[(2, 1)] == []
+    assert checked[(1, 2)] == ["conflicting_duplicate"] and checked[(1, 3)] == ["conflicting_duplicate"]
+    assert checked[(1, 4)] == ["bad_date"]
+    assert checked[(1, 5)] == ["negative_value", "unknown_symbol"]
     empty_bars = spark.createDataFrame([], tables.BARS_SCHEMA)
     new, _ = ingest.apply_drops(empty_bars, lines, listings)
     got = new.collect()
