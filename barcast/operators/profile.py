@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +68,6 @@ def approx_quantile_bounds(features: DataFrame, lower_q: float = 0.001, upper_q:
     return g.select("symbol", "feature", "n", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"))
 
 
-def _range_stats(lf: DataFrame) -> DataFrame:
-    return lf.groupBy("symbol", "feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.stddev_samp("v").alias("s"))
-
-
 def histogram(features: DataFrame, bins: int = BINS) -> DataFrame:
     """Counts in ``bins`` equal-width bins from minimum to maximum; the maximum is in the last bin.
 
@@ -95,27 +91,39 @@ def histogram(features: DataFrame, bins: int = BINS) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
+DENSITY_SCHEMA = "symbol string, feature string, k int, x double, density double, bandwidth double"
+
+
+def _density_group(points: int, bins: int, bw_adjust: float):
+    def dens(pdf: pd.DataFrame) -> pd.DataFrame:
+        v = pdf["v"].to_numpy(float)
+        n = len(v)
+        s = v.std(ddof=1) if n >= 2 else 0.0
+        if n < 2 or not s > 0:
+            return pd.DataFrame(columns=["symbol", "feature", "k", "x", "density", "bandwidth"])
+        lo, hi = v.min(), v.max()
+        bw = bw_adjust * n ** -0.2 * s
+        k = np.arange(points)
+        x = lo + k * (hi - lo) / (points - 1)
+        z = (x[:, None] - v[None, :]) / bw
+        d = np.exp(-z * z / 2).sum(axis=1) * ((hi - lo) / bins) / (bw * math.sqrt(2 * math.pi))
+        return pd.DataFrame({"symbol": pdf["symbol"].iloc[0], "feature": pdf["feature"].iloc[0],
+                             "k": k.astype("int32"), "x": x, "density": d, "bandwidth": bw})
+
+    return dens
+
+
 def density(features: DataFrame, points: int = DENSITY_POINTS, bins: int = BINS, bw_adjust: float = 3.0) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points, scaled to histogram counts.
 
-    bandwidth = bw_adjust * n^(-1/5) * sample stddev.  Each value contributes to
-    every grid point; contributions are summed with a grouped aggregate, which
-    combines them map-side so only one row per grid point and task is shuffled.
+    bandwidth = bw_adjust * n^(-1/5) * sample stddev; groups with fewer than two
+    values or no spread give no rows.  Every value contributes to every grid
+    point, so each (symbol, feature) group, bounded by one symbol's calendar, is
+    evaluated as one vectorised points-by-values block in its task rather than
+    as points-times-rows Spark rows.
     """
     lf = long_features(features)
-    st = _range_stats(lf).where((F.col("n") >= 2) & (F.col("s") > 0))
-    st = st.withColumn("bw", F.lit(bw_adjust) * F.pow(F.col("n").cast("double"), F.lit(-0.2)) * F.col("s"))
-    j = lf.join(st, ["symbol", "feature"])
-    k = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
-    e = j.select("symbol", "feature", "v", "lo", "hi", "bw", k)
-    x = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)
-    z = (x - F.col("v")) / F.col("bw")
-    contrib = F.exp(-z * z / 2)
-    g = e.groupBy("symbol", "feature", "k", "lo", "hi", "bw").agg(F.sum(contrib).alias("_s"))
-    scale = (F.col("hi") - F.col("lo")) / bins / (F.col("bw") * F.lit(math.sqrt(2 * math.pi)))
-    return g.select("symbol", "feature", F.col("k").cast("int").alias("k"),
-                    (F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
-                    (F.col("_s") * scale).alias("density"), F.col("bw").alias("bandwidth"))
+    return lf.groupBy("symbol", "feature").applyInPandas(_density_group(points, bins, bw_adjust), DENSITY_SCHEMA)
 
 
 def correlation(features: DataFrame, x_features=("open_r", "volume_r"), y: str = "close_r") -> DataFrame:

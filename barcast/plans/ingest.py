@@ -155,6 +155,17 @@ def check_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
     return j.withColumn("reasons", reasons).drop("_known")
 
 
+def upsert_checked(bars: DataFrame, checked: DataFrame, order: list[str]) -> DataFrame:
+    """Bars after upserting the valid checked rows, the greatest ``order`` winning per (date, symbol)."""
+    valid = checked.where(F.size("reasons") == 0)
+    winners = latest_per_key(valid, ["date", "symbol"], order, VALUE_COLUMNS)
+    return upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
+
+
+PAYLOAD_ORDER = ["fetched_at", "payload_id"]
+DROP_ORDER = ["received_at", "drop_id"]
+
+
 def apply_payloads(bars: DataFrame, quote_payloads: DataFrame, listings: DataFrame):
     """Upsert valid payload rows into bars, the latest (fetched_at, payload_id) winning per key.
 
@@ -162,19 +173,24 @@ def apply_payloads(bars: DataFrame, quote_payloads: DataFrame, listings: DataFra
     payloads flatten to nothing and so change nothing.
     """
     checked = check_payload_rows(payloads.flatten(quote_payloads), listings)
-    valid = checked.where(F.size("reasons") == 0)
-    winners = latest_per_key(valid, ["date", "symbol"], ["fetched_at", "payload_id"], VALUE_COLUMNS)
-    new_bars = upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
-    return new_bars, checked
+    return upsert_checked(bars, checked, PAYLOAD_ORDER), checked
 
 
 def ingest_quote_payloads(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
-    """Upsert every landed payload's valid bars into a new bars snapshot; rejects are quarantined."""
-    new_bars, checked = apply_payloads(tables.bars(spark, root), tables.quote_payloads(spark, root),
-                                      tables.listings(spark, root))
+    """Upsert every landed payload's valid bars into a new bars snapshot; rejects are quarantined.
+
+    The checked payload rows are written once and both the bars snapshot and
+    the quarantine are derived from that copy, so payloads are parsed once.
+    """
     store = Store.for_source(spark, root, store)
-    out = store.write_and_publish({"bars": new_bars, "bars_rejects": checked.where(F.size("reasons") > 0)})
-    return out["bars"]
+    run_id = new_run_id()
+    checked = store.stage_and_read(
+        "payload_rows", check_payload_rows(payloads.flatten(tables.quote_payloads(spark, root)),
+                                           tables.listings(spark, root)), run_id)
+    store.stage("bars", upsert_checked(tables.bars(spark, root), checked, PAYLOAD_ORDER), run_id)
+    store.stage("bars_rejects", checked.where(F.size("reasons") > 0), run_id)
+    store.publish(run_id, ["payload_rows", "bars", "bars_rejects"])
+    return store.read("bars", run_id)
 
 
 def forecast_after_refresh(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
@@ -196,11 +212,11 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
     run_id = new_run_id()
     store.stage("listings", new_listings, run_id)
     new_listings = store.read("listings", run_id)
-    new_bars, checked = apply_payloads(bars, qp, new_listings)
-    store.stage("bars", new_bars, run_id)
+    checked = store.stage_and_read("payload_rows", check_payload_rows(payloads.flatten(qp), new_listings), run_id)
+    store.stage("bars", upsert_checked(bars, checked, PAYLOAD_ORDER), run_id)
     store.stage("bars_rejects", checked.where(F.size("reasons") > 0), run_id)
     store.stage("listings_rejects", pages.extract_members(mp).where(F.col("status") != "ok"), run_id)
-    store.publish(run_id, ["listings", "bars", "bars_rejects", "listings_rejects"])
+    store.publish(run_id, ["listings", "payload_rows", "bars", "bars_rejects", "listings_rejects"])
     after = store.read("bars", run_id)
 
     plan = fetch_plan(new_listings, bars).withColumn("listed", F.lit(True))
@@ -229,19 +245,20 @@ def apply_drops(bars: DataFrame, bar_drops: DataFrame, listings: DataFrame):
     Returns (new bars, checked lines).
     """
     checked = drops.check_lines(drops.type_lines(bar_drops), listings)
-    valid = checked.where(F.size("reasons") == 0)
-    winners = latest_per_key(valid, ["date", "symbol"], ["received_at", "drop_id"], VALUE_COLUMNS)
-    new_bars = upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
-    return new_bars, checked
+    return upsert_checked(bars, checked, DROP_ORDER), checked
 
 
 def ingest_bar_drops(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Type, validate and upsert vendor bar lines into a new bars snapshot; rejects are quarantined."""
-    new_bars, checked = apply_drops(tables.bars(spark, root), tables.bar_drops(spark, root),
-                                   tables.listings(spark, root))
     store = Store.for_source(spark, root, store)
-    out = store.write_and_publish({"bars": new_bars, "bar_drops_rejects": checked.where(F.size("reasons") > 0)})
-    return out["bars"]
+    run_id = new_run_id()
+    checked = store.stage_and_read(
+        "drop_lines", drops.check_lines(drops.type_lines(tables.bar_drops(spark, root)),
+                                        tables.listings(spark, root)), run_id)
+    store.stage("bars", upsert_checked(tables.bars(spark, root), checked, DROP_ORDER), run_id)
+    store.stage("bar_drops_rejects", checked.where(F.size("reasons") > 0), run_id)
+    store.publish(run_id, ["drop_lines", "bars", "bar_drops_rejects"])
+    return store.read("bars", run_id)
 
 
 def validate_bar_drops(spark: SparkSession, root: str) -> DataFrame:
@@ -361,3 +378,77 @@ SELECT payload_id, symbol, size,
        THEN len(json_keys(body, '$."Time Series (Daily)"')) ELSE 0 END AS INTEGER) AS n_entries
 FROM quote_payloads
 """
+
+_STRIP = "regexp_replace({x}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+_NUM = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _dec(x: str) -> str:
+    s = _STRIP.replace("{x}", x)
+    return f"CASE WHEN regexp_full_match({s}, {_NUM}) THEN TRY_CAST({s} AS DECIMAL(15,6)) END"
+
+
+def _whole(x: str) -> str:
+    s = _STRIP.replace("{x}", x)
+    return f"CASE WHEN regexp_full_match({s}, {_NUM}) THEN CAST(trunc(TRY_CAST({s} AS DECIMAL(38,10))) AS BIGINT) END"
+
+
+def _day(x: str) -> str:
+    s = _STRIP.replace("{x}", x)
+    return f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({s} AS DATE) END"
+
+
+_UPSERT = """
+v AS (
+  SELECT * FROM typed t
+  WHERE EXISTS (SELECT 1 FROM listings l WHERE l.symbol = t.symbol) AND length(t.symbol) <= 10
+    AND coalesce(open >= 0, true) AND coalesce(high >= 0, true) AND coalesce(low >= 0, true)
+    AND coalesce(close >= 0, true) AND coalesce(volume >= 0, true) {extra}),
+w AS (
+  SELECT date, symbol, arg_max({{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}}, {order}) AS p
+  FROM v GROUP BY date, symbol),
+b AS (SELECT DISTINCT ON (date, symbol) * FROM bars)
+SELECT date, symbol, open, high, low, close, volume FROM b
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.date = b.date AND w.symbol = b.symbol)
+UNION ALL
+SELECT date, symbol, p.o AS open, p.h AS high, p.l AS low, p.c AS close, p.v AS volume FROM w
+"""
+
+INGEST_QUOTE_PAYLOADS_SQL = f"""
+WITH p AS (
+  SELECT payload_id, symbol, fetched_at, json_extract(body, '$."Time Series (Daily)"') AS ts FROM quote_payloads
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND NOT list_contains(json_keys(body), 'Information') AND NOT list_contains(json_keys(body), 'Error Message')
+    AND json_type(body, '$."Time Series (Daily)"') = 'OBJECT'),
+k AS (SELECT payload_id, symbol, fetched_at, ts, unnest(json_keys(ts)) AS key FROM p),
+r AS (
+  SELECT payload_id, symbol, fetched_at, key, {_day('key')} AS date,
+         json_extract_string(ts, '$."' || key || '"."1. open"') AS o,
+         json_extract_string(ts, '$."' || key || '"."2. high"') AS h,
+         json_extract_string(ts, '$."' || key || '"."3. low"') AS lo,
+         json_extract_string(ts, '$."' || key || '"."4. close"') AS c,
+         json_extract_string(ts, '$."' || key || '"."6. volume"') AS vol
+  FROM k),
+f AS (SELECT *, row_number() OVER (PARTITION BY payload_id, date ORDER BY key) AS rn FROM r WHERE date IS NOT NULL),
+typed AS (
+  SELECT payload_id, symbol, fetched_at, date, {_dec('o')} AS open, {_dec('h')} AS high, {_dec('lo')} AS low,
+         {_dec('c')} AS close, {_whole('vol')} AS volume
+  FROM f WHERE rn = 1),
+{_UPSERT.format(extra="", order="(fetched_at, payload_id)")}
+"""
+
+INGEST_BAR_DROPS_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (drop_id, line_no) * FROM bar_drops),
+t AS (
+  SELECT drop_id, line_no, received_at, {_day('date')} AS date, {_STRIP.replace("{x}", "symbol")} AS symbol,
+         {_dec('open')} AS open, {_dec('high')} AS high, {_dec('low')} AS low, {_dec('close')} AS close,
+         {_whole('volume')} AS volume
+  FROM l),
+c AS (
+  SELECT drop_id, date, symbol, count(DISTINCT {{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}}) AS k
+  FROM t WHERE date IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL),
+typed AS (
+  SELECT t.* FROM t LEFT JOIN c USING (drop_id, date, symbol)
+  WHERE t.date IS NOT NULL AND coalesce(c.k, 1) = 1),
+{_UPSERT.format(extra="", order="(received_at, drop_id)")}
+"""

@@ -87,6 +87,11 @@ class Store:
         writer.parquet(path)
         return path
 
+    def stage_and_read(self, table: str, df: DataFrame, run_id: str) -> DataFrame:
+        """Stage ``df`` and continue from the written copy, so later steps never recompute it."""
+        self.stage(table, df, run_id)
+        return self.spark.read.parquet(self.path(table, run_id))
+
     def publish(self, run_id: str, tables: list[str]) -> None:
         """Make staged snapshots current, all in one append to the publish log."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -21,6 +21,8 @@ SQL_CASES = [
     (ingest.validate_predictions, ingest.VALIDATE_PREDICTIONS_SQL),
     (ingest.clean_listing_text, ingest.CLEAN_LISTING_TEXT_SQL),
     (ingest.classify_payloads, ingest.CLASSIFY_PAYLOADS_SQL),
+    (ingest.ingest_quote_payloads, ingest.INGEST_QUOTE_PAYLOADS_SQL),
+    (ingest.ingest_bar_drops, ingest.INGEST_BAR_DROPS_SQL),
 ]
 
 
