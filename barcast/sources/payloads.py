@@ -15,9 +15,15 @@ OPEN_FIELD, HIGH_FIELD, LOW_FIELD, CLOSE_FIELD, VOLUME_FIELD = (
     "1. open", "2. high", "3. low", "4. close", "6. volume")
 
 
-def _series_text():
-    top = F.from_json(F.col("body"), "map<string,string>")
-    return top[SERIES_KEY]
+def parsed(payloads: DataFrame) -> DataFrame:
+    """Add the top-level object (``_top``) and the daily series (``_series``) as maps of raw JSON text.
+
+    The body is parsed once and the series once; each day's small object is
+    parsed only when flattened.  Invalid JSON, or JSON that is not an object,
+    parses to null.
+    """
+    top = payloads.withColumn("_top", F.from_json(F.col("body"), "map<string,string>"))
+    return top.withColumn("_series", F.from_json(F.col("_top")[SERIES_KEY], "map<string,string>"))
 
 
 def classify(payloads: DataFrame) -> DataFrame:
@@ -28,18 +34,17 @@ def classify(payloads: DataFrame) -> DataFrame:
     ``Error Message`` key means an unknown symbol; a body without a daily-series
     object is malformed.
     """
-    keys = F.json_object_keys("body")
-    series = _series_text()
-    series_keys = F.json_object_keys(series)
+    p = parsed(payloads)
+    keys = F.map_keys("_top")
     status = (F.when(F.col("body").isNull(), "missing")
-              .when(keys.isNull(), "malformed")
+              .when(F.col("_top").isNull(), "malformed")
               .when(F.array_contains(keys, THROTTLED_KEY), "throttled")
               .when(F.array_contains(keys, UNKNOWN_KEY), "unknown")
-              .when(~F.array_contains(keys, SERIES_KEY) | series_keys.isNull(), "malformed")
+              .when(F.col("_series").isNull(), "malformed")
               .otherwise("ok"))
-    out = payloads.withColumn("status", status)
-    return out.withColumn("n_entries", F.when(F.col("status") == "ok", F.size(series_keys)).otherwise(0)
-                          .cast("int"))
+    out = p.withColumn("status", status)
+    out = out.withColumn("n_entries", F.when(F.col("status") == "ok", F.size("_series")).otherwise(0).cast("int"))
+    return out.drop("_top")
 
 
 def flatten(payloads: DataFrame) -> DataFrame:
@@ -51,14 +56,15 @@ def flatten(payloads: DataFrame) -> DataFrame:
     a whole number; a missing or non-numeric field is null.
     """
     ok = classify(payloads).where(F.col("status") == "ok")
-    days = F.from_json(_series_text(), "map<string,map<string,string>>")
-    e = ok.select("payload_id", "fetched_at", "symbol", F.explode(days).alias("key", "f"))
+    e = ok.select("payload_id", "fetched_at", "symbol", F.explode("_series").alias("key", "day"))
     e = e.select("payload_id", "fetched_at", "symbol", "key", parse_iso_date(F.col("key")).alias("date"),
+                 F.from_json(F.col("day"), "map<string,string>").alias("f")).where(F.col("date").isNotNull())
+    e = e.select("payload_id", "fetched_at", "symbol", "key", "date",
                  parse_decimal(F.col("f")[OPEN_FIELD]).alias("open"),
                  parse_decimal(F.col("f")[HIGH_FIELD]).alias("high"),
                  parse_decimal(F.col("f")[LOW_FIELD]).alias("low"),
                  parse_decimal(F.col("f")[CLOSE_FIELD]).alias("close"),
-                 parse_whole(F.col("f")[VOLUME_FIELD]).alias("volume")).where(F.col("date").isNotNull())
+                 parse_whole(F.col("f")[VOLUME_FIELD]).alias("volume"))
     vals = F.struct("open", "high", "low", "close", "volume")
     g = e.groupBy("payload_id", "fetched_at", "symbol", "date").agg(F.min_by(vals, F.col("key")).alias("v"))
     return g.select("payload_id", "fetched_at", "symbol", "date", "v.open", "v.high", "v.low", "v.close",
