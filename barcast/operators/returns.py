@@ -31,6 +31,17 @@ def target_columns(forward: int = FORWARD) -> list[str]:
     return [f"close_r{s}" for s in range(1, forward + 1)]
 
 
+def spread_by_symbol(df: DataFrame) -> DataFrame:
+    """Hash-partition by symbol into ``spark.sql.shuffle.partitions`` partitions.
+
+    Window outputs here can be far larger than their input (a window of B rows
+    per row), so the partition count is fixed up front instead of being shrunk
+    to the small input size; every later window over ``symbol`` reuses it.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "symbol")
+
+
 def defined_returns(bars: DataFrame) -> DataFrame:
     """Bars with the five log returns, keeping only rows where all five are defined.
 
@@ -39,7 +50,8 @@ def defined_returns(bars: DataFrame) -> DataFrame:
     bar count once.
     """
     w = by_symbol()
-    b = bars.select("symbol", "date", *PRICE_COLUMNS, F.lag("date").over(w).alias("_prev_date"))
+    b = spread_by_symbol(bars.select("symbol", "date", *PRICE_COLUMNS))
+    b = b.select("symbol", "date", *PRICE_COLUMNS, F.lag("date").over(w).alias("_prev_date"))
     b = b.where(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("date"))).drop("_prev_date")
     rets = [log_return(F.col(c), F.lag(c).over(w)).alias(f"{c}_r") for c in PRICE_COLUMNS]
     out = b.select("symbol", "date", F.col("close").cast("double").alias("close"), *rets)
