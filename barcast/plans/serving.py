@@ -16,8 +16,12 @@ from barcast.sources.store import Store
 
 def serve_forecast_requests(spark: SparkSession, root: str, run_date: str = "2026-12-31",
                             store: Store | None = None) -> DataFrame:
-    """Validate requests, train the served model once per distinct (symbol, B, H), log and respond."""
-    store = Store.for_source(spark, root, store)
+    """Validate requests, train the served model once per distinct (symbol, B, H), log and respond.
+
+    Answers and their log entries live in the job's own folder of the store, so
+    a rerun appends nothing twice and other jobs' views of the log are unchanged.
+    """
+    store = Store(spark, f"{Store.for_source(spark, root, store).root}/serve-requests")
     bars = tables.bars(spark, root)
     groups = sv.request_groups(tables.forecast_requests(spark, root))
     symbols = bars.select("symbol").where(F.col("symbol").isNotNull()).distinct()

@@ -185,3 +185,24 @@ def test_cascade_delete_is_idempotent(spark, store):
     listings_after = store.read("listings")
     again = ingest.removed_symbols(listings_after, tables.member_pages(spark, root)).count()
     assert again == 0
+
+
+def test_daily_refresh_rerun_changes_nothing(spark, tmp_path):
+    from barcast.sources.store import Store
+    root = data_dir("odd")
+    first_store = Store(spark, str(tmp_path / "s1"))
+    report = ingest.daily_refresh(spark, root, first_store)
+    assert report.count() > 0
+    # the refreshed tables become the stored ones, next to the same pages and payloads
+    again_root = str(tmp_path / "again")
+    first_store.read("listings").write.parquet(f"{again_root}/listings.parquet")
+    first_store.read("bars").write.parquet(f"{again_root}/bars.parquet")
+    for name in ["member_pages", "quote_payloads"]:
+        tables.read_table(spark, root, name).write.parquet(f"{again_root}/{name}.parquet")
+    second_store = Store(spark, str(tmp_path / "s2"))
+    rep2 = ingest.daily_refresh(spark, again_root, second_store)
+    assert sorted(map(tuple, second_store.read("listings").collect())) == sorted(
+        map(tuple, first_store.read("listings").collect()))
+    assert sorted(map(tuple, second_store.read("bars").collect())) == sorted(
+        map(tuple, first_store.read("bars").collect()))
+    assert all(r["bars_before"] == r["bars_after"] for r in rep2.collect())
