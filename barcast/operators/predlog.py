@@ -103,31 +103,42 @@ def latest_logged(log: DataFrame) -> DataFrame:
     return g.select(*keys, "w.id", "w.date", "w.value", "n_logged")
 
 
-def usable_bars(bars: DataFrame) -> DataFrame:
-    """Bars with a close above zero, numbered per symbol, with the return from the previous one."""
+def usable_bars(bars: DataFrame, ahead: int = 0) -> DataFrame:
+    """Bars with a close above zero, numbered per symbol, with the return from the previous one.
+
+    With ``ahead > 0`` each row also carries ``next_rets``: the returns of the
+    next ``ahead`` usable rows, a bounded window frame.
+    """
     b = bars.where(F.col("symbol").isNotNull() & (F.col("close") > 0)).select(
         "symbol", "date", F.col("close").cast("double").alias("close")).dropDuplicates(["symbol", "date"])
     w = Window.partitionBy("symbol").orderBy("date")
-    return b.select("symbol", "date", "close", F.row_number().over(w).alias("idx"),
-                    F.lead("date").over(w).alias("next_date"),
-                    F.log(F.col("close") / F.lag("close").over(w)).alias("ret"))
+    out = b.select("symbol", "date", "close", F.row_number().over(w).alias("idx"),
+                   F.lead("date").over(w).alias("next_date"),
+                   F.log(F.col("close") / F.lag("close").over(w)).alias("ret"))
+    if ahead > 0:
+        out = out.withColumn("next_rets", F.collect_list("ret").over(w.rowsBetween(1, ahead)))
+    return out
+
 
+def anchor(log: DataFrame, bars: DataFrame, ahead: int = 0) -> DataFrame:
+    """Log rows with their anchor: the symbol's last usable bar dated on or before the log date.
 
-def anchor(log: DataFrame, bars: DataFrame) -> DataFrame:
-    """Log rows with their anchor: the symbol's last usable bar dated on or before the log date."""
-    ub = usable_bars(bars)
+    With ``ahead > 0`` the anchor's ``next_rets`` (returns that followed it) come along.
+    """
+    ub = usable_bars(bars, ahead)
     horizon_end = log.agg(F.max("date")).first()[0]
+    extra = ["next_rets"] if ahead > 0 else []
     if horizon_end is None:
-        return log.select("*", F.lit(None).cast("date").alias("anchor_date"),
-                          F.lit(None).cast("double").alias("anchor_close"),
-                          F.lit(None).cast("int").alias("anchor_idx")).limit(0)
+        empty = [F.lit(None).cast("date").alias("anchor_date"), F.lit(None).cast("double").alias("anchor_close"),
+                 F.lit(None).cast("int").alias("anchor_idx")]
+        if ahead > 0:
+            empty.append(F.lit(None).cast("array<double>").alias("next_rets"))
+        return log.select("*", *empty).limit(0)
     last_day = F.coalesce(F.date_sub("next_date", 1), F.lit(horizon_end))
     days = ub.where(F.col("date") <= F.lit(horizon_end)).select(
-        "symbol", F.col("date").alias("anchor_date"), F.col("close").alias("anchor_close"),
-        F.col("idx").alias("anchor_idx"),
-        F.explode(F.sequence("date", last_day)).alias("day"))
-    return log.join(days, (log["symbol"] == days["symbol"]) & (log["date"] == days["day"])).drop(
-        days["symbol"]).drop("day")
+        F.col("symbol").alias("_s"), F.col("date").alias("anchor_date"), F.col("close").alias("anchor_close"),
+        F.col("idx").alias("anchor_idx"), *extra, F.explode(F.sequence("date", last_day)).alias("_day"))
+    return log.join(days, (log["symbol"] == days["_s"]) & (log["date"] == days["_day"])).drop("_s", "_day")
 
 
 def logged_prices(log: DataFrame, bars: DataFrame) -> DataFrame:
@@ -142,27 +153,42 @@ def logged_prices(log: DataFrame, bars: DataFrame) -> DataFrame:
                     (F.col("anchor_close") * F.exp(cum)).alias("price"), "anchor_date", "anchor_close")
 
 
-def realized_errors(log: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row per realized (log row, h): the forecast return against the return that followed."""
-    a = anchor(log.select("id", "symbol", "date", "config", "n_days_backward", "n_days_forward", "value"), bars)
-    e = a.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.col("n_days_forward"), F.lit(1)))).alias("h"))
-    e = e.where((F.col("h") <= F.col("n_days_forward")) & F.element_at("value", F.col("h")).isNotNull()
-                & (F.col("h") <= F.size("value")))
-    e = e.withColumn("_idx", F.col("anchor_idx") + F.col("h"))
-    ub = usable_bars(bars).select(F.col("symbol").alias("_s"), F.col("idx").alias("_i"), "ret")
-    j = e.join(ub, (e["symbol"] == ub["_s"]) & (e["_idx"] == ub["_i"])).drop("_s", "_i", "_idx")
-    return j.withColumn("err", F.element_at("value", F.col("h")) - F.col("ret"))
+def _longest_horizon(log: DataFrame) -> int:
+    top = log.agg(F.max(F.least(F.col("n_days_forward"), F.size("value")))).first()[0]
+    return max(int(top or 0), 1)
+
+
+def _realized_pairs(anchored: DataFrame) -> DataFrame:
+    """Add ``pairs``: (h, forecast return, realized return) for every realized horizon of the row."""
+    m = F.least(F.col("n_days_forward"), F.size("value"), F.size("next_rets"))
+    hs = F.when(m >= 1, F.sequence(F.lit(1), m)).otherwise(F.array().cast("array<int>"))
+    pairs = F.transform(hs, lambda h: F.struct(h.alias("h"), F.element_at("value", h).alias("p"),
+                                               F.element_at("next_rets", h).alias("r")))
+    return anchored.withColumn("pairs", F.filter(pairs, lambda x: x["p"].isNotNull()))
 
 
 def realized_accuracy(log: DataFrame, bars: DataFrame) -> DataFrame:
-    anchored = anchor(log.select("id", "symbol", "date", "n_days_forward"), bars).select(
-        "id", "symbol", "date", "n_days_forward")
-    errs = realized_errors(log, bars).groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_realized"), F.avg(F.col("err") * F.col("err")).alias("mse"),
-        F.avg(F.abs("err")).alias("mae"))
-    j = anchored.join(errs, "id", "left")
-    return j.select("id", "symbol", "date", "n_days_forward",
-                    F.coalesce("n_realized", F.lit(0)).cast("int").alias("n_realized"), "mse", "mae")
+    """Per anchored log row: realized horizons and the MSE and MAE over them (null when none).
+
+    One join attaches each row's anchor and the returns that followed it; the
+    errors are then array expressions on the row, with no regrouping.
+    """
+    a = anchor(log.select("id", "symbol", "date", "n_days_forward", "value"), bars, _longest_horizon(log))
+    a = _realized_pairs(a)
+    n = F.size("pairs")
+    se = F.aggregate("pairs", F.lit(0.0), lambda acc, x: acc + (x["p"] - x["r"]) * (x["p"] - x["r"]))
+    ae = F.aggregate("pairs", F.lit(0.0), lambda acc, x: acc + F.abs(x["p"] - x["r"]))
+    return a.select("id", "symbol", "date", "n_days_forward", n.cast("int").alias("n_realized"),
+                    F.when(n > 0, se / n).alias("mse"), F.when(n > 0, ae / n).alias("mae"))
+
+
+def realized_errors(log: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per realized (log row, h) with ``err`` = forecast return minus realized return."""
+    cols = ["id", "symbol", "date", "config", "n_days_backward", "n_days_forward", "value"]
+    a = _realized_pairs(anchor(log.select(*cols), bars, _longest_horizon(log)))
+    e = a.select(*[c for c in cols if c != "value"], F.explode("pairs").alias("x"))
+    return e.select(*[c for c in cols if c != "value"], F.col("x.h").alias("h"),
+                    (F.col("x.p") - F.col("x.r")).alias("err"))
 
 
 def model_scorecard(log: DataFrame, bars: DataFrame) -> DataFrame:

@@ -57,3 +57,26 @@ def test_append_first_write_wins(spark, store):
     assert twice.count() == n_once
     ids = twice.select("id").collect()
     assert len({r["id"] for r in ids}) == len(ids)
+
+
+def test_scorecard_matches_brute_force(spark):
+    import pandas as pd
+
+    root = data_dir("sf0.01")
+    errs = pd.DataFrame(duck(root, f"""
+        WITH {predlog._ANCHOR},
+        h AS (SELECT a.*, unnest(range(1, a.n_days_forward + 1)) AS h FROM a WHERE a.symbol IS NOT NULL)
+        SELECT h.config, h.n_days_backward, h.n_days_forward, h.h, h.symbol, h.value[h.h] - ub.ret AS err
+        FROM h JOIN ub ON ub.symbol = h.symbol AND ub.idx = h.anchor_idx + h.h
+        WHERE h.h <= len(h.value) AND h.value[h.h] IS NOT NULL"""))
+    configs = pd.DataFrame({"config": duck(root, "SELECT DISTINCT config FROM predictions")})
+    configs = pd.DataFrame([r["config"] for r in configs["config"]], columns=["config"])
+    configs["canonical"] = configs["config"].map(canonical_text)
+    configs["representative"] = configs.groupby("canonical")["config"].transform("min")
+    j = errs.merge(configs[["config", "representative"]], on="config")
+    j["se"], j["ae"] = j["err"] ** 2, j["err"].abs()
+    exp = j.groupby(["representative", "n_days_backward", "n_days_forward", "h"]).agg(
+        n=("err", "size"), n_symbols=("symbol", "nunique"), mse=("se", "mean"), mae=("ae", "mean")).reset_index()
+    got = predlog.logged_model_scorecard(spark, root).collect()
+    assert_same(got, exp.to_dict("records"), ["representative", "n_days_backward", "n_days_forward", "h", "n",
+                                              "n_symbols", "mse", "mae"])
