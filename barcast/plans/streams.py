@@ -15,9 +15,13 @@ from barcast.streaming import bars as sb
 from barcast.streaming import requests as sr
 
 
+# Version of the landed-row layout; state written under another layout is never mixed in.
+STATE_LAYOUT = 2
+
+
 def _stream_store(spark: SparkSession, root: str, name: str, store: Store | None) -> Store:
     base = Store.for_source(spark, root, store)
-    return Store(spark, f"{base.root}/stream-{name}")
+    return Store(spark, f"{base.root}/stream-{name}-v{STATE_LAYOUT}")
 
 
 def stream_bar_drops(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:

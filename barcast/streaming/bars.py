@@ -50,12 +50,23 @@ class BarUpsertStream:
             return None
 
     def process(self, typed: DataFrame, batch_id: int) -> None:
-        typed.write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}")
-        landed = self.landed_rows()
-        touched = typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull()).select(
-            "date", "symbol").distinct()
-        rows = landed.drop("batch").dropDuplicates(self.row_key).join(touched, ["date", "symbol"], "left_semi")
-        checked = self.check(rows, self.listings)
+        # landed rows are partitioned by month, so reading back only the touched
+        # months prunes the landed history to those folders
+        month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none"))
+        (typed.withColumn("month", month).write.mode("overwrite").partitionBy("month")
+         .parquet(f"{self.landed}/batch={batch_id}"))
+        this_batch = self.spark.read.parquet(f"{self.landed}/batch={batch_id}")
+        touched = this_batch.where(F.col("date").isNotNull() & F.col("symbol").isNotNull()).select(
+            "date", "symbol", "month").distinct()
+        months = [r["month"] for r in touched.select("month").distinct().collect()]
+        landed = (self.landed_rows().where(F.col("month").isin(months)) if months else this_batch.limit(0))
+        rows = landed.drop("batch", "month").dropDuplicates(self.row_key).join(
+            touched.drop("month"), ["date", "symbol"], "left_semi")
+        # rows without a full key are rejected on their own; they are checked so they reach the quarantine
+        unkeyed = (this_batch.where(F.col("date").isNull() | F.col("symbol").isNull()).drop("month")
+                   .dropDuplicates(self.row_key))
+        touched = touched.drop("month")
+        checked = self.check(rows.unionByName(unkeyed), self.listings)
         valid = checked.where(F.size("reasons") == 0)
         new_winners = latest_per_key(valid, ["date", "symbol"], self.order, VALUES)
         run_id = f"batch-{batch_id:012d}"
