@@ -122,10 +122,12 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_forecast_requests(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Raw requests parsed into day counts with defaults; rejected ones are quarantined."""
-    parsed = val.parse_requests(tables.forecast_requests(spark, root))
     store = Store.for_source(spark, root, store)
-    out = store.write_and_publish({"requests": parsed, "requests_rejects": parsed.where(F.col("status") != "ok")})
-    return out["requests"]
+    run_id = new_run_id()
+    parsed = store.stage_and_read("requests", val.parse_requests(tables.forecast_requests(spark, root)), run_id)
+    store.stage("requests_rejects", parsed.where(F.col("status") != "ok"), run_id)
+    store.publish(run_id, ["requests", "requests_rejects"])
+    return parsed
 
 
 # ---------------------------------------------------------------- quote payloads
