@@ -183,17 +183,28 @@ class LSTM(Layer):
         xw = self.x @ self.W + self.b
         self.G = np.empty((t, n, 4 * u), dtype=x.dtype)
         self.C = np.zeros((t + 1, n, u), dtype=x.dtype)
+        self.TC = np.empty((t, n, u), dtype=x.dtype)
         self.H = np.zeros((t + 1, n, u), dtype=x.dtype)
+        rec = np.empty((n, 4 * u), dtype=x.dtype)
+        tmp = np.empty((n, u), dtype=x.dtype)
         for s in range(t):
             z = xw[s]
-            z += self.H[s] @ self.U
+            np.matmul(self.H[s], self.U, out=rec)
+            z += rec
             g = self.G[s]
-            g[:, :3 * u] = sigmoid(z[:, :3 * u])
+            gates = g[:, :3 * u]
+            # sigmoid(z) = (1 + tanh(z / 2)) / 2, computed in place
+            np.multiply(z[:, :3 * u], 0.5, out=gates)
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
             np.tanh(z[:, 3 * u:], out=g[:, 3 * u:])
             c = self.C[s + 1]
             np.multiply(g[:, u:2 * u], self.C[s], out=c)
-            c += g[:, :u] * g[:, 3 * u:]
-            np.multiply(g[:, 2 * u:3 * u], np.tanh(c), out=self.H[s + 1])
+            np.multiply(g[:, :u], g[:, 3 * u:], out=tmp)
+            c += tmp
+            np.tanh(c, out=self.TC[s])
+            np.multiply(g[:, 2 * u:3 * u], self.TC[s], out=self.H[s + 1])
         out = self.H[1:].transpose(1, 0, 2) if self.seq else self.H[-1]
         if self.seq and self.reverse:
             out = out[:, ::-1, :]
@@ -213,7 +224,7 @@ class LSTM(Layer):
             i, f, o, c_hat = g[:, :u], g[:, u:2 * u], g[:, 2 * u:3 * u], g[:, 3 * u:]
             if self.seq:
                 dh += dhs[s]
-            tc = np.tanh(self.C[s + 1])
+            tc = self.TC[s]
             dc += dh * o * (1.0 - tc * tc)
             dz = dZ[s]
             dz[:, :u] = dc * c_hat * i * (1 - i)
