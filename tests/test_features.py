@@ -25,6 +25,16 @@ SQL_CASES = [
     (forecast.price_history_series, forecast.PRICE_HISTORY_SERIES_SQL),
     (forecast.return_series, forecast.RETURN_SERIES_SQL),
     (forecast.candlestick_rows, forecast.CANDLESTICK_ROWS_SQL),
+    (features.feature_scaler_stats, features.FEATURE_SCALER_STATS_SQL),
+    (features.standardized_features, features.STANDARDIZED_FEATURES_SQL),
+    (features.batch_assignment, features.BATCH_ASSIGNMENT_SQL),
+    (forecast.evaluate_naive_baseline, forecast.EVALUATE_NAIVE_BASELINE_SQL),
+]
+
+WINDOW_CASES = [
+    (features.sliding_windows, features.SLIDING_WINDOWS_SQL),
+    (features.forward_aligned_windows, features.FORWARD_ALIGNED_WINDOWS_SQL),
+    (features.generate_training_samples, features.GENERATE_TRAINING_SAMPLES_SQL),
 ]
 
 
@@ -36,6 +46,13 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same(df.collect(), duck(root, sql), df.columns)
 
 
+@pytest.mark.parametrize("job,sql", WINDOW_CASES, ids=[c[0].__name__ for c in WINDOW_CASES])
+def test_windows_match_sql(spark, job, sql):
+    root = data_dir("odd")
+    df = job(spark, root)
+    assert_same(df.collect(), duck(root, sql), df.columns)
+
+
 def bars_frame(spark, closes, start=dt.date(2023, 11, 29), volume=1000, symbol="S"):
     """Bars on consecutive weekdays with open = high = low = close."""
     rows, d = [], start
