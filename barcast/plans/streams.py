@@ -16,7 +16,7 @@ from barcast.streaming import requests as sr
 
 
 # Version of the landed-row layout; state written under another layout is never mixed in.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _stream_store(spark: SparkSession, root: str, name: str, store: Store | None) -> Store:

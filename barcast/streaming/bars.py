@@ -2,18 +2,21 @@
 
 Each source table is read as a file stream; every micro-batch goes through
 ``foreachBatch`` with a checkpoint, so a restart resumes after the last
-committed batch.  A batch is made idempotent and order-free as follows:
+committed batch.  A batch is idempotent and order-free:
 
-1. its typed rows are landed under a folder named by the batch id (a replayed
-   batch overwrites the same folder with the same rows);
+1. its typed rows are landed under a folder named by the batch id, partitioned
+   by month (a replayed batch overwrites the same folder with the same rows);
 2. the (date, symbol) keys it touches are recomputed exactly from *all* landed
-   rows for those keys, so the winner for a key (latest arrival) does not
-   depend on which batch read which row;
-3. the winners table is the previous winners minus the touched keys plus their
-   new winners, and the bars table is the base bars minus the winners' keys
-   plus the winners; both are written as new snapshots and published together.
-
-The result after the whole input is consumed equals the batch ingest job.
+   rows for those keys (only the touched months are read back), so the winner
+   for a key (latest arrival) does not depend on which batch read which row;
+3. the batch writes only its changes: the new winner of each touched key, or a
+   tombstone when a key no longer has a valid row.
+
+The bars table is merge-on-read: the base bars, overridden per key by the
+change of the latest batch that touched it.  Each micro-batch therefore writes
+data proportional to the batch, not to the table; a compacted snapshot of the
+whole table is written once at the end of a run.  The result after the whole
+input is consumed equals the batch ingest job.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
 from barcast.plans.ingest import check_payload_rows
 from barcast.sources import drops, payloads, tables
-from barcast.sources.store import Store
+from barcast.sources.store import Store, new_run_id
 
 BAR_COLUMNS = ["date", "symbol", "open", "high", "low", "close", "volume"]
 VALUES = ["open", "high", "low", "close", "volume"]
@@ -42,6 +45,7 @@ class BarUpsertStream:
         self.listings = listings
         self.order, self.check, self.row_key = order, check, row_key
         self.landed = f"{store.root}/{name}_landed"
+        self.changes = f"{store.root}/{name}_changes"
 
     def landed_rows(self) -> DataFrame | None:
         try:
@@ -69,19 +73,31 @@ class BarUpsertStream:
         checked = self.check(rows.unionByName(unkeyed), self.listings)
         valid = checked.where(F.size("reasons") == 0)
         new_winners = latest_per_key(valid, ["date", "symbol"], self.order, VALUES)
-        run_id = f"batch-{batch_id:012d}"
-        winners_name = f"{self.name}_winners"
-        prev = None
-        if self.store.current_run(winners_name) is not None:
-            prev = self.store.read(winners_name)
-        winners = new_winners if prev is None else upsert(
-            prev.join(touched, ["date", "symbol"], "left_anti"), new_winners, ["date", "symbol"])
-        self.store.stage(winners_name, winners, run_id)
-        winners = self.store.read(winners_name, run_id)
-        bars = upsert(dedupe_bars(self.base.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
-        self.store.stage("bars", bars, run_id)
-        self.store.stage(f"{self.name}_rejects", checked.where(F.size("reasons") > 0), run_id)
-        self.store.publish(run_id, [winners_name, "bars", f"{self.name}_rejects"])
+        changes = touched.join(new_winners.withColumn("_has", F.lit(True)), ["date", "symbol"], "left")
+        changes = changes.withColumn("_has", F.coalesce("_has", F.lit(False)))
+        changes.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id}")
+        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(
+            f"{self.store.root}/{self.name}_rejects/batch={batch_id}")
+
+    def current_bars(self) -> DataFrame:
+        """Base bars overridden by the latest change of every touched key (merge on read)."""
+        base = dedupe_bars(self.base.select(*BAR_COLUMNS))
+        try:
+            ch = self.spark.read.parquet(self.changes)
+        except Exception:
+            return base
+        latest = ch.groupBy("date", "symbol").agg(
+            F.max_by(F.struct("_has", *VALUES), F.col("batch")).alias("_c"))
+        winners = latest.where(F.col("_c._has")).select(
+            "date", "symbol", *[F.col(f"_c.{v}").alias(v) for v in VALUES])
+        return upsert(base, winners.select(*BAR_COLUMNS), ["date", "symbol"])
+
+    def compact(self) -> DataFrame:
+        """Write the merged table as one published snapshot and return it."""
+        run_id = new_run_id()
+        self.store.stage("bars", self.current_bars(), run_id)
+        self.store.publish(run_id, ["bars"])
+        return self.store.read("bars", run_id)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -109,7 +125,7 @@ def run_drop_stream(spark: SparkSession, source: DataFrame, base_bars: DataFrame
         state.process(drops.type_lines(batch), batch_id)
 
     _run(source.select(*tables.BAR_DROPS_SCHEMA.fieldNames()), handle, checkpoint)
-    return store.read("bars")
+    return state.compact()
 
 
 def payload_stream_source(spark: SparkSession, folder: str, pattern: str = "quote_payloads*.parquet",
@@ -133,4 +149,4 @@ def run_payload_stream(spark: SparkSession, source: DataFrame, base_bars: DataFr
         state.process(payloads.flatten(batch), batch_id)
 
     _run(source.select(*tables.QUOTE_PAYLOADS_SCHEMA.fieldNames()), handle, checkpoint)
-    return store.read("bars")
+    return state.compact()

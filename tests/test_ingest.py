@@ -138,6 +138,7 @@ def drop_lines(spark, rows):
 
 def test_drop_rules(spark):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # made-up vendor lines for the test
     lines = drop_lines(spark, [
         (1, 1, t1, " 2024-01-02 ", " AA ", "1", "2", "0.5", "1.5", "100.0"),
         (1, 1, t1, " 2024-01-02 ", " AA ", "1", "2", "0.5", "1.5", "100.0"),   # repeated copy
@@ -163,6 +164,7 @@ def test_drop_rules(spark):
 def test_bar_csv_reading(spark, tmp_path):
     path = tmp_path / "drop_id=7"
     path.mkdir()
+    # a made-up vendor file for the test
     (path / "part.csv").write_text("date,symbol,open,high,low,close,volume\n"
                                    " 2024-01-02 , AA ,1.5,2,1,1.75,123.0\n2024-01-03,BB,x,2,1,1.5,\n")
     got = sorted(drops.read_bar_csv(spark, str(tmp_path)).collect(), key=lambda r: r["symbol"])

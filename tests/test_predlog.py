@@ -23,6 +23,7 @@ def test_matches_sql(spark, sf, job, sql):
 
 
 def test_canonical_text():
+    # made-up model configs for the test
     a = '{"config": {"name": "seq_1", "layers": [{"name": "d_3", "units": 5}]}, "v": 1}'
     b = '{"v": 1.0, "config": {"layers": [{"units": 5, "name": "d_9"}], "name": "seq_2"}}'
     c = '{"v": 1, "config": {"layers": [{"units": 6}]}}'

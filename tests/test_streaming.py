@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.plans import ingest
 from barcast.sources import tables
@@ -68,3 +69,40 @@ def test_payload_stream_matches_batch(spark, tmp_path):
                                 store, str(tmp_path / "ckpt"))
     expected, _ = ingest.apply_payloads(base, tables.quote_payloads(spark, root), listings)
     assert bars_rows(out) == bars_rows(expected)
+
+
+def test_late_conflict_reverts_key_to_base(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    src = tmp_path / "drops"
+    src.mkdir()
+    t = pd.Timestamp("2024-01-05")
+    cols = ["drop_id", "line_no", "received_at", "date", "symbol", "open", "high", "low", "close", "volume"]
+    # made-up vendor lines for the test: the second file conflicts with the first within drop 1
+    first = pd.DataFrame([(1, 1, t, "2024-01-02", "AA", "1", "2", "1", "1.5", "10"),
+                          (1, 2, t, "2024-01-03", "AA", "1", "2", "1", "1.6", "10")], columns=cols)
+    second = pd.DataFrame([(1, 3, t, "2024-01-02", "AA", "1", "2", "1", "9.9", "10")], columns=cols)
+    for df in (first, second):
+        df["line_no"] = df["line_no"].astype("int32")
+        df["received_at"] = df["received_at"].dt.tz_localize("UTC")
+    first.to_parquet(src / "bar_drops-0.parquet", coerce_timestamps="us")
+    base = spark.createDataFrame([(dt.date(2024, 1, 2), "AA", 5.0, 5.0, 5.0, 5.0, 50)],
+                                 "date date, symbol string, open double, high double, low double, close double, "
+                                 "volume bigint").select(
+        "date", "symbol", *[F.col(c).cast("decimal(15,6)").alias(c) for c in ["open", "high", "low", "close"]],
+        "volume")
+    listings = spark.createDataFrame([("AA", "A", "S")], "symbol string, name string, gics string")
+    store = Store(spark, str(tmp_path / "store"))
+    ckpt = str(tmp_path / "ckpt")
+    out1 = sb.run_drop_stream(spark, sb.drop_stream_source(spark, str(src)), base, listings, store, ckpt)
+    assert {(r["date"], float(r["close"])) for r in out1.collect()} == {(dt.date(2024, 1, 2), 1.5),
+                                                                        (dt.date(2024, 1, 3), 1.6)}
+    second.to_parquet(src / "bar_drops-1.parquet", coerce_timestamps="us")
+    out2 = sb.run_drop_stream(spark, sb.drop_stream_source(spark, str(src)), base, listings, store, ckpt)
+    lines = spark.read.parquet(str(src))
+    expected, _ = ingest.apply_drops(base, lines.select(*tables.BAR_DROPS_SCHEMA.fieldNames()), listings)
+    assert bars_rows(out2) == bars_rows(expected)
+    assert {(r["date"], float(r["close"])) for r in out2.collect()} == {(dt.date(2024, 1, 2), 5.0),
+                                                                        (dt.date(2024, 1, 3), 1.6)}
