@@ -1,0 +1,330 @@
+"""Several same-kind recurrent models trained in lockstep in one task.
+
+A recurrent step costs mostly fixed per-call overhead at these sizes, so M
+models of one kind (one per symbol of a small bucket) are stacked along a
+leading axis and stepped together.  Each model keeps its own batches, seed,
+dropout masks, optimizer state and early stopping; a model without a batch at a
+step, or already stopped, is not updated.  The result equals training each
+model alone up to floating-point rounding.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from barcast.models import nets
+from barcast.models.training import EPS, RHO, evaluate
+
+STACKABLE = {"lstm", "gru", "bidirectional", "lstm_1", "lstm_2"}
+
+
+def _t(a):
+    return np.swapaxes(a, -1, -2)
+
+
+class SDense:
+    def __init__(self, layers):
+        self.W = np.stack([layer.W for layer in layers])
+        self.b = np.stack([layer.b for layer in layers])[:, None, :]
+        self.act = layers[0].act
+        self.params = [self.W, self.b]
+
+    def forward(self, x, train, active):
+        self.x = x
+        z = x @ self.W + self.b
+        self.y = np.tanh(z) if self.act == "tanh" else (np.maximum(z, 0) if self.act == "relu" else z)
+        return self.y
+
+    def backward(self, dy):
+        if self.act == "tanh":
+            dy = dy * (1.0 - self.y * self.y)
+        elif self.act == "relu":
+            dy = dy * (self.y > 0)
+        self.grads = [_t(self.x) @ dy, dy.sum(1, keepdims=True)]
+        return dy @ _t(self.W)
+
+
+class SDropout:
+    def __init__(self, layers):
+        self.rngs = [layer.rng for layer in layers]
+        self.rate = layers[0].rate
+        self.params, self.grads = [], []
+
+    def forward(self, x, train, active):
+        if not train or self.rate <= 0:
+            self.mask = None
+            return x
+        # masks are drawn for each model's real rows only, as a lone model would draw them
+        self.mask = np.ones_like(x)
+        for m, rng in enumerate(self.rngs):
+            k = int(active[m])
+            if k:
+                self.mask[m, :k] = ((rng.random((k,) + x.shape[2:]) >= self.rate) / (1.0 - self.rate)
+                                    ).astype(x.dtype)
+        return x * self.mask
+
+    def backward(self, dy):
+        return dy if self.mask is None else dy * self.mask
+
+
+class SLSTM:
+    def __init__(self, layers):
+        self.u, self.seq, self.reverse = layers[0].u, layers[0].seq, layers[0].reverse
+        self.W = np.stack([layer.W for layer in layers])
+        self.U = np.stack([layer.U for layer in layers])
+        self.b = np.stack([layer.b for layer in layers])[:, None, :]
+        self.params = [self.W, self.U, self.b]
+
+    def forward(self, x, train, active):
+        if self.reverse:
+            x = x[:, :, ::-1, :]
+        m, n, t, d = x.shape
+        u = self.u
+        self.x = np.ascontiguousarray(x.transpose(2, 0, 1, 3))          # (t, M, n, d)
+        xw = self.x @ self.W[None] + self.b[None]
+        self.G = np.empty((t, m, n, 4 * u), dtype=x.dtype)
+        self.C = np.zeros((t + 1, m, n, u), dtype=x.dtype)
+        self.TC = np.empty((t, m, n, u), dtype=x.dtype)
+        self.H = np.zeros((t + 1, m, n, u), dtype=x.dtype)
+        for s in range(t):
+            z = xw[s] + self.H[s] @ self.U
+            g = self.G[s]
+            g[..., :3 * u] = nets.sigmoid(z[..., :3 * u])
+            g[..., 3 * u:] = np.tanh(z[..., 3 * u:])
+            self.C[s + 1] = g[..., u:2 * u] * self.C[s] + g[..., :u] * g[..., 3 * u:]
+            self.TC[s] = np.tanh(self.C[s + 1])
+            self.H[s + 1] = g[..., 2 * u:3 * u] * self.TC[s]
+        out = self.H[1:].transpose(1, 2, 0, 3) if self.seq else self.H[-1]
+        if self.seq and self.reverse:
+            out = out[:, :, ::-1, :]
+        return out
+
+    def backward(self, dy):
+        t, m, n, d = self.x.shape
+        u = self.u
+        if self.seq:
+            dhs = np.ascontiguousarray((dy[:, :, ::-1, :] if self.reverse else dy).transpose(2, 0, 1, 3))
+        dZ = np.empty((t, m, n, 4 * u), dtype=self.x.dtype)
+        dh = np.zeros((m, n, u), dtype=self.x.dtype) if self.seq else dy.copy()
+        dc = np.zeros((m, n, u), dtype=self.x.dtype)
+        UT = _t(self.U)
+        for s in range(t - 1, -1, -1):
+            g = self.G[s]
+            i, f, o, c_hat = g[..., :u], g[..., u:2 * u], g[..., 2 * u:3 * u], g[..., 3 * u:]
+            if self.seq:
+                dh = dh + dhs[s]
+            tc = self.TC[s]
+            dc = dc + dh * o * (1.0 - tc * tc)
+            dz = dZ[s]
+            dz[..., :u] = dc * c_hat * i * (1 - i)
+            dz[..., u:2 * u] = dc * self.C[s] * f * (1 - f)
+            dz[..., 2 * u:3 * u] = dh * tc * o * (1 - o)
+            dz[..., 3 * u:] = dc * i * (1 - c_hat * c_hat)
+            dh = dz @ UT
+            dc = dc * f
+        zf = dZ.transpose(1, 0, 2, 3).reshape(m, t * n, 4 * u)
+        xf = self.x.transpose(1, 0, 2, 3).reshape(m, t * n, d)
+        hf = self.H[:-1].transpose(1, 0, 2, 3).reshape(m, t * n, u)
+        self.grads = [_t(xf) @ zf, _t(hf) @ zf, zf.sum(1, keepdims=True)]
+        dx = (dZ @ _t(self.W)[None]).transpose(1, 2, 0, 3)
+        return dx[:, :, ::-1, :] if self.reverse else dx
+
+
+class SGRU:
+    def __init__(self, layers):
+        self.u, self.seq, self.reverse = layers[0].u, layers[0].seq, layers[0].reverse
+        self.W = np.stack([layer.W for layer in layers])
+        self.U = np.stack([layer.U for layer in layers])
+        self.b = np.stack([layer.b for layer in layers])                  # (M, 2, 3u)
+        self.params = [self.W, self.U, self.b]
+
+    def forward(self, x, train, active):
+        if self.reverse:
+            x = x[:, :, ::-1, :]
+        m, n, t, d = x.shape
+        u = self.u
+        self.x = np.ascontiguousarray(x.transpose(2, 0, 1, 3))
+        xw = self.x @ self.W[None] + self.b[None, :, 0:1, :]
+        self.Z = np.empty((t, m, n, 2 * u), dtype=x.dtype)
+        self.HH = np.empty((t, m, n, u), dtype=x.dtype)
+        self.RH = np.empty((t, m, n, u), dtype=x.dtype)
+        self.H = np.zeros((t + 1, m, n, u), dtype=x.dtype)
+        rb = self.b[:, 1:2, :]
+        for s in range(t):
+            rec = self.H[s] @ self.U + rb
+            zr = nets.sigmoid(xw[s, ..., :2 * u] + rec[..., :2 * u])
+            self.Z[s] = zr
+            self.RH[s] = rec[..., 2 * u:]
+            hh = np.tanh(xw[s, ..., 2 * u:] + zr[..., u:] * rec[..., 2 * u:])
+            self.HH[s] = hh
+            self.H[s + 1] = hh + zr[..., :u] * (self.H[s] - hh)
+        out = self.H[1:].transpose(1, 2, 0, 3) if self.seq else self.H[-1]
+        if self.seq and self.reverse:
+            out = out[:, :, ::-1, :]
+        return out
+
+    def backward(self, dy):
+        t, m, n, d = self.x.shape
+        u = self.u
+        if self.seq:
+            dhs = np.ascontiguousarray((dy[:, :, ::-1, :] if self.reverse else dy).transpose(2, 0, 1, 3))
+        dX = np.empty((t, m, n, 3 * u), dtype=self.x.dtype)
+        dR = np.empty((t, m, n, 3 * u), dtype=self.x.dtype)
+        dh = np.zeros((m, n, u), dtype=self.x.dtype) if self.seq else dy.copy()
+        UT = _t(self.U)
+        for s in range(t - 1, -1, -1):
+            z, r = self.Z[s, ..., :u], self.Z[s, ..., u:]
+            hh, h_prev = self.HH[s], self.H[s]
+            if self.seq:
+                dh = dh + dhs[s]
+            dah = dh * (1.0 - z) * (1.0 - hh * hh)
+            daz = dh * (h_prev - hh) * z * (1 - z)
+            dar = dah * self.RH[s] * r * (1 - r)
+            dX[s, ..., :u], dX[s, ..., u:2 * u], dX[s, ..., 2 * u:] = daz, dar, dah
+            dR[s, ..., :u], dR[s, ..., u:2 * u], dR[s, ..., 2 * u:] = daz, dar, dah * r
+            dh = dh * z + dR[s] @ UT
+        fx = dX.transpose(1, 0, 2, 3).reshape(m, t * n, 3 * u)
+        fr = dR.transpose(1, 0, 2, 3).reshape(m, t * n, 3 * u)
+        xf = self.x.transpose(1, 0, 2, 3).reshape(m, t * n, d)
+        hf = self.H[:-1].transpose(1, 0, 2, 3).reshape(m, t * n, u)
+        self.grads = [_t(xf) @ fx, _t(hf) @ fr, np.stack([fx.sum(1), fr.sum(1)], axis=1)]
+        dx = (dX @ _t(self.W)[None]).transpose(1, 2, 0, 3)
+        return dx[:, :, ::-1, :] if self.reverse else dx
+
+
+class SPair:
+    def __init__(self, layers):
+        self.fw = SLSTM([layer.fw for layer in layers])
+        self.bw = SGRU([layer.bw for layer in layers])
+        self.u = layers[0].u
+        self.params = self.fw.params + self.bw.params
+
+    def forward(self, x, train, active):
+        return np.concatenate([self.fw.forward(x, train, active), self.bw.forward(x, train, active)], axis=-1)
+
+    def backward(self, dy):
+        dx = self.fw.backward(dy[..., :self.u]) + self.bw.backward(dy[..., self.u:])
+        self.grads = self.fw.grads + self.bw.grads
+        return dx
+
+
+_KINDS = {nets.Dense: SDense, nets.Dropout: SDropout, nets.LSTM: SLSTM, nets.GRU: SGRU,
+          nets.ForwardBackwardPair: SPair}
+
+
+class StackedNet:
+    """M single nets of one architecture stacked along a leading model axis."""
+
+    def __init__(self, singles: list[nets.Net]):
+        self.singles = singles
+        self.layers = [_KINDS[type(col[0])](list(col)) for col in zip(*[s.layers for s in singles])]
+
+    @property
+    def params(self):
+        return [p for layer in self.layers for p in layer.params]
+
+    @property
+    def grads(self):
+        return [g for layer in self.layers for g in layer.grads]
+
+    def forward(self, x, train=False, active=None):
+        active = np.full(x.shape[0], x.shape[1]) if active is None else active
+        for layer in self.layers:
+            x = layer.forward(x, train, active)
+        return x
+
+    def backward(self, dy):
+        for layer in reversed(self.layers):
+            dy = layer.backward(dy)
+
+    def model_flat(self, m: int) -> np.ndarray:
+        """Model m's parameters in the single net's flat layout."""
+        return np.concatenate([p[m].ravel() for p in self.params])
+
+    def set_model_flat(self, m: int, flat: np.ndarray) -> None:
+        i = 0
+        for p in self.params:
+            size = p[m].size
+            p[m] = flat[i:i + size].reshape(p[m].shape)
+            i += size
+
+
+def fit_stacked(singles: list[nets.Net], seeds: list[int], data: list[tuple], lr: float, max_epochs: int,
+                patience: int, start_from: int, batch: int = 64):
+    """Train M models together; ``data`` holds (x, y, xv, yv) per model.
+
+    Returns per model (history, best_epoch, epochs_run, flat weights, flat optimizer state).
+    """
+    net = StackedNet(singles)
+    m_count = len(singles)
+    dtype = net.params[0].dtype
+    rngs = [np.random.default_rng(s) for s in seeds]
+    vel = [np.zeros_like(p) for p in net.params]
+    xs = [d[0].astype(dtype) for d in data]
+    ys = [d[1].astype(dtype) for d in data]
+    has_val = [d[2] is not None and len(d[2]) > 0 for d in data]
+    xvs = [d[2].astype(dtype) if h else None for d, h in zip(data, has_val)]
+    yvs = [d[3].astype(dtype) if h else None for d, h in zip(data, has_val)]
+    shape_x, shape_y = xs[0].shape[1:], ys[0].shape[1:]
+    running = np.ones(m_count, bool)
+    history = [[] for _ in range(m_count)]
+    best = [np.inf] * m_count
+    best_epoch = [None] * m_count
+    best_w = [None] * m_count
+    last_epoch = [0] * m_count
+    for epoch in range(1, max_epochs + 1):
+        if not running.any():
+            break
+        orders = [rngs[m].permutation(len(xs[m])) if running[m] else None for m in range(m_count)]
+        n_steps = max((len(xs[m]) + batch - 1) // batch for m in range(m_count) if running[m])
+        se, ae, ne = np.zeros(m_count), np.zeros(m_count), np.zeros(m_count)
+        for j in range(n_steps):
+            xb = np.zeros((m_count, batch) + shape_x, dtype=dtype)
+            yb = np.zeros((m_count, batch) + shape_y, dtype=dtype)
+            rows = np.zeros((m_count, batch, 1), dtype=dtype)
+            active = np.zeros(m_count, int)   # real rows of each model in this step; 0 means no update
+            for m in range(m_count):
+                if running[m] and j * batch < len(xs[m]):
+                    idx = orders[m][j * batch:(j + 1) * batch]
+                    xb[m, :len(idx)], yb[m, :len(idx)], rows[m, :len(idx)] = xs[m][idx], ys[m][idx], 1.0
+                    active[m] = len(idx)
+            out = net.forward(xb, True, active)
+            e = (out - yb) * rows
+            counts = rows.sum((1, 2)) * out.shape[-1]
+            se += (e * e).sum((1, 2))
+            ae += np.abs(e).sum((1, 2))
+            ne += counts
+            scale = np.where(counts > 0, 2.0 / np.maximum(counts, 1), 0.0).astype(dtype)[:, None, None]
+            net.backward(e * scale)
+            act = (active > 0).astype(dtype)
+            for p, g, v in zip(net.params, net.grads, vel):
+                a = act.reshape((m_count,) + (1,) * (p.ndim - 1))
+                v[...] = np.where(a > 0, RHO * v + (1.0 - RHO) * g * g, v)
+                p -= a * (lr * g / (np.sqrt(v) + EPS))
+        for m in range(m_count):
+            if not running[m]:
+                continue
+            last_epoch[m] = epoch
+            vl = vm = None
+            if has_val[m]:
+                vl, vm = _evaluate_one(net, m, xvs[m], yvs[m])
+            history[m].append({"epoch": epoch, "loss": se[m] / ne[m], "mae": ae[m] / ne[m],
+                               "val_loss": vl, "val_mae": vm})
+            if has_val[m]:
+                if vl < best[m]:
+                    best[m], best_epoch[m], best_w[m] = vl, epoch, net.model_flat(m).copy()
+                if epoch >= start_from and epoch - best_epoch[m] >= patience:
+                    running[m] = False
+    out = []
+    for m in range(m_count):
+        if has_val[m] and best_w[m] is not None:
+            net.set_model_flat(m, best_w[m])
+        state = np.concatenate([v[m].ravel() for v in vel])
+        out.append((history[m], best_epoch[m], last_epoch[m], net.model_flat(m), state))
+    return out
+
+
+def _evaluate_one(net: StackedNet, m: int, x: np.ndarray, y: np.ndarray):
+    single = net.singles[m]
+    single.set_flat(net.model_flat(m))
+    return evaluate(single, x, y)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.market import FEATURES
 from barcast.models import nets
+from barcast.models import stacked
 from barcast.models import training as tr
 
 MODEL_SCHEMA = (
@@ -27,6 +28,7 @@ MODEL_SCHEMA = (
     "optimizer_state array<double>, hist_loss array<double>, hist_mae array<double>, "
     "hist_val_loss array<double>, hist_val_mae array<double>")
 
+MODEL_COLUMNS = [c.strip().split(" ")[0] for c in MODEL_SCHEMA.split(",")]
 SCORE_SCHEMA = "symbol string, model string, start_date date, h int, predicted_r double"
 PREDICT_SCHEMA = "symbol string, model string, pred array<double>"
 CONTINUE_SCHEMA = MODEL_SCHEMA + ", n_windows bigint, train_mae double"
@@ -89,15 +91,81 @@ def fit_group(backward: int, forward: int, lr: float = LEARNING_RATE, max_epochs
     return fit
 
 
+def fit_bucket(backward: int, forward: int, lr: float = LEARNING_RATE, max_epochs: int = MAX_EPOCHS,
+               start_from: int = 32, patience: int = 10, seed: int = 42, variant: bool = False):
+    """Grouped-map function fitting one recurrent model per symbol of a bucket, in lockstep."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        kind = pdf["model"].iloc[0]
+        out, todo = [], []
+        for symbol, part in pdf.groupby("symbol", sort=True):
+            s = tr.stable_seed(seed, symbol, kind)
+            w = tr.split_windows(part, backward, forward)
+            (x, y, _), (xv, yv, _) = w["train"], w["validation"]
+            if len(x) == 0:
+                out.append(_empty_model_row(symbol, kind, "no_train_windows", backward, forward, lr, s, 0, len(xv)))
+                continue
+            mean, var = tr.scaler(x)
+            todo.append((symbol, s, len(x), len(xv), mean, var,
+                         (tr.standardise(x, mean, var), y, tr.standardise(xv, mean, var) if len(xv) else None,
+                          yv if len(xv) else None)))
+        if todo:
+            singles = [_net(kind, backward, forward, t[1], variant) for t in todo]
+            fitted = stacked.fit_stacked(singles, [t[1] for t in todo], [t[6] for t in todo], lr, max_epochs,
+                                         patience, start_from)
+            for (symbol, s, n_tr, n_val, mean, var, _), (hist, best_epoch, epochs_run, w, v) in zip(todo, fitted):
+                row = _empty_model_row(symbol, kind, "ok", backward, forward, lr, s, n_tr, n_val)
+                row.update({"epochs_run": epochs_run, "best_epoch": best_epoch,
+                            "val_mae": hist[best_epoch - 1]["val_mae"] if best_epoch is not None else None,
+                            "mean": mean.tolist(), "variance": var.tolist(),
+                            "weights": w.astype(float).tolist(), "optimizer_state": v.astype(float).tolist(),
+                            "hist_loss": [h["loss"] for h in hist], "hist_mae": [h["mae"] for h in hist],
+                            "hist_val_loss": [h["val_loss"] for h in hist] if n_val else None,
+                            "hist_val_mae": [h["val_mae"] for h in hist] if n_val else None})
+                out.append(row)
+        return pd.DataFrame(out, columns=MODEL_COLUMNS)
+
+    return fit
+
+
+BUCKET_SIZE = 8
+
+
 def fit_models(rows: DataFrame, kinds: list[str], backward: int, forward: int, lr: float = LEARNING_RATE,
                max_epochs: int = MAX_EPOCHS, start_from: int = 32, variant: bool = False) -> DataFrame:
-    """One model row per (symbol, kind) from split rows (symbol, date, split, features, targets)."""
+    """One model row per (symbol, kind) from split rows (symbol, date, split, features, targets).
+
+    Recurrent kinds are fitted per (kind, bucket of symbols by hash) and stepped
+    in lockstep within the bucket; the other kinds one group per (symbol, kind).
+    There are at least four buckets per core (one symbol each while symbols are
+    few) and at most about ``BUCKET_SIZE`` symbols per bucket once symbols far
+    outnumber cores, so a bucket stays bounded and the cores stay busy.
+    """
     tcols = [f"close_r{s}" for s in range(1, forward + 1)]
-    r = rows.select("symbol", "date", "split", *FEATURES, *tcols).withColumn(
-        "model", F.explode(F.array(*[F.lit(k) for k in kinds])))
-    r = spread(r, ["symbol", "model"])
-    fn = fit_group(backward, forward, lr, max_epochs, start_from, variant=variant)
-    return r.groupBy("symbol", "model").applyInPandas(fn, MODEL_SCHEMA)
+    base = rows.select("symbol", "date", "split", *FEATURES, *tcols)
+    single_kinds = [k for k in kinds if k not in stacked.STACKABLE]
+    stack_kinds = [k for k in kinds if k in stacked.STACKABLE]
+    parts = []
+    if single_kinds:
+        r = base.withColumn("model", F.explode(F.array(*[F.lit(k) for k in single_kinds])))
+        r = spread(r, ["symbol", "model"])
+        parts.append(r.groupBy("symbol", "model").applyInPandas(
+            fit_group(backward, forward, lr, max_epochs, start_from, variant=variant), MODEL_SCHEMA))
+    if stack_kinds:
+        # enough buckets for four tasks per core; only when symbols far outnumber
+        # cores do buckets fill up to BUCKET_SIZE symbols stepped in lockstep
+        n_symbols = base.select("symbol").distinct().count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_buckets = max(1, -(-n_symbols // BUCKET_SIZE), min(n_symbols, 4 * cores))
+        r = base.withColumn("model", F.explode(F.array(*[F.lit(k) for k in stack_kinds]))).withColumn(
+            "bucket", F.pmod(F.xxhash64("symbol"), F.lit(n_buckets)))
+        r = spread(r, ["model", "bucket"])
+        parts.append(r.groupBy("model", "bucket").applyInPandas(
+            fit_bucket(backward, forward, lr, max_epochs, start_from, variant=variant), MODEL_SCHEMA))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _restore(m: pd.Series, variant: bool) -> nets.Net:

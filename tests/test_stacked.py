@@ -1,0 +1,40 @@
+"""Lockstep training of several models equals training each model alone."""
+
+import numpy as np
+import pytest
+
+from barcast.models import nets, stacked
+from barcast.models import training as tr
+
+
+def _data(rng, n, nv, b=12, h=3):
+    x = rng.normal(size=(n, b, 5))
+    y = np.stack([x[:, -1, 3] * 0.5, x[:, -2, 3] * 0.2, x[:, 0, 0] * 0.1], axis=1)[:, :h]
+    xv = rng.normal(size=(nv, b, 5)) if nv else None
+    yv = np.stack([xv[:, -1, 3] * 0.5, xv[:, -2, 3] * 0.2, xv[:, 0, 0] * 0.1], axis=1)[:, :h] if nv else None
+    return x, y, xv, yv
+
+
+@pytest.mark.parametrize("kind,variant", [("lstm", False), ("gru", False), ("bidirectional", False),
+                                          ("lstm_2", True)])
+def test_stacked_equals_single(kind, variant):
+    rng = np.random.default_rng(0)
+    data = [_data(rng, 150, 40), _data(rng, 70, 0), _data(rng, 200, 30)]
+    seeds = [3, 5, 7]
+
+    def build(s):
+        return nets.build_variant(kind, 12, 3, s) if variant else nets.build(kind, 12, 3, s)
+
+    singles = []
+    for s, (x, y, xv, yv) in zip(seeds, data):
+        net = build(s)
+        trainer = tr.Trainer(net, 1e-3, s)
+        hist, best, last = trainer.fit(x, y, xv, yv, max_epochs=6, patience=2, start_from=3)
+        singles.append((hist, best, last, net.get_flat(), trainer.velocity))
+    got = stacked.fit_stacked([build(s) for s in seeds], seeds, data, 1e-3, 6, 2, 3)
+    for (h1, b1, l1, w1, v1), (h2, b2, l2, w2, v2) in zip(singles, got):
+        assert (b1, l1) == (b2, l2)
+        assert [e["epoch"] for e in h1] == [e["epoch"] for e in h2]
+        assert np.allclose([e["loss"] for e in h1], [e["loss"] for e in h2], rtol=1e-8)
+        assert np.allclose(w1, w2, rtol=1e-7, atol=1e-10)
+        assert np.allclose(v1, v2, rtol=1e-6, atol=1e-14)
