@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.market import FEATURES, business_day_after, round_cents
 from barcast.models import nets
+from barcast.models import stacked
 from barcast.models import training as tr
 from barcast.operators.forecasters import spread
 from barcast.operators.validate import parse_requests
@@ -48,43 +49,68 @@ def trimmed_windows(feats: np.ndarray, backward: int, forward: int):
     return x, y
 
 
-def answer_group(seed: int = 42):
+def answer_bucket(seed: int = 42):
+    """Grouped-map function answering the request groups of one (B, H, bucket): one model per symbol.
+
+    The bucket's models share an architecture, so they are trained in lockstep;
+    each keeps its own seed, batches and optimizer state.
+    """
+
     def answer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        symbol = pdf["symbol"].iloc[0]
         b, h = int(pdf["n_days_backward"].iloc[0]), int(pdf["n_days_forward"].iloc[0])
-        base = {"symbol": symbol, "n_days_backward": b, "n_days_forward": h, "end_date": None,
-                "last_close": None, "dates": None, "closes": None, "pred": None}
-        feats = pdf[FEATURES].to_numpy(float)
-        x, y = trimmed_windows(feats, b, h)
-        if len(x) == 0 or len(pdf) < b:
-            return pd.DataFrame([{**base, "status": "too_short"}])
-        mean, var = tr.scaler(x)
-        s = tr.stable_seed(seed, symbol, SERVED_KIND, b, h)
-        net = nets.build(SERVED_KIND, b, h, s, dtype=np.float32)
-        tr.Trainer(net, LEARNING_RATE, s).fit(tr.standardise(x, mean, var), y, max_epochs=EPOCHS)
-        last = pdf.iloc[-b:]
-        xl = tr.standardise(last[FEATURES].to_numpy(float)[None, :, :], mean, var)
-        pred = net.forward(xl.astype(np.float32), False)[0].astype(float)
-        return pd.DataFrame([{**base, "status": "ok", "end_date": last["date"].iloc[-1],
-                              "last_close": float(last["close"].iloc[-1]), "dates": list(last["date"]),
-                              "closes": last["close"].astype(float).tolist(), "pred": pred.tolist()}])
+        out, todo = [], []
+        for symbol, part in pdf.groupby("symbol", sort=True):
+            part = part.sort_values("date")
+            base = {"symbol": symbol, "n_days_backward": b, "n_days_forward": h, "end_date": None,
+                    "last_close": None, "dates": None, "closes": None, "pred": None}
+            x, y = trimmed_windows(part[FEATURES].to_numpy(float), b, h)
+            if len(x) == 0 or len(part) < b:
+                out.append({**base, "status": "too_short"})
+                continue
+            mean, var = tr.scaler(x)
+            todo.append((base, part, mean, var, tr.stable_seed(seed, symbol, SERVED_KIND, b, h),
+                         (tr.standardise(x, mean, var), y, None, None)))
+        if todo:
+            singles = [nets.build(SERVED_KIND, b, h, t[4], dtype=np.float32) for t in todo]
+            fitted = stacked.fit_stacked(singles, [t[4] for t in todo], [t[5] for t in todo], LEARNING_RATE,
+                                         EPOCHS, 10, EPOCHS + 1)
+            for (base, part, mean, var, s, _), (_, _, _, w, _) in zip(todo, fitted):
+                net = nets.build(SERVED_KIND, b, h, s, dtype=np.float32)
+                net.set_flat(w)
+                last = part.iloc[-b:]
+                xl = tr.standardise(last[FEATURES].to_numpy(float)[None, :, :], mean, var)
+                pred = net.forward(xl.astype(np.float32), False)[0].astype(float)
+                out.append({**base, "status": "ok", "end_date": last["date"].iloc[-1],
+                            "last_close": float(last["close"].iloc[-1]), "dates": list(last["date"]),
+                            "closes": last["close"].astype(float).tolist(), "pred": pred.tolist()})
+        return pd.DataFrame(out, columns=ANSWER_COLUMNS)
 
     return answer
 
 
+ANSWER_COLUMNS = [c.strip().split(" ")[0] for c in ANSWER_SCHEMA.split(",")]
+BUCKET_SIZE = 8
+
+
 def answer_groups(groups: DataFrame, returns: DataFrame, bar_symbols: DataFrame) -> DataFrame:
     """Status and, for 'ok' groups, the latest window and H predicted returns of each group.
 
     ``returns`` holds rows with all five returns defined (untrimmed); ``bar_symbols``
-    the distinct symbols with any stored bar.
+    the distinct symbols with any stored bar.  Groups of one (B, H) are hashed
+    into buckets (at least four per core, at most about ``BUCKET_SIZE`` symbols
+    once symbols far outnumber cores) and trained in lockstep per bucket.
     """
     g = groups.join(bar_symbols.withColumn("_known", F.lit(True)), "symbol", "left")
     known = g.where(F.col("_known")).select("symbol", "n_days_backward", "n_days_forward")
+    n_groups = known.count()
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1, -(-n_groups // BUCKET_SIZE), min(n_groups, 4 * cores))
+    known = known.withColumn("bucket", F.pmod(F.xxhash64("symbol", "n_days_backward", "n_days_forward"),
+                                              F.lit(n_buckets)))
     rows = returns.select("symbol", "date", "close", *FEATURES).join(known, "symbol")
-    rows = spread(rows, ["symbol", "n_days_backward", "n_days_forward"])
-    ans = rows.groupBy("symbol", "n_days_backward", "n_days_forward").applyInPandas(answer_group(), ANSWER_SCHEMA)
     keys = ["symbol", "n_days_backward", "n_days_forward"]
+    rows = spread(rows, ["n_days_backward", "n_days_forward", "bucket"])
+    ans = rows.groupBy("n_days_backward", "n_days_forward", "bucket").applyInPandas(answer_bucket(), ANSWER_SCHEMA)
     out = g.join(ans, keys, "left")
     status = (F.when(F.col("_known").isNull(), "unknown_symbol")
               .when(F.col("status").isNull(), "too_short").otherwise(F.col("status")))
