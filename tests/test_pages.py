@@ -59,3 +59,60 @@ def test_members_match_html_parser(spark, sf):
     root = data_dir(sf)
     got = sorted((tuple(r) for r in pages.extract_members(tables.member_pages(spark, root)).collect()), key=repr)
     assert got == expected_rows(tables.table_path(root, "member_pages"))
+
+
+def _pages_meta(path):
+    t = pq.read_table(path, columns=["page_id", "url", "fetched_at"]).to_pydict()
+    return {pid: (url, ts) for pid, url, ts in zip(t["page_id"], t["url"], t["fetched_at"])}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_membership_changes_match_brute_force(spark, sf):
+    root = data_dir(sf)
+    path = tables.table_path(root, "member_pages")
+    meta = _pages_meta(path)
+    members = {}
+    for page_id, row_no, symbol, name, _, status in expected_rows(path):
+        if status == "ok":
+            page = members.setdefault(page_id, {})
+            if symbol not in page or row_no < page[symbol][0]:
+                page[symbol] = (row_no, name)
+    by_url = {}
+    for pid in members:
+        by_url.setdefault(meta[pid][0], []).append(pid)
+    expected = set()
+    for url, pids in by_url.items():
+        pids.sort(key=lambda p: (meta[p][1], p))
+        for prev, cur in zip(pids, pids[1:]):
+            a, b = members[prev], members[cur]
+            for sym in set(a) | set(b):
+                if sym not in a:
+                    expected.add((cur, prev, sym, "added", None, b[sym][1]))
+                elif sym not in b:
+                    expected.add((cur, prev, sym, "removed", a[sym][1], None))
+                elif a[sym][1] != b[sym][1]:
+                    expected.add((cur, prev, sym, "renamed", a[sym][1], b[sym][1]))
+    got = {(r["page_id"], r["prev_page_id"], r["symbol"], r["change"], r["old_name"], r["new_name"])
+           for r in pages.membership_changes(tables.member_pages(spark, root)).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_refresh_listings_match_brute_force(spark, sf):
+    from barcast.plans import ingest
+
+    root = data_dir(sf)
+    path = tables.table_path(root, "member_pages")
+    meta = _pages_meta(path)
+    latest = {}
+    for page_id, row_no, symbol, name, gics, status in expected_rows(path):
+        if status == "ok":
+            key = (meta[page_id][1], page_id, row_no)
+            if symbol not in latest or key > latest[symbol][0]:
+                latest[symbol] = (key, name, gics)
+    stored = pq.read_table(tables.table_path(root, "listings"), columns=["symbol", "name", "gics"]).to_pylist()
+    expected = {r["symbol"]: (r["name"], r["gics"]) for r in stored if r["symbol"] not in latest}
+    expected.update({s: (v[1], v[2]) for s, v in latest.items()})
+    got = ingest.refreshed_listings(tables.listings(spark, root), tables.member_pages(spark, root)).collect()
+    assert {r["symbol"]: (r["name"], r["gics"]) for r in got} == expected
+    assert len(got) == len(expected)
