@@ -105,6 +105,29 @@ def orphan_bars(spark: SparkSession, root: str) -> DataFrame:
     return per.join(listed, "symbol", "left_anti")
 
 
+STALE_AFTER_DAYS = 7
+
+
+def listing_freshness(spark: SparkSession, root: str, stale_after_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Per listed symbol: bar count, last bar date and calendar days behind the newest bar of any symbol.
+
+    ``status`` is ``no_bars``, ``stale`` (more than ``stale_after_days`` behind) or
+    ``fresh``; it shows which symbols the quote refresh stopped updating.
+    Bars are aggregated per symbol first (map-side partial aggregates), so only
+    one row per symbol meets the listings.
+    """
+    per = (tables.bars(spark, root).where(F.col("symbol").isNotNull()).groupBy("symbol")
+           .agg(F.count(F.lit(1)).alias("n_bars"), F.max("date").alias("last_bar_date")))
+    newest = per.agg(F.max("last_bar_date")).first()[0]
+    listed = tables.listings(spark, root).select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    j = listed.join(per, "symbol", "left")
+    behind = F.datediff(F.lit(newest), F.col("last_bar_date")) if newest is not None else F.lit(None)
+    status = (F.when(F.col("last_bar_date").isNull(), "no_bars")
+              .when(behind > stale_after_days, "stale").otherwise("fresh"))
+    return j.select("symbol", F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"), "last_bar_date",
+                    behind.cast("int").alias("days_behind"), status.alias("status"))
+
+
 def validate_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars rows that break the table's rules, each with all of its broken rules."""
     return val.validate_bars(tables.bars(spark, root), tables.listings(spark, root))
@@ -454,3 +477,15 @@ typed AS (
   WHERE t.date IS NOT NULL AND coalesce(c.k, 1) = 1),
 {_UPSERT.format(extra="", order="(received_at, drop_id)")}
 """
+
+LISTING_FRESHNESS_SQL = """
+WITH per AS (SELECT symbol, count(*) AS n_bars, max(date) AS last_bar_date FROM bars
+             WHERE symbol IS NOT NULL GROUP BY symbol),
+l AS (SELECT DISTINCT symbol FROM listings WHERE symbol IS NOT NULL),
+top AS (SELECT max(last_bar_date) AS newest FROM per)
+SELECT l.symbol, coalesce(per.n_bars, 0) AS n_bars, per.last_bar_date,
+  CAST(date_diff('day', per.last_bar_date, top.newest) AS INTEGER) AS days_behind,
+  CASE WHEN per.last_bar_date IS NULL THEN 'no_bars'
+       WHEN date_diff('day', per.last_bar_date, top.newest) > 7 THEN 'stale' ELSE 'fresh' END AS status
+FROM l LEFT JOIN per USING (symbol), top
+"""

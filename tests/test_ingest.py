@@ -23,6 +23,7 @@ SQL_CASES = [
     (ingest.classify_payloads, ingest.CLASSIFY_PAYLOADS_SQL),
     (ingest.ingest_quote_payloads, ingest.INGEST_QUOTE_PAYLOADS_SQL),
     (ingest.ingest_bar_drops, ingest.INGEST_BAR_DROPS_SQL),
+    (ingest.listing_freshness, ingest.LISTING_FRESHNESS_SQL),
 ]
 
 
