@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.market import FEATURES
@@ -152,13 +152,23 @@ def fit_models(rows: DataFrame, kinds: list[str], backward: int, forward: int, l
         parts.append(r.groupBy("symbol", "model").applyInPandas(
             fit_group(backward, forward, lr, max_epochs, start_from, variant=variant), MODEL_SCHEMA))
     if stack_kinds:
-        # enough buckets for four tasks per core; only when symbols far outnumber
-        # cores do buckets fill up to BUCKET_SIZE symbols stepped in lockstep
-        n_symbols = base.select("symbol").distinct().count()
+        # A bucket steps as long as its longest model, so symbols are first put in
+        # size classes by the log2 of their row count and bucketed within a class.
+        # Each class gets enough buckets for four tasks per core overall; only when
+        # symbols far outnumber cores do buckets fill up to BUCKET_SIZE symbols.
+        sized = base.withColumn("_class", F.floor(F.log2(
+            F.count(F.lit(1)).over(Window.partitionBy("symbol")) + 1)).cast("int"))
+        per_class = {r["_class"]: r["n"] for r in sized.groupBy("_class").agg(
+            F.countDistinct("symbol").alias("n")).collect()}
+        n_symbols = sum(per_class.values())
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_buckets = max(1, -(-n_symbols // BUCKET_SIZE), min(n_symbols, 4 * cores))
-        r = base.withColumn("model", F.explode(F.array(*[F.lit(k) for k in stack_kinds]))).withColumn(
-            "bucket", F.pmod(F.xxhash64("symbol"), F.lit(n_buckets)))
+        counts = F.lit(1)
+        for c, n in per_class.items():
+            share = max(1, -(-n // BUCKET_SIZE), round(n_buckets * n / max(n_symbols, 1)))
+            counts = F.when(F.col("_class") == c, F.lit(min(share, n))).otherwise(counts)
+        r = sized.withColumn("model", F.explode(F.array(*[F.lit(k) for k in stack_kinds]))).withColumn(
+            "bucket", F.col("_class") * 1_000_000 + F.pmod(F.xxhash64("symbol"), counts)).drop("_class")
         r = spread(r, ["model", "bucket"])
         parts.append(r.groupBy("model", "bucket").applyInPandas(
             fit_bucket(backward, forward, lr, max_epochs, start_from, variant=variant), MODEL_SCHEMA))
