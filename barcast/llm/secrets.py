@@ -73,17 +73,18 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                  .cast(SPANS).alias("spans")))
 
 
+def _is_current(rules: tuple[Rule, ...]) -> Column:
+    """Whether a ledger row comes from the present version of one of ``rules``."""
+    return F.concat_ws("@", "kind", "version").isin([f"{r.kind}@{r.version}" for r in rules])
+
+
 def unscanned(texts: DataFrame, ledger: DataFrame | None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The distinct texts (blob, text) with ``todo``, the kinds of rules whose present version has not seen them."""
     distinct = texts.select("blob", "text").distinct()
     kinds = F.array(*(F.lit(r.kind) for r in rules))
     if ledger is None:
         return distinct.withColumn("todo", kinds)
-    current = [(F.col("kind") == r.kind) & (F.col("version") == r.version) for r in rules]
-    anything = current[0]
-    for c in current[1:]:
-        anything = anything | c
-    done = ledger.where(anything).groupBy("blob").agg(F.collect_set("kind").alias("done"))
+    done = ledger.where(_is_current(rules)).groupBy("blob").agg(F.collect_set("kind").alias("done"))
     left = F.array_except(kinds, F.coalesce("done", F.array().cast("array<string>")))
     return distinct.join(done, "blob", "left").select("blob", "text", left.alias("todo")).where("size(todo) > 0")
 
@@ -108,8 +109,7 @@ def document_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tu
     paths = addressed(docs, id_col, text_col)
     found = scan_texts(unscanned(paths, ledger, rules), rules)
     if ledger is not None:
-        current = F.array(*(F.struct(F.lit(r.kind), F.lit(r.version)) for r in rules))
-        found = found.unionByName(ledger.where(F.array_contains(current, F.struct("kind", "version"))))
+        found = found.unionByName(ledger.where(_is_current(rules)))
     number = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)))
     spans = (found.groupBy("blob").agg(F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), number[F.col("kind")].alias("rule"), s["end"].alias("end"))))).alias("spans")))
