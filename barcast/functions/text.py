@@ -1,5 +1,8 @@
 """Whitespace and entity handling shared by page, listing, drop and request parsing."""
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,14 +10,6 @@ from pyspark.sql import functions as F
 # four information separators U+001C..U+001F.
 WS_CLASS = r"[\s\x1c-\x1f]"
 
-# HTML entities decoded in page text, each with the character it stands for.
-# "&amp;" is decoded last so that "&amp;lt;" becomes "&lt;" and not "<".
-HTML_ENTITIES = [
-    ("&nbsp;", "\u00a0"), ("&#160;", "\u00a0"), ("&lt;", "<"), ("&gt;", ">"),
-    ("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&#x27;", "'"),
-    ("&amp;", "&"),
-]
-
 
 def strip_ws(c: Column) -> Column:
     """Remove Unicode whitespace from both ends."""
@@ -29,12 +24,13 @@ def clean_ws(c: Column) -> Column:
     return F.regexp_replace(strip_ws(c), f"(?U){WS_CLASS}{{2,}}", " ")
 
 
-def decode_entities(c: Column) -> Column:
-    """Decode the HTML entities that occur in membership pages."""
-    out = c
-    for ent, ch in HTML_ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
+def _unescape_all(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda row: None if row is None else [html.unescape(t) for t in row])
+
+
+def decode_entities(texts: Column) -> Column:
+    """An array of page texts with all numeric and named HTML character references decoded."""
+    return F.pandas_udf(_unescape_all, "array<string>")(texts)
 
 
 def parse_count(c: Column) -> Column:

@@ -12,6 +12,7 @@ logged forecasts is split by adaptive skew handling like any hot key.
 from __future__ import annotations
 
 import json
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from barcast.functions.market import business_day_after
-from barcast.operators.upsert import bounded_broadcast
 
 LOG_KEY = ["date", "config", "symbol", "n_days_backward", "n_days_forward"]
 
@@ -38,12 +38,20 @@ def _canonical_value(v):
         return {k: _canonical_value(x) for k, x in v.items() if k != "name"}
     if isinstance(v, list):
         return [_canonical_value(x) for x in v]
-    if isinstance(v, bool) or v is None or isinstance(v, str):
-        return v
-    if isinstance(v, (int, float)):
-        f = float(v)
-        return int(f) if f.is_integer() and abs(f) < 2 ** 63 else f
-    return v
+    return _canonical_number(v) if isinstance(v, Decimal) else v
+
+
+def _canonical_number(number: Decimal) -> int | list[str]:
+    """Short whole numbers as they are; others as digits and power of ten, so that equal values look alike."""
+    sign, digits, power = number.as_tuple()
+    text = "".join(map(str, digits))
+    bare = text.strip("0")
+    power += len(text) - len(text.rstrip("0"))
+    if not bare:
+        return 0
+    if 0 <= power and len(bare) + power <= 30:
+        return int(bare) * 10 ** power * (-1 if sign else 1)
+    return ["number", f"{'-' if sign else ''}{bare}e{power}"]
 
 
 def canonical_text(config: str | None) -> str | None:
@@ -53,10 +61,10 @@ def canonical_text(config: str | None) -> str | None:
     if config is None:
         return None
     try:
-        value = json.loads(config, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        value = json.loads(config, parse_constant=_reject_constant, parse_int=Decimal, parse_float=Decimal)
+    except (ValueError, RecursionError, InvalidOperation):
         return "\u0000invalid\u0000" + config
-    return json.dumps(_canonical_value(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(_canonical_value(value), sort_keys=True, separators=(",", ":"))
 
 
 def _canonical_series(configs: pd.Series) -> pd.Series:
@@ -81,7 +89,7 @@ def config_groups(log: DataFrame) -> DataFrame:
 
 
 def canonical_model_groups(log: DataFrame) -> DataFrame:
-    groups = bounded_broadcast(config_groups(log))
+    groups = config_groups(log)
     j = log.join(groups, "config")
     return j.groupBy("representative").agg(
         F.countDistinct("config").alias("n_configs"), F.count(F.lit(1)).alias("n_rows"),
@@ -89,7 +97,7 @@ def canonical_model_groups(log: DataFrame) -> DataFrame:
 
 
 def with_representative(log: DataFrame) -> DataFrame:
-    groups = bounded_broadcast(config_groups(log).select("config", "representative"))
+    groups = config_groups(log).select("config", "representative")
     return log.join(groups, "config")
 
 
@@ -193,7 +201,7 @@ def realized_errors(log: DataFrame, bars: DataFrame) -> DataFrame:
 
 def model_scorecard(log: DataFrame, bars: DataFrame) -> DataFrame:
     errs = realized_errors(log.where(F.col("symbol").isNotNull()), bars)
-    groups = bounded_broadcast(config_groups(log).select("config", "representative"))
+    groups = config_groups(log).select("config", "representative")
     j = errs.join(groups, "config")
     return j.groupBy("representative", "n_days_backward", "n_days_forward", F.col("h").cast("int").alias("h")).agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("symbol").alias("n_symbols"),

@@ -1,4 +1,4 @@
-"""Key-based upserts, anti joins and size-checked broadcasts for table refreshes.
+"""Key-based upserts for table refreshes.
 
 Spark's Parquet tables have no MERGE, so an upsert is ``old`` minus the incoming
 keys, plus the incoming rows, written as a new snapshot (see
@@ -11,19 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension side joined by broadcast; above it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is a separate small job over an already narrow frame; callers pass
-    only the key columns, so the broadcast size is bounded by ``max_rows`` keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """The row with the greatest ``order`` per key, by a grouped max_by.

@@ -33,6 +33,17 @@ def evaluate_naive_baseline(spark: SparkSession, root: str) -> DataFrame:
     return fc.evaluate_naive(s.where(F.col("split") == "test"))
 
 
+def evaluate_linear_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of per-symbol linear forecasters on held-out later windows, next to the naive forecast's."""
+    return fc.evaluate_linear(fc.mean_windows(ops.return_features(tables.bars(spark, root))))
+
+
+def linear_forecast_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The next five closes of every symbol by its linear forecaster, fitted on the whole history."""
+    bars = tables.bars(spark, root)
+    return fc.linear_prices(fc.mean_windows(ops.return_features(bars)), ops.latest_window(bars))
+
+
 def forecast_response(spark: SparkSession, root: str) -> DataFrame:
     """Per-symbol response maps of actual and predicted prices, with the JSON text."""
     return fc.forecast_response(fc.naive_forecast_prices(tables.bars(spark, root)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barcast.functions.text import clean_ws
 from barcast.operators import forecast as fc
 from barcast.operators import validate as val
-from barcast.operators.upsert import bounded_broadcast, dedupe_bars, latest_per_key, upsert
+from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
 from barcast.sources import drops, pages, payloads, tables
 from barcast.sources.store import Store, new_run_id
 
@@ -72,7 +72,7 @@ def removed_symbols(listings: DataFrame, member_pages: DataFrame) -> DataFrame:
 def cascade_delete_listings(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Remove unlisted companies and all their bars; predictions are left alone."""
     ls = tables.listings(spark, root)
-    removed = bounded_broadcast(removed_symbols(ls, tables.member_pages(spark, root)))
+    removed = removed_symbols(ls, tables.member_pages(spark, root))
     new_listings = ls.join(removed, "symbol", "left_anti")
     new_bars = tables.bars(spark, root).join(removed, "symbol", "left_anti").select(*BAR_COLUMNS)
     store = Store.for_source(spark, root, store)
@@ -169,8 +169,8 @@ def flatten_quote_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def check_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``reasons`` to flattened payload rows: unknown or too long symbol, negative value."""
-    known = bounded_broadcast(listings.select(F.col("symbol").alias("_known")).where(
-        F.col("_known").isNotNull()).distinct())
+    known = listings.select(F.col("symbol").alias("_known")).where(
+        F.col("_known").isNotNull()).distinct()
     j = flat.join(known, flat["symbol"] == known["_known"], "left")
     reasons = val.reasons_array([
         ("unknown_symbol", F.col("_known").isNull()),

@@ -12,7 +12,7 @@ from barcast.operators import predlog as pl
 from barcast.operators.forecast import mean_close_r
 from barcast.operators.returns import BACKWARD, FORWARD, latest_window
 from barcast.sources import tables
-from barcast.sources.store import Store
+from barcast.sources.store import read_if_written, Store
 
 LOG_COLUMNS = ["id", "date", "config", "symbol", "n_days_backward", "n_days_forward", "value"]
 NAIVE_CONFIG = '{"model": "naive"}'
@@ -22,9 +22,8 @@ APPENDS = "prediction_log_appends"
 def current_log(spark: SparkSession, root: str, store: Store) -> DataFrame:
     """The stored log plus every batch appended to it through the store."""
     base = tables.predictions(spark, root).select(*LOG_COLUMNS)
-    try:
-        added = spark.read.schema(base.schema).parquet(f"{store.root}/{APPENDS}")
-    except Exception:
+    added = read_if_written(spark, f"{store.root}/{APPENDS}")
+    if added is None:
         return base
     return base.unionByName(added.select(*LOG_COLUMNS))
 

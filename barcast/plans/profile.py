@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barcast.operators import profile as pf
 from barcast.operators import returns as ops
-from barcast.operators.upsert import bounded_broadcast
 from barcast.plans.features import RETURN_FEATURES_SQL
 from barcast.sources import tables
 
@@ -49,7 +48,7 @@ def return_correlation(spark: SparkSession, root: str) -> DataFrame:
 def sector_return_summary(spark: SparkSession, root: str) -> DataFrame:
     """Close-return count, mean, standard deviation and exact median per listed sector."""
     rf = _features(spark, root).select("symbol", "close_r")
-    ls = bounded_broadcast(tables.listings(spark, root).select("symbol", "gics"))
+    ls = tables.listings(spark, root).select("symbol", "gics")
     j = rf.join(ls, "symbol")
     g = j.groupBy("gics").agg(
         F.countDistinct("symbol").alias("n_symbols"), F.count(F.lit(1)).alias("n_rows"),

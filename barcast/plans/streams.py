@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.sources import tables
 from barcast.sources.store import Store
 from barcast.streaming import bars as sb
-from barcast.streaming import requests as sr
 
 
 # Version of the landed-row layout; state written under another layout is never mixed in.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def _stream_store(spark: SparkSession, root: str, name: str, store: Store | None) -> Store:
@@ -27,7 +26,7 @@ def _stream_store(spark: SparkSession, root: str, name: str, store: Store | None
 def stream_bar_drops(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Apply vendor bar lines as their files arrive; returns the bars after the last micro-batch."""
     st = _stream_store(spark, root, "bar-drops", store)
-    source = sb.drop_stream_source(spark, root, pattern="bar_drops.parquet")
+    source = sb.table_stream(spark, root, "bar_drops", tables.BAR_DROPS_SCHEMA)
     return sb.run_drop_stream(spark, source, tables.bars(spark, root), tables.listings(spark, root), st,
                               f"{st.root}/checkpoint")
 
@@ -35,13 +34,6 @@ def stream_bar_drops(spark: SparkSession, root: str, store: Store | None = None)
 def stream_quote_payloads(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Parse and upsert landed quote payloads as they arrive; returns the bars after the last micro-batch."""
     st = _stream_store(spark, root, "quote-payloads", store)
-    source = sb.payload_stream_source(spark, root, pattern="quote_payloads.parquet")
+    source = sb.table_stream(spark, root, "quote_payloads", tables.QUOTE_PAYLOADS_SCHEMA)
     return sb.run_payload_stream(spark, source, tables.bars(spark, root), tables.listings(spark, root), st,
                                  f"{st.root}/checkpoint")
-
-
-def stream_forecast_requests(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
-    """Serve forecast requests as they arrive, each request group once; returns the responses."""
-    st = _stream_store(spark, root, "forecast-requests", store)
-    source = sr.request_stream_source(spark, root, pattern="forecast_requests.parquet")
-    return sr.run_request_stream(spark, source, root, tables.bars(spark, root), st, f"{st.root}/checkpoint")

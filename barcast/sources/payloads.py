@@ -16,14 +16,18 @@ OPEN_FIELD, HIGH_FIELD, LOW_FIELD, CLOSE_FIELD, VOLUME_FIELD = (
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
-    """Add the top-level object (``_top``) and the daily series (``_series``) as maps of raw JSON text.
+    """Add the top-level keys (``_keys``) and the daily series (``_series``), a map of raw JSON text per day.
 
-    The body is parsed once and the series once; each day's small object is
-    parsed only when flattened.  Invalid JSON, or JSON that is not an object,
-    parses to null.
+    The body is parsed as the only element of an array, so text before or after the
+    object makes it invalid; invalid JSON, or JSON that is not an object, gives null
+    keys.  A series that is not an object gives a null series.
     """
-    top = payloads.withColumn("_top", F.from_json(F.col("body"), "map<string,string>"))
-    return top.withColumn("_series", F.from_json(F.col("_top")[SERIES_KEY], "map<string,string>"))
+    schema = f"array<struct<`{SERIES_KEY}`:map<string,string>>>"
+    only = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    rows = payloads.withColumn("_rows", only)
+    valid = (F.size("_rows") == 1) & F.get("_rows", F.lit(0)).isNotNull()
+    return (rows.withColumn("_keys", F.when(valid, F.json_object_keys("body")))
+            .withColumn("_series", F.get("_rows", F.lit(0))[SERIES_KEY]).drop("_rows"))
 
 
 def classify(payloads: DataFrame) -> DataFrame:
@@ -35,16 +39,15 @@ def classify(payloads: DataFrame) -> DataFrame:
     object is malformed.
     """
     p = parsed(payloads)
-    keys = F.map_keys("_top")
     status = (F.when(F.col("body").isNull(), "missing")
-              .when(F.col("_top").isNull(), "malformed")
-              .when(F.array_contains(keys, THROTTLED_KEY), "throttled")
-              .when(F.array_contains(keys, UNKNOWN_KEY), "unknown")
+              .when(F.col("_keys").isNull(), "malformed")
+              .when(F.array_contains("_keys", THROTTLED_KEY), "throttled")
+              .when(F.array_contains("_keys", UNKNOWN_KEY), "unknown")
               .when(F.col("_series").isNull(), "malformed")
               .otherwise("ok"))
     out = p.withColumn("status", status)
     out = out.withColumn("n_entries", F.when(F.col("status") == "ok", F.size("_series")).otherwise(0).cast("int"))
-    return out.drop("_top")
+    return out.drop("_keys")
 
 
 def flatten(payloads: DataFrame) -> DataFrame:

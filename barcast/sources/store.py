@@ -11,18 +11,16 @@ overwritten in place, so a plan never rewrites files that it is reading, and a
 task retried after an executor loss rewrites only its own staged files.
 
 The store root defaults to ``<spark.checkpoint.dir>/barcast-store``: the shared
-folder the cluster names for lineage cuts.  A local session without one gets a
-fresh temporary folder, which is only acceptable because local mode has a
-single machine.
+folder the cluster names for lineage cuts.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +28,31 @@ STORE_CONF = "spark.barcast.store"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set only for local sessions lacking one."""
+    """The shared checkpoint folder of this session, from ``spark.checkpoint.dir`` or as already set."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return configured or current
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    if not sc.master.startswith("local"):
+    if not current and not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="barcast-ckpt-")
-    sc.setCheckpointDir(path)
-    return path
+    if not current:
+        sc.setCheckpointDir(configured)
+    return configured or current
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (of part files) on the file system that holds it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -100,9 +109,8 @@ class Store:
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
 
     def current_run(self, table: str) -> str | None:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/_published")
-        except Exception:
+        log = read_if_written(self.spark, f"{self.root}/_published")
+        if log is None:
             return None
         row = (log.where(F.col("table") == table)
                .agg(F.max_by("run_id", F.struct("published_at", "run_id")).alias("r")).first())

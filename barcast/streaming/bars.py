@@ -25,11 +25,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
 from barcast.plans.ingest import check_payload_rows
 from barcast.sources import drops, payloads, tables
-from barcast.sources.store import Store, new_run_id
+from barcast.sources.store import Store, is_folder, new_run_id, read_if_written
 
 BAR_COLUMNS = ["date", "symbol", "open", "high", "low", "close", "volume"]
 VALUES = ["open", "high", "low", "close", "volume"]
@@ -48,10 +49,7 @@ class BarUpsertStream:
         self.changes = f"{store.root}/{name}_changes"
 
     def landed_rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.landed)
-        except Exception:
-            return None
+        return read_if_written(self.spark, self.landed)
 
     def process(self, typed: DataFrame, batch_id: int) -> None:
         # landed rows are partitioned by month, so reading back only the touched
@@ -76,15 +74,16 @@ class BarUpsertStream:
         changes = touched.join(new_winners.withColumn("_has", F.lit(True)), ["date", "symbol"], "left")
         changes = changes.withColumn("_has", F.coalesce("_has", F.lit(False)))
         changes.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id}")
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(
+        # earlier rows of touched keys were checked again; only this batch's own rejects are new
+        own = this_batch.select(*self.row_key).distinct()
+        checked.where(F.size("reasons") > 0).join(own, self.row_key, "left_semi").write.mode("overwrite").parquet(
             f"{self.store.root}/{self.name}_rejects/batch={batch_id}")
 
     def current_bars(self) -> DataFrame:
         """Base bars overridden by the latest change of every touched key (merge on read)."""
         base = dedupe_bars(self.base.select(*BAR_COLUMNS))
-        try:
-            ch = self.spark.read.parquet(self.changes)
-        except Exception:
+        ch = read_if_written(self.spark, self.changes)
+        if ch is None:
             return base
         latest = ch.groupBy("date", "symbol").agg(
             F.max_by(F.struct("_has", *VALUES), F.col("batch")).alias("_c"))
@@ -107,6 +106,15 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return q
 
 
+def table_stream(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """A stream of the files of one table: those of its folder, or the single file it is."""
+    reader = spark.readStream.schema(schema)
+    path = f"{root}/{table}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
+
+
 def drop_stream_source(spark: SparkSession, folder: str, pattern: str = "bar_drops*.parquet",
                        max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(tables.BAR_DROPS_SCHEMA).option("pathGlobFilter", pattern)

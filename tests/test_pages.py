@@ -116,3 +116,20 @@ def test_refresh_listings_match_brute_force(spark, sf):
     got = ingest.refreshed_listings(tables.listings(spark, root), tables.member_pages(spark, root)).collect()
     assert {r["symbol"]: (r["name"], r["gics"]) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_entities_and_strict_payloads(spark):
+    # made-up page and payload texts with the odd forms that must be told apart
+    from barcast.sources import pages, payloads
+    html = ("<table><tbody><tr><th>h</th></tr><tr><td>NES</td><td>Nestl&eacute; &#8211; L&#8217;Or&#xe9;al</td>"
+            "<td>A&amp;lt;B</td></tr></tbody></table>")
+    row = pages.extract_members(spark.createDataFrame([(1, html)], "page_id long, html string")).first()
+    assert (row["name"], row["gics"]) == ("Nestl\u00e9 \u2013 L\u2019Or\u00e9al", "A&lt;B")
+    day = '{"2024-01-02": {"1. open": "1"}}'
+    bodies = {1: '{"Time Series (Daily)": %s}' % day, 2: '{"Time Series (Daily)": %s} rest' % day,
+              3: "{'Time Series (Daily)': %s}" % day, 4: '{"Time Series (Daily)": "{}"}', 5: "[1]", 6: None, 7: "{}",
+              8: '{"Information": null}'}
+    got = payloads.classify(spark.createDataFrame(list(bodies.items()), "payload_id long, body string"))
+    assert {r["payload_id"]: r["status"] for r in got.collect()} == {
+        1: "ok", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "missing", 7: "malformed",
+        8: "throttled"}

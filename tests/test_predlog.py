@@ -31,6 +31,10 @@ def test_canonical_text():
     assert canonical_text('{"x": [1, 2]}') != canonical_text('{"x": [2, 1]}')
     assert canonical_text('{"x": "A"}') != canonical_text('{"x": "a"}')
     assert canonical_text("not json") != canonical_text("not json ")
+    assert canonical_text("9007199254740993") != canonical_text("9007199254740992")
+    assert canonical_text("[1.50, 100, 1e2]") == canonical_text("[15e-1, 1.0e2, 100]")
+    assert canonical_text("9" * 400) != canonical_text("9" * 401)
+    canonical_text('"\\ud800"').encode()
 
 
 def test_groups_cover_every_config(spark):

@@ -108,33 +108,18 @@ def test_late_conflict_reverts_key_to_base(spark, tmp_path):
                                                                         (dt.date(2024, 1, 3), 1.6)}
 
 
-def test_request_stream_answers_each_group_once(spark, tmp_path):
-    import pandas as pd
-
-    from barcast.plans import predlog
-    from barcast.streaming import requests as sr
-
-    root = data_dir("sf0.001")
-    symbols = [r["symbol"] for r in tables.bars(spark, root).groupBy("symbol").count().orderBy(
-        F.desc("count"), "symbol").limit(2).collect()]
-    src = tmp_path / "requests"
-    src.mkdir()
-    t = pd.Timestamp("2026-07-01", tz="UTC")
-    cols = ["request_id", "received_at", "symbol", "backward", "forward"]
-    # made-up forecast requests for the test; request 2 arrives twice, once in each file
-    first = pd.DataFrame([(1, t, symbols[0], "20", "2"), (2, t, symbols[0], " 20 ", "2"),
-                          (3, t, "", None, None)], columns=cols)
-    second = pd.DataFrame([(2, t, symbols[0], " 20 ", "2"), (4, t, symbols[1], "20", "2"),
-                           (5, t, "NOPE", None, None)], columns=cols)
-    first.to_parquet(src / "forecast_requests-0.parquet", coerce_timestamps="us")
-    store = Store(spark, str(tmp_path / "store"))
-    ckpt = str(tmp_path / "ckpt")
-    bars = tables.bars(spark, root)
-    out1 = sr.run_request_stream(spark, sr.request_stream_source(spark, str(src)), root, bars, store, ckpt)
-    assert [(r["symbol"], r["n_requests"], r["status"]) for r in out1.collect()] == [(symbols[0], 2, "ok")]
-    logged_once = predlog.current_log(spark, root, store).count()
-    second.to_parquet(src / "forecast_requests-1.parquet", coerce_timestamps="us")
-    out2 = sr.run_request_stream(spark, sr.request_stream_source(spark, str(src)), root, bars, store, ckpt)
-    got = {r["symbol"]: (r["n_requests"], r["status"], r["actual"] is not None) for r in out2.collect()}
-    assert got == {symbols[0]: (2, "ok", True), symbols[1]: (1, "ok", True), "NOPE": (1, "unknown_symbol", False)}
-    assert predlog.current_log(spark, root, store).count() == logged_once + 1
+@pytest.mark.parametrize("parts", [1, 3])
+def test_registered_streams_read_files_and_folders(spark, tmp_path, store, parts):
+    from barcast.plans import streams
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in ("bars", "listings", "bar_drops", "quote_payloads"):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        if parts == 1:
+            os.symlink(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), root / f"{name}.parquet")
+        else:
+            table.repartition(parts).write.parquet(str(root / f"{name}.parquet"))
+    drops = streams.stream_bar_drops(spark, str(root), store)
+    assert bars_rows(drops) == bars_rows(ingest.ingest_bar_drops(spark, str(root), store))
+    quotes = streams.stream_quote_payloads(spark, str(root), store)
+    assert bars_rows(quotes) == bars_rows(ingest.ingest_quote_payloads(spark, str(root), store))
