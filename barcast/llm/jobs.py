@@ -111,7 +111,7 @@ def held_out() -> Column:
 def fit_document_quality(spark: SparkSession, root: str) -> quality.QualityModel:
     """The quality model of the labelled documents, held-out ones excluded."""
     labels = read_table(spark, root, "labels").where(~held_out()).select("doc_id", "quality")
-    return quality.fit_quality(read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(read_table(spark, root, "documents"), labels)
 
 
 #: Documents that score below this are rejected.

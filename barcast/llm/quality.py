@@ -22,6 +22,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.shared import landed, small_side
+
 BLOCK_BYTES = 1000
 LEVEL = 3
 
@@ -86,17 +88,21 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / scale), float(weights[1])
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_labelled: int = 6000,
-                dictionary_bytes: int = 112_640, piece_bytes: int = 900, max_text_chars: int = 20_000) -> QualityModel:
-    """Fit on at most ``max_labelled`` rows of ``labelled``, chosen by a hash of the text.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "quality", max_labelled: int = 6000, dictionary_bytes: int = 112_640,
+                piece_bytes: int = 900, max_text_chars: int = 20_000) -> QualityModel:
+    """Fit on at most ``max_labelled`` rows of ``labels``, chosen by a hash of the id, and their texts in ``docs``.
 
     Half of the rows of each label fill the dictionaries, the others fit the curve.
     Of each sampled text, ``max_text_chars`` characters are used.  Without rows of
     both labels, every text scores the share of good labels (0.5 without labels).
     """
-    text = F.substring(F.coalesce(text_col, F.lit("")), 1, max_text_chars)
-    rows = (labelled.where(F.col(label_col).isin(0, 1)).select(text.alias("text"), F.col(label_col).alias("label"))
-            .orderBy(F.xxhash64("text"), "label").limit(max_labelled).collect())
+    sample = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled"), F.col(label_col).alias("label"))
+              .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_labelled))
+    text = F.substring(F.coalesce(docs[text_col], F.lit("")), 1, max_text_chars)
+    # the sample is chosen before any text is read, so it is small enough to go to the documents
+    rows = sorted(docs.join(small_side(landed(sample)), docs[id_col] == F.col("labelled"))
+                  .select(F.xxhash64("labelled").alias("order"), text.alias("text"), "label").collect())
     by_label = [[r["text"] for r in rows if r["label"] == y] for y in (0, 1)]
     bad, good = (_dictionary(texts[::2], dictionary_bytes, piece_bytes) for texts in by_label)
     even = min(len(bad), len(good))
