@@ -5,22 +5,26 @@ Jaccard similarity of at least ``SIMILARITY``; a line goes if an earlier one (by
 document id, then line number) matches it, and equal sets match at any length.
 
 Words are ordered by rarity.  Two matching lines must share a word among the first
-``n - ceil(SIMILARITY * n) + 1`` of each, so lines meet by these rare words only.  Where
-they meet, the length filter compares the sizes of the sets and the positional filter
-the words that are left after the shared one, before the similarity itself is computed.
-Each line stops at its first match.
+``n - ceil(SIMILARITY * n) + 1`` of each, so lines meet by these rare words only.  What
+meets is small: the size of the set, the place of the word in it, and a signature of
+128 parity bits.  Two sets whose signatures differ in d bits differ in at least d words,
+so length, position and signature rule out nearly all pairs that do not match.  Only the
+lines of the remaining pairs bring their words, to compute the similarity itself.
+
+A line looks for one match, nearest earlier line first, and names a few candidates at a
+time.  If none of them matches and there are more, it looks again and names more.  A rare
+word that very many lines share is split into blocks of bounded size: its lines first look
+in their own block, and those still without a match in all others.
 
 Rarity comes from counts of all words of all documents in a fixed number of hashed
-counters.  Sharing a counter changes the order, not the result, because every line
-uses the same order.  Equal sets are handled once, and words that only one set has
-among its rare ones are dropped before any set is moved.
+counters.  Sharing a counter changes the order, not the result, because every line uses
+the same order.
 
 Null and empty texts have no lines; blank lines always stay.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,113 +33,190 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.shared import landed
+from barcast.llm.shared import small_side, written
 
 SIMILARITY = 0.8
 COUNTERS = 1 << 16
+#: Words of text that a task turns into sets at once.
+SLICE_WORDS = 1 << 20
+#: Lines of one rare word that one task compares with each other.
+BLOCK_LINES = 20_000
+#: Candidates that a line names in its first look; each further look allows so many times more.
+FIRST_LOOK, FURTHER = 3, 32
 
+LINES = "id long, line int, set_key long, n int, bits_a long, bits_b long, words array<int>"
 
-class _Hashes(dict):
-    """Signed 32-bit hashes of words, remembered for one batch."""
-
-    def __missing__(self, word: str) -> int:
-        value = self[word] = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) - (1 << 31)
-        return value
 
+class _Numbers(dict):
+    """Words numbered in order of appearance."""
 
-def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Occurrences of all words in ``COUNTERS`` hashed counters."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _word_sets(places: list[tuple[int | None, int]], lengths: list[int], words: list[int], numbers: _Numbers) -> pa.RecordBatch:
+    hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in numbers], np.uint64)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    distinct = np.sort(row * len(numbers) + np.array(words, np.int64))
+    distinct = distinct[np.diff(distinct, prepend=-1) != 0]
+    row, own = distinct // len(numbers), hashes[distinct % len(numbers)]
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    sizes = np.diff(starts, append=len(row))
+    bit = np.uint64(1) << (own & np.uint64(63))
+    high = (own & np.uint64(64)) != 0
+    parity = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64) for half in (high, ~high)]
+    ids, numbers_in_text = zip(*places)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()), pa.array(numbers_in_text, pa.int32()), pa.array(np.add.reduceat(own, starts).view(np.int64)),
+         pa.array(sizes.astype(np.int32)), *map(pa.array, parity),
+         _lists((own >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes)],
+        ["id", "line", "set_key", "n", "bits_a", "bits_b", "words"])
+
+
+def line_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line with words, as ``LINES``: its place, a key and the size of its word set, parity bits, word hashes."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, lengths, words, numbers = [], [], [], _Numbers()
         for b in batches:
-            hashes = _Hashes()
-            for text in b.column(0):
-                words = (text.as_py() or "").lower().split()
-                total += np.bincount(np.fromiter(map(hashes.__getitem__, words), np.int64, len(words)) % COUNTERS,
-                                     minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
-
-    counted = docs.select(text_col).mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+            for key, text in zip(b.column(0).to_pylist(), b.column(1)):
+                for number, line in enumerate((text.as_py() or "").lower().split("\n")):
+                    if found := line.split():
+                        places.append((key, number))
+                        lengths.append(len(found))
+                        words.extend(map(numbers.__getitem__, found))
+                        if len(words) >= SLICE_WORDS:
+                            yield _word_sets(places, lengths, words, numbers)
+                            places, lengths, words, numbers = [], [], [], _Numbers()
+        if words:
+            yield _word_sets(places, lengths, words, numbers)
+
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, LINES)
+
+
+def rarity(lines: DataFrame) -> np.ndarray:
+    """Rank of each of ``COUNTERS`` hashed counters by the number of lines with a word that it counts."""
+    counted = (lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(COUNTERS)).alias("counter"))
+               .agg(F.count("*").alias("n")))
     counts = np.zeros(COUNTERS, np.int64)
     for counter, n in counted.collect():  # at most COUNTERS rows
         counts[counter] = n
-    return counts
+    return np.argsort(np.argsort(counts, kind="stable")).astype(np.int64)
 
 
-def line_sets(docs: DataFrame, counts: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """(id, line, set_key, words) of every line with words: word hashes from rare to common, and a hash of them all."""
+def _rare_words(ranks: np.ndarray, similarity: float):
+    """Replaces the words of a line by its rare ones, as numbers that sort from rare to common."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            hashes, known = _Hashes(), {}
-            ids, numbers, keys, sets = [], [], [], []
-            for key, text in zip(b.column(0).to_pylist(), b.column(1)):
-                for number, line in enumerate((text.as_py() or "").lower().split("\n")):
-                    if line not in known:
-                        words = np.array(sorted(set(map(hashes.__getitem__, line.split()))), np.int64)
-                        words = words[np.argsort(counts[words % COUNTERS], kind="stable")].astype(np.int32)
-                        known[line] = xxhash.xxh64_intdigest(words.tobytes()) - (1 << 63), words
-                    if len(known[line][1]):
-                        ids.append(key)
-                        numbers.append(number)
-                        keys.append(known[line][0])
-                        sets.append(known[line][1])
-            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            words = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.zeros(0, np.int32)])))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()),
-                                              pa.array(keys, pa.int64()), words], ["id", "line", "set_key", "words"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(cut, "id long, line int, set_key long, words array<int>")
-
-
-def _repeats(similarity: float):
-    """A sweep over (word, at, set_key, words), sorted by word and first place: the sets that match an earlier one."""
+            words = b.column("words").flatten().to_numpy().view(np.uint32).astype(np.int64)
+            n = b.column("n").to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(n)), n)
+            ordered = np.sort(row << 32 | ranks[words % COUNTERS] << 16 | words >> 16)
+            rare = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
+            kept = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) < np.repeat(rare, n)
+            lists = _lists((ordered[kept] & 0xFFFFFFFF).astype(np.uint32).view(np.int32), rare)
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], lists], b.schema.names)
+
+    return cut
+
+
+def _candidates(similarity: float, most: int):
+    """Up to ``most`` earlier sets that may match each set that looks, among rows sorted by word, block and place."""
+    def compare(t: pa.Table) -> pa.RecordBatch:
+        word, block, key, n, at, a, b = (t.column(c).to_numpy() for c in ("word", "block", "set_key", "n", "at", "bits_a", "bits_b"))
+        found, pairs = np.zeros(len(word), np.int32), []
+        looking = np.flatnonzero(t.column("looks").to_numpy())
+        back = 0
+        while len(looking):  # compare each row with the one so many places back, while that has the same word
+            back += 1
+            looking = looking[looking >= back]
+            looking = looking[(word[looking] == word[looking - back]) & (block[looking] == block[looking - back])]
+            i, j = looking, looking - back
+            both = n[i] + n[j]
+            needed = similarity * both / (1 + similarity) - 1e-9
+            shared = np.minimum(at[i], at[j]) + np.minimum(n[i] - at[i], n[j] - at[j])
+            differing = np.bitwise_count(a[i] ^ a[j]).astype(np.int64) + np.bitwise_count(b[i] ^ b[j])
+            fits = (shared >= needed) & (differing <= both - 2 * needed) & (key[i] != key[j])
+            i, j = i[fits], j[fits]
+            found[i] += 1
+            pairs.append((key[i], key[j], found[i] == most))
+            looking = looking[found[looking] < most]
+        later, earlier, more = map(np.concatenate, zip(*pairs)) if pairs else (key[:0], key[:0], np.zeros(0, bool))
+        return pa.RecordBatch.from_arrays([*map(pa.array, (later, earlier, more))], ["set_key", "earlier", "more"])
+
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, earlier = None, {}  # set size -> [(position of the word, words)]
+        held = []  # the rows of the last word and block, which may go on in the next batch
         for b in batches:
-            found = []
-            values = b.column("words")
-            for w, at, key, words in zip(b.column("word").to_pylist(), b.column("at").to_pylist(),
-                                         b.column("set_key").to_pylist(), values):
-                if w != word:
-                    word, earlier = w, {}
-                own = frozenset(words.values.to_pylist())
-                n = len(own)
-                if any(_match(own, at, other, there, similarity)
-                       for size in range(math.ceil(similarity * n - 1e-9), int(n / similarity + 1e-9) + 1)
-                       for there, other in earlier.get(size, ())):
-                    found.append(key)
-                earlier.setdefault(n, []).append((at, own))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["set_key"])
+            if not b.num_rows:
+                continue
+            word, block = b.column("word").to_numpy(), b.column("block").to_numpy()
+            other = np.flatnonzero((word != word[-1]) | (block != block[-1]))
+            start = other[-1] + 1 if len(other) else 0
+            if start or (held and (held[-1].column("word")[-1].as_py(), held[-1].column("block")[-1].as_py()) != (word[0], block[0])):
+                yield compare(pa.Table.from_batches([*held, b.slice(0, start)]))
+                held = []
+            held.append(b.slice(start))
+        if held:
+            yield compare(pa.Table.from_batches(held))
 
     return sweep
 
 
-def _match(a: frozenset, at: int, b: frozenset, there: int, similarity: float) -> bool:
-    needed = similarity * (len(a) + len(b)) / (1 + similarity) - 1e-9
-    # what both can share: the words before the common one, itself, and the rest of the shorter remainder
-    if min(at, there) + 1 + min(len(a) - at, len(b) - there) - 1 < needed:
-        return False
-    return len(a & b) >= needed
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   similarity: float = SIMILARITY) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The sets (set_key) that are as similar to an earlier one as asked, among candidate pairs."""
+    named = small_side(written(pairs.select("set_key").union(pairs.select("earlier")).distinct()))
+    words = written(lines.join(named, "set_key").groupBy("set_key").agg(F.any_value("words").alias("words")))
+    both = (pairs.select("set_key", "earlier").distinct().join(words, "set_key")
+            .join(words.toDF("earlier", "earlier_words"), "earlier"))
+    shared = F.size(F.array_intersect("words", "earlier_words"))
+    union = F.size("words") + F.size("earlier_words") - shared
+    return both.where(shared >= union * F.lit(similarity) - 1e-9).select("set_key").distinct()
+
+
+def matched_sets(sets: DataFrame, lines: DataFrame, similarity: float, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The sets (set_key) that match an earlier one."""
+    words = sets.select("*", F.posexplode("rare").alias("at", "word")).drop("rare")
+    split = small_side(written(words.groupBy("word").agg(F.ceil(F.count("*") / block_lines).cast("int").alias("blocks"))
+                               .where("blocks > 1")))
+    words = (words.join(split, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod("set_key", F.col("blocks")).cast("int")))
+    rows, most, matched = words.withColumn("looks", F.lit(True)), FIRST_LOOK, None
+    while True:
+        pairs = written(rows.select("word", "block", "id", "line", "set_key", "n", "at", "bits_a", "bits_b", "looks")
+                        .repartition("word", "block").sortWithinPartitions("word", "block", "id", "line", "set_key")
+                        .mapInArrow(_candidates(similarity, most), "set_key long, earlier long, more boolean"))
+        now = written(_verified(pairs, lines, similarity))
+        unsure = pairs.where("more").select("set_key")
+        if matched is None:  # so far, lines looked in their own blocks only
+            unsure = unsure.union(words.where("blocks > 1").select("set_key"))
+        matched = now if matched is None else matched.union(now)
+        unsure = written(unsure.distinct().join(matched, "set_key", "left_anti"))
+        if unsure.isEmpty():
+            return matched.distinct()
+        most *= FURTHER
+        again = words.join(small_side(unsure), "set_key")
+        asked = small_side(written(again.select("word").distinct()))
+        looks = again.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("looks", F.lit(True))
+        others = words.join(asked, "word").join(small_side(unsure), "set_key", "left_anti").withColumn("looks", F.lit(False))
+        rows = looks.unionByName(others)
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
+                   block_lines: int = BLOCK_LINES) -> DataFrame:
     """(id, line) of every line that an earlier line matches, lines counted from 0."""
-    lines = line_sets(docs, word_counts(docs, text_col), id_col, text_col)
-    first = F.min(F.struct("id", "line"))
-    sets = landed(lines.groupBy("set_key").agg(first.alias("first"), F.any_value("words").alias("words")))
-    size = F.size("words")
-    rare = F.slice("words", 1, size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1)
-    met = sets.select("set_key", F.posexplode(rare).alias("at", "word"))
-    shared = met.groupBy("word").agg(F.count("*").alias("n")).where("n > 1").select("word")
-    meeting = (met.join(shared, "word").join(sets, "set_key")
-               .repartition("word").sortWithinPartitions("word", "first", "set_key")
-               .select("word", "at", "set_key", "words"))
-    matched = meeting.mapInArrow(_repeats(similarity), "set_key long").distinct().withColumn("matched", F.lit(True))
-    places = lines.select("id", "line", "set_key")
-    return (places.join(sets.select("set_key", "first"), "set_key").join(matched, "set_key", "left")
+    lines = written(line_sets(docs, id_col, text_col))
+    rare = lines.mapInArrow(_rare_words(rarity(lines), similarity), LINES).withColumnRenamed("words", "rare")
+    facts = ["n", "bits_a", "bits_b", "rare"]
+    sets = written(rare.groupBy("set_key").agg(F.min(F.struct("id", "line")).alias("first"), F.any_value(F.struct(*facts)).alias("set"))
+                   .select("set_key", "first.*", "set.*"))
+    matched = matched_sets(sets, lines, similarity, block_lines).withColumn("matched", F.lit(True))
+    firsts = sets.select("set_key", F.struct("id", "line").alias("first")).join(matched, "set_key", "left")
+    return (lines.select("id", "line", "set_key").join(firsts, "set_key")
             .where(F.col("matched") | (F.struct("id", "line") != F.col("first"))).select("id", "line"))
 
 

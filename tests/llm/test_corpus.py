@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions and small rows made up for the tests."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -154,6 +155,25 @@ def test_repeated_lines_match_all_pairs(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("block_lines", [linededup.BLOCK_LINES, 7])
+def test_repeated_lines_of_a_word_that_many_share(spark, block_lines):
+    """Families of near-equal lines, some just below the similarity asked for, in one block and in many."""
+    pick = random.Random(5)
+    frame = [f"frame{i}" for i in range(12)]
+    rows = [(key, "\n".join(" ".join(pick.sample(frame, pick.choice([9, 10, 11])) + [f"own{pick.randrange(4)}"] * pick.randrange(2))
+                            for _ in range(5))) for key in range(30)]
+    got = {(r["id"], r["line"]) for r in linededup.repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), block_lines=block_lines).collect()}
+    lines = [((key, n), set(line.split())) for key, text in rows for n, line in enumerate(text.split("\n"))]
+    assert got == {b for (a, x), (b, y) in combinations(lines, 2) if len(x & y) >= 0.8 * len(x | y)}
+
+
+def test_repeated_lines_of_odd_rows(docs):
+    got = {(r["doc_id"], r["n_lines"], tuple(r["removed"])) for r in linededup.drop_repeated_lines(docs).collect()}
+    assert got == {(None, 1, ()), (1, 1, (0,)), (2, 1, (0,)), (3, 1, ()), (4, 1, ()), (5, 1, ()), (6, 1, ())}
+    assert linededup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_quality_on_held_out_rows(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet").where(jobs.held_out())
