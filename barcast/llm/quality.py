@@ -2,13 +2,14 @@
 
 Two zstandard dictionaries hold pieces of labelled good and bad text.  A text is
 compressed with each, in blocks short enough for the dictionary to matter, and the
-difference of the two sizes is divided by the text's length.  A logistic curve,
-fitted on labelled rows that gave nothing to the dictionaries, turns it into the
-probability of the good label.
+difference of the two sizes is divided by the text's length.  So is the smaller size
+itself: text that repeats one word shrinks to nothing with either dictionary, and the
+difference alone would not show it.  A logistic curve, fitted on labelled rows that
+gave nothing to the dictionaries, turns the two into the probability of the good label.
 
 The model comes from a bounded sample of the labelled rows (``max_labelled``); it is
-a few hundred kilobytes and travels with the tasks.  Scoring reads every whole text.
-Null and empty texts score as a difference of zero.
+less than a megabyte and travels with the tasks.  Scoring reads every whole text.
+Null and empty texts have both sizes zero and score like text without content.
 """
 
 from __future__ import annotations
@@ -32,15 +33,14 @@ LEVEL = 3
 class QualityModel:
     bad: bytes
     good: bytes
-    slope: float
-    offset: float
+    weights: tuple[float, float, float]  # of the difference, of the compressed size, and the offset
 
     def scorer(self) -> Callable[[list[str | None]], np.ndarray]:
         bad, good = _compressor(self.bad), _compressor(self.good)
 
         def score(texts: list[str | None]) -> np.ndarray:
-            gain = np.array([size_difference(t, bad, good) for t in texts], float)
-            return 1 / (1 + np.exp(-np.clip(self.slope * gain + self.offset, -30, 30)))
+            sizes = np.array([compressed_sizes(t, bad, good) for t in texts], float).reshape(-1, 2)
+            return 1 / (1 + np.exp(-np.clip(sizes @ self.weights[:2] + self.weights[2], -30, 30)))
 
         return score
 
@@ -51,12 +51,12 @@ def _compressor(text: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
 
 
-def size_difference(text: str | None, bad: zstandard.ZstdCompressor, good: zstandard.ZstdCompressor) -> float:
-    """Bytes saved by the good dictionary over the bad one, per byte of text."""
-    data = (text or "").encode()
-    saved = sum(len(bad.compress(block)) - len(good.compress(block))
-                for block in (data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)))
-    return saved / (len(data) + 16)
+def compressed_sizes(text: str | None, bad: zstandard.ZstdCompressor, good: zstandard.ZstdCompressor) -> tuple[float, float]:
+    """Per byte of text: bytes that the good dictionary saves over the bad one, and bytes left with the good one."""
+    data = (text or "").encode("utf-8", "replace")
+    blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+    left = sum(len(good.compress(block)) for block in blocks)
+    return (sum(len(bad.compress(block)) for block in blocks) - left) / (len(data) + 16), left / (len(data) + 16)
 
 
 def _dictionary(texts: list[str], size: int, piece: int) -> bytes:
@@ -72,24 +72,24 @@ def _dictionary(texts: list[str], size: int, piece: int) -> bytes:
     return b"\n".join(parts)[:size]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through (x, y), with smoothed labels, by Newton steps."""
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    """Weights of the columns of x, and the offset, of the logistic curve through (x, y), with smoothed labels, by Newton steps."""
     goal = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
-    scale = x.std() or 1.0
-    design = np.stack([x / scale, np.ones_like(x)], axis=1)
-    weights = np.zeros(2)
+    scale = np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    design = np.column_stack([x / scale, np.ones(len(x))])
+    weights = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        curve = design.T @ (design * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, design.T @ (goal - p) - 1e-3 * weights)
+        curve = design.T @ (design * (p * (1 - p))[:, None]) + 1e-2 * np.eye(len(weights))
+        step = np.linalg.solve(curve, design.T @ (goal - p) - 1e-2 * weights)
         weights += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
-    return float(weights[0] / scale), float(weights[1])
+    return *(weights[:-1] / scale).tolist(), float(weights[-1])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", max_labelled: int = 6000, dictionary_bytes: int = 112_640,
+                label_col: str = "quality", max_labelled: int = 6000, dictionary_bytes: int = 400_000,
                 piece_bytes: int = 900, max_text_chars: int = 20_000) -> QualityModel:
     """Fit on at most ``max_labelled`` rows of ``labels``, chosen by a hash of the id, and their texts in ``docs``.
 
@@ -109,11 +109,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     rest = [(t, y) for y in (0, 1) for t in by_label[y][1::2]]
     if not even or len({y for _, y in rest}) < 2:
         share = (len(by_label[1]) + 0.5) / (len(rows) + 1)
-        return QualityModel(b" " * 8, b" " * 8, 0.0, float(np.log(share / (1 - share))))
+        return QualityModel(b" " * 8, b" " * 8, (0.0, 0.0, float(np.log(share / (1 - share)))))
     bad, good = bad[:even], good[:even]
     tools = _compressor(bad), _compressor(good)
-    slope, offset = _logistic(np.array([size_difference(t, *tools) for t, _ in rest]), np.array([y for _, y in rest], float))
-    return QualityModel(bad, good, slope, offset)
+    sizes = np.array([compressed_sizes(t, *tools) for t, _ in rest])
+    return QualityModel(bad, good, _logistic(sizes, np.array([y for _, y in rest], float)))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

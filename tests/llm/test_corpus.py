@@ -180,6 +180,7 @@ def test_quality_on_held_out_rows(spark):
     got = jobs.score_quality(spark, root).where("held_out").join(labels, "doc_id").select("predicted", "quality").toPandas()
     assert (got.predicted == got.quality).mean() > 0.9
     assert got.predicted[got.quality == 1].mean() > 0.98
+    assert got.predicted[got.quality == 0].mean() < 0.2
 
 
 def test_quality_without_labels(docs, spark):
