@@ -143,11 +143,11 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, accurac
     """Exact, linearly interpolated ``q``-quantile of ``value`` per ``keys`` for groups of any size.
 
     A bounded approximate sketch (rank error at most n / accuracy) first brackets
-    the two ranks around position (n - 1) * q; rows below the bracket are only
-    counted and rows inside it (about 4n / accuracy of them) are collected and
-    sorted.  Groups of at most ``accuracy`` rows are bracketed by their whole
-    range.  No task ever holds more than about 4n / accuracy + accuracy values
-    of a group.
+    the two ranks around position (n - 1) * q.  Rows below the bracket are only
+    counted, and so are the rows of each distinct value inside it, so a value
+    that most rows share costs one row per task.  Running counts over the sorted
+    distinct values, about 4n / accuracy + accuracy at most, then give the two
+    ranks.  Groups of at most ``accuracy`` rows are bracketed by their whole range.
     """
     eps = 2.0 / accuracy
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
@@ -165,13 +165,12 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, accurac
         c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         cond = c if cond is None else cond & c
     j = v.join(bounds, cond).drop(*[f"_k_{k}" for k in keys])
-    g = j.groupBy(*keys, "_n").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_v"))))
-        .alias("_in"))
+    # rows below the bracket count under null, which sorts first
+    counted = (j.where(F.col("_v") <= F.col("_hi"))
+               .groupBy(*keys, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_in")).agg(F.count("*").alias("_c")))
+    up_to = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_in"))
+                             .rowsBetween(Window.unboundedPreceding, 0))
     pos = (F.col("_n") - 1) * F.lit(q)
-    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-    lo_v = F.element_at("_in", (lo_rank - F.col("_below") + 1).cast("int"))
-    hi_v = F.element_at("_in", (hi_rank - F.col("_below") + 1).cast("int"))
-    frac = pos - lo_rank
-    return g.select(*keys, (lo_v + (hi_v - lo_v) * frac).alias("quantile"))
+    lower, upper = (F.min(F.when(F.col("_up_to") > rank, F.col("_in"))) for rank in (F.floor(pos), F.ceil(pos)))
+    g = counted.withColumn("_up_to", up_to).groupBy(*keys, "_n").agg(lower.alias("_a"), upper.alias("_b"))
+    return g.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * (pos - F.floor(pos))).alias("quantile"))

@@ -102,6 +102,19 @@ def trim_extremes(features: DataFrame, lower_q: float = LOWER_Q, upper_q: float
     return features.select("*", *bounds).where(cond).drop(*[f"_q_{f}" for f in columns])
 
 
+def within_bounds(features: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Keep rows whose features all lie strictly inside ``bounds`` (symbol, feature, lower, upper).
+
+    Features without a row in ``bounds`` are not limited; symbols without any row are dropped.
+    """
+    limits = bounds.groupBy(F.col("symbol").alias("_of")).agg(
+        *[F.first(F.when(F.col("feature") == f, F.struct("lower", "upper")), ignorenulls=True).alias(f"_q_{f}") for f in FEATURES])
+    rows = features.join(limits, F.col("symbol") == F.col("_of"))
+    for f in FEATURES:
+        rows = rows.where(F.col(f"_q_{f}").isNull() | ((F.col(f) > F.col(f"_q_{f}.lower")) & (F.col(f) < F.col(f"_q_{f}.upper"))))
+    return rows.select(*features.columns)
+
+
 def normalised_ratios(ratios=RATIOS) -> tuple[float, float, float]:
     total = float(sum(ratios))
     return tuple(float(r) / total for r in ratios)
@@ -175,6 +188,25 @@ def training_samples(bars: DataFrame, backward: int = BACKWARD, forward: int = F
     return windows(rows, backward, forward, align, within=["split"])
 
 
+def leak_free_samples(bars: DataFrame, bounds: DataFrame | None = None, backward: int = BACKWARD, forward: int = FORWARD,
+                      ratios=RATIOS) -> DataFrame:
+    """Windows per (symbol, split) labelled with the returns after their last day, none of which lie in a later split.
+
+    Rows are split before trimming, and trimmed by ``bounds`` (symbol, feature, lower,
+    upper); by default these are the quantiles of the symbol's training rows alone.
+    """
+    rows = chronological_split(return_features(bars, forward), ratios)
+    # the targets of the last rows of a split belong to the next one
+    reaches = (F.col("split") != "test") & ~F.lead("split", forward).over(by_symbol()).eqNullSafe(F.col("split"))
+    rows = rows.withColumn("_reaches", reaches)
+    if bounds is None:
+        bounds = quantile_bounds(rows.where(F.col("split") == "train"))
+    kept = within_bounds(rows, bounds)
+    own = kept.select("symbol", "split", "date", *FEATURES,
+                      *[F.when(~F.col("_reaches"), F.col(c)).alias(c) for c in target_columns(forward)])
+    return windows(own, backward, forward, align="end", within=["split"]).where(F.col("y")[0].isNotNull())
+
+
 def window_weights(rows: DataFrame, backward: int = BACKWARD) -> DataFrame:
     """Add ``weight``: how many stride-1 windows of ``backward`` rows in the (symbol, split) hold the row."""
     w = by_symbol("split")

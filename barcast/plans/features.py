@@ -57,6 +57,14 @@ def generate_training_samples(spark: SparkSession, root: str, store: Store | Non
     return out.select("symbol", "split", "start_date", "end_date", "x", "y")
 
 
+def leak_free_training_samples(spark: SparkSession, root: str, bounds: DataFrame | None = None) -> DataFrame:
+    """Windows of every split that nothing from a later period reaches, neither by trimming nor by targets.
+
+    ``bounds`` (symbol, feature, lower, upper) replaces the trimming bounds fitted on the training rows.
+    """
+    return ops.leak_free_samples(tables.bars(spark, root), bounds)
+
+
 def feature_scaler_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-symbol mean and population variance of each feature over the values in train windows."""
     return ops.scaler_stats(ops.training_rows(tables.bars(spark, root)))
@@ -210,6 +218,29 @@ SELECT symbol, split, start_date, end_date, x, y FROM (
 WHERE start_date IS NOT NULL
 """
 
+LEAK_FREE_TRAINING_SAMPLES_SQL = f"""
+WITH rf AS ({RETURN_FEATURES_SQL}),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS i, count(*) OVER (PARTITION BY symbol) AS n FROM rf),
+s AS (
+  SELECT *, floor(n * 0.8::DOUBLE) AS a, floor(n * 0.8::DOUBLE) + floor(n * 0.1::DOUBLE) AS b FROM n),
+p AS (
+  SELECT *, CASE WHEN i <= a THEN 'train' WHEN i <= b THEN 'validation' ELSE 'test' END AS split,
+         CASE WHEN i <= a THEN i > a - 5 WHEN i <= b THEN i > b - 5 ELSE false END AS reaches FROM s),
+q AS (
+  SELECT symbol, {", ".join(f"quantile_cont({f}, [0.001, 0.999]) AS q_{f}" for f in FEATURES)}
+  FROM p WHERE split = 'train' GROUP BY symbol),
+k AS (
+  SELECT p.* FROM p JOIN q USING (symbol)
+  WHERE {" AND ".join(f"{f} > q_{f}[1] AND {f} < q_{f}[2]" for f in FEATURES)})
+SELECT symbol, split, start_date, end_date, x, y FROM (
+  SELECT symbol, split, reaches, lag(date, 99) OVER w AS start_date, date AS end_date,
+         list([open_r, high_r, low_r, close_r, volume_r]) OVER (w ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS x,
+         [close_r1, close_r2, close_r3, close_r4, close_r5] AS y
+  FROM k WINDOW w AS (PARTITION BY symbol, split ORDER BY date))
+WHERE start_date IS NOT NULL AND NOT reaches
+"""
+
 FEATURE_SCALER_STATS_SQL = f"""
 WITH g AS ({GENERATE_TRAINING_SAMPLES_SQL}),
 v AS (

@@ -286,6 +286,35 @@ def ingest_bar_drops(spark: SparkSession, root: str, store: Store | None = None)
     return store.read("bars", run_id)
 
 
+class RefusedBatches(ValueError):
+    """A strict load was told to fail on refused batches, and there were some."""
+
+
+def load_bar_drops_strictly(spark: SparkSession, root: str, store: Store | None = None,
+                            fail_on_refused: bool = False) -> DataFrame:
+    """Load vendor bars all or nothing: one bad line refuses all lines of its drop and symbol.
+
+    Refused batches are published as ``refused_batches`` with their reasons.  With
+    ``fail_on_refused`` they raise ``RefusedBatches`` instead, and nothing is published.
+    """
+    store = Store.for_source(spark, root, store)
+    run_id = new_run_id()
+    lines = store.stage_and_read(
+        "drop_lines", drops.check_lines(drops.type_lines(tables.bar_drops(spark, root)), tables.listings(spark, root)), run_id)
+    batches = lines.groupBy("drop_id", "symbol").agg(
+        F.max("received_at").alias("batch_received"), F.count("*").alias("n_lines"),
+        F.count_if(F.size("reasons") > 0).alias("n_rejected"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons"))
+    refused = store.stage_and_read("refused_batches", batches.where("n_rejected > 0"), run_id)
+    if fail_on_refused and not refused.isEmpty():
+        raise RefusedBatches(f"{refused.count()} batches of vendor bars have rejected lines")
+    whole = batches.where("n_rejected = 0").select("drop_id", "symbol", "batch_received")
+    accepted = lines.join(whole, ["drop_id", "symbol"])
+    store.stage("bars", upsert_checked(tables.bars(spark, root), accepted, ["batch_received", "drop_id"]), run_id)
+    store.publish(run_id, ["drop_lines", "refused_batches", "bars"])
+    return store.read("bars", run_id)
+
+
 def validate_bar_drops(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected vendor line with all of its reasons."""
     checked = drops.check_lines(drops.type_lines(tables.bar_drops(spark, root)), tables.listings(spark, root))

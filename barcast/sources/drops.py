@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,12 +40,15 @@ def negative(*cols: str) -> Column:
 def check_lines(typed: DataFrame, listed_symbols: DataFrame) -> DataFrame:
     """Add ``reasons``: the sorted names of every rule the line breaks (empty when valid).
 
-    A conflict is a (drop, date, symbol) whose lines differ in typed values; it
-    is found with a window min/max of the value struct, one shuffle on that key.
+    A conflict is a (drop, date, symbol) whose lines differ in typed values.  Each
+    task sums up its lines per key first, and only keys in conflict meet the lines
+    again, so lines without a full key, however many, are never brought together.
     """
-    vals = F.struct(*VALUE_COLUMNS)
-    w = Window.partitionBy("drop_id", "date", "symbol")
-    t = typed.withColumn("_lo", F.min(vals).over(w)).withColumn("_hi", F.max(vals).over(w))
+    vals, key = F.struct(*VALUE_COLUMNS), ["drop_id", "date", "symbol"]
+    conflicts = (typed.where(F.col("date").isNotNull() & F.col("symbol").isNotNull()).groupBy(*key)
+                 .agg(F.min(vals).alias("_lo"), F.max(vals).alias("_hi")).where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+                 .select(*key, F.lit(True).alias("_conflict")))
+    t = typed.join(conflicts, key, "left").select(*typed.columns, "_conflict")
     known = listed_symbols.select(F.col("symbol").alias("_known")).distinct()
     t = t.join(known, t["symbol"] == known["_known"], "left")
     reasons = reasons_array([
@@ -53,10 +56,9 @@ def check_lines(typed: DataFrame, listed_symbols: DataFrame) -> DataFrame:
         ("unknown_symbol", F.col("_known").isNull()),
         ("symbol_too_long", F.coalesce(F.length("symbol") > 10, F.lit(False))),
         ("negative_value", negative(*VALUE_COLUMNS)),
-        ("conflicting_duplicate", F.col("date").isNotNull() & F.col("symbol").isNotNull()
-         & ~F.col("_lo").eqNullSafe(F.col("_hi"))),
+        ("conflicting_duplicate", F.col("_conflict").isNotNull()),
     ])
-    return t.withColumn("reasons", reasons).drop("_lo", "_hi", "_known")
+    return t.withColumn("reasons", reasons).drop("_conflict", "_known")
 
 
 def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -35,6 +35,7 @@ WINDOW_CASES = [
     (features.sliding_windows, features.SLIDING_WINDOWS_SQL),
     (features.forward_aligned_windows, features.FORWARD_ALIGNED_WINDOWS_SQL),
     (features.generate_training_samples, features.GENERATE_TRAINING_SAMPLES_SQL),
+    (features.leak_free_training_samples, features.LEAK_FREE_TRAINING_SAMPLES_SQL),
 ]
 
 
@@ -168,3 +169,14 @@ def test_batches_are_deterministic_and_complete(spark):
         assert 1 <= r["n_windows"] <= 64
     samples = ops.training_samples(features.tables.bars(spark, root)).groupBy("symbol", "split").count()
     assert total == {(r["symbol"], r["split"]): r["count"] for r in samples.collect()}
+
+
+def test_bounds_from_the_caller(spark):
+    root = data_dir("sf0.001")
+    rows = features.return_features(spark, root)
+    symbol = rows.select("symbol").first()["symbol"]
+    bounds = spark.createDataFrame([(symbol, "close_r", -0.01, 0.01)], "symbol string, feature string, lower double, upper double")
+    kept = ops.within_bounds(rows, bounds)
+    assert kept.count() == rows.where((F.col("symbol") == symbol) & (F.abs("close_r") < 0.01)).count() > 0
+    samples = features.leak_free_training_samples(spark, root, bounds)
+    assert samples.where(F.exists("x", lambda r: F.abs(r[3]) >= 0.01)).isEmpty()

@@ -209,3 +209,24 @@ def test_daily_refresh_rerun_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, second_store.read("bars").collect())) == sorted(
         map(tuple, first_store.read("bars").collect()))
     assert all(r["bars_before"] == r["bars_after"] for r in rep2.collect())
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_strict_load_applies_whole_batches_only(spark, store, sf):
+    root = data_dir(sf)
+    got = {(r["date"], r["symbol"]): r for r in ingest.load_bar_drops_strictly(spark, root, store).collect()}
+    lines = drops.check_lines(drops.type_lines(tables.bar_drops(spark, root)), tables.listings(spark, root)).collect()
+    batches = {}
+    for line in lines:
+        batches.setdefault((line["drop_id"], line["symbol"]), []).append(line)
+    want = {(r["date"], r["symbol"]): r for r in tables.bars(spark, root).collect()}
+    whole = [b for b in batches.values() if not any(line["reasons"] for line in b)]
+    for batch in sorted(whole, key=lambda b: (max(line["received_at"] for line in b), b[0]["drop_id"])):
+        want |= {(line["date"], line["symbol"]): line for line in batch}
+    values = ["open", "high", "low", "close", "volume"]
+    assert {k: [r[v] for v in values] for k, r in got.items()} == {k: [r[v] for v in values] for k, r in want.items()}
+    assert store.read("refused_batches").count() == len(batches) - len(whole) > 0
+    before = store.current_run("bars")
+    with pytest.raises(ingest.RefusedBatches):
+        ingest.load_bar_drops_strictly(spark, root, store, fail_on_refused=True)
+    assert store.current_run("bars") == before

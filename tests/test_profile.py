@@ -83,3 +83,11 @@ def test_approx_quantile_rank_error(spark):
             assert ranks, "result must be a value of the column"
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
         assert r["feature"] in FEATURES
+
+
+def test_exact_quantile_of_mostly_equal_values(spark):
+    values = [0.0] * 30_000 + [i / 7 for i in range(-9_000, 11_000)]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0), ("b", 2.0)], "k string, v double")
+    for q in (0.5, 0.8):
+        got = {r["k"]: r["quantile"] for r in pf.exact_quantile(df, ["k"], "v", q).collect()}
+        assert got == pytest.approx({"a": np.quantile(values, q), "b": 1 + q})
