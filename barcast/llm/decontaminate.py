@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -184,10 +183,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _clean_test(block: list[tuple[int, str]], edit_share: float):
-    def is_clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = PassageIndex(block, edit_share)
         for texts in batches:
-            yield texts.map(lambda text: not index.find(text)).astype(bool)
+            yield pa.array([not index.find(text.as_py()) for text in texts], pa.bool_())
 
     return is_clean
 
@@ -196,5 +195,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                       item_text_col: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
     """``docs`` without the documents that hold a passage."""
     for block in _blocks(benchmark, item_col, item_text_col):
-        docs = docs.where(F.pandas_udf(_clean_test(block, edit_share), "boolean")(text_col))
+        docs = docs.where(F.arrow_udf(_clean_test(block, edit_share), "boolean")(text_col))
     return docs

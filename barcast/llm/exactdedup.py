@@ -20,15 +20,19 @@ no other.  Rows that repeat both id and text are one document and share its verd
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.shared import without_ids
 
+#: Distinct texts that a task writes out at once.
+SENT_TOGETHER = 1000
 _OWNED = "n_bytes long, content_hash long, text binary, best long, copies long"
 
 
@@ -70,7 +74,7 @@ class PatriciaTrie:
             open_nodes.extend(node[1].values())
 
 
-def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+def _batch(rows: Sequence[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -79,13 +83,13 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct texts of each batch of (id, text), with the best id and the number of copies."""
     for rows in batches:
         tries: dict[tuple[int, int], PatriciaTrie] = {}
-        for key, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-            text = (text or b"").lower()
+        for key, text in zip(rows.column(0).to_pylist(), rows.column(1)):
+            text = (text.as_py() or b"").lower()
             owner = len(text), xxhash.xxh64_intdigest(text) - (1 << 63)
             tries.setdefault(owner, PatriciaTrie()).add(text, key, 1)
-        yield _batch([(*owner, *end) for owner, trie in tries.items() for end in trie.ends()],
-                     ["n_bytes", "content_hash", "text", "best", "copies"],
-                     [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()])
+        for part in batched(((*owner, *end) for owner, trie in tries.items() for end in trie.ends()), SENT_TOGETHER):
+            yield _batch(part, ["n_bytes", "content_hash", "text", "best", "copies"],
+                         [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()])
 
 
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +117,9 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The input rows, with the length and SHA-256 of the lower-cased text in place of the text."""
     for rows in batches:
-        texts = [(t or b"").lower() for t in rows.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [rows.column(0), pa.array(map(len, texts), pa.int64()),
-             pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())], ["id", "n_bytes", "text_sha256"])
+        hashes = [hashlib.sha256((t.as_py() or b"").lower()).hexdigest() for t in rows.column(1)]
+        n_bytes = pc.fill_null(pc.binary_length(rows.column(1)), 0).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([rows.column(0), n_bytes, pa.array(hashes, pa.string())], ["id", "n_bytes", "text_sha256"])
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -14,11 +14,11 @@ Null and empty texts have both sizes zero and score like text without content.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +35,10 @@ class QualityModel:
     good: bytes
     weights: tuple[float, float, float]  # of the difference, of the compressed size, and the offset
 
-    def scorer(self) -> Callable[[list[str | None]], np.ndarray]:
+    def scorer(self) -> Callable[[Iterable[str | None]], np.ndarray]:
         bad, good = _compressor(self.bad), _compressor(self.good)
 
-        def score(texts: list[str | None]) -> np.ndarray:
+        def score(texts: Iterable[str | None]) -> np.ndarray:
             sizes = np.array([compressed_sizes(t, bad, good) for t in texts], float).reshape(-1, 2)
             return 1 / (1 + np.exp(-np.clip(sizes @ self.weights[:2] + self.weights[2], -30, 30)))
 
@@ -118,9 +118,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """Probability between 0 and 1 that the whole ``text`` would be labelled good."""
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         score = model.scorer()
         for texts in batches:
-            yield pd.Series(score(texts.tolist()), dtype="float64")
+            yield pa.array(score(t.as_py() for t in texts), pa.float64())
 
-    return F.pandas_udf(scores, "double")(text)
+    return F.arrow_udf(scores, "double")(text)
