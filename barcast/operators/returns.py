@@ -140,10 +140,11 @@ def chronological_split(rows: DataFrame, ratios=RATIOS) -> DataFrame:
 
 
 def windows(rows: DataFrame, backward: int = BACKWARD, forward: int = FORWARD,
-            align: str = "start", within: list[str] | None = None) -> DataFrame:
+            align: str = "start", within: list[str] | None = None, x: Column | None = None) -> DataFrame:
     """Stride-1 windows of ``backward`` consecutive rows per symbol, none crossing a change of ``within``.
 
-    ``x`` holds the rows in date order as [open_r, high_r, low_r, close_r, volume_r].
+    ``x`` holds the rows in date order as [open_r, high_r, low_r, close_r, volume_r],
+    or the value of the aggregate given as ``x`` over these rows.
     ``align="start"`` pairs a window with the targets of its first row, which lie
     inside the window (the pairing the served forecasters were trained with);
     ``align="end"`` pairs it with the targets of its last row, so every target
@@ -156,7 +157,7 @@ def windows(rows: DataFrame, backward: int = BACKWARD, forward: int = FORWARD,
     w = by_symbol()
     frame = w.rowsBetween(-(backward - 1), 0)
     tcols = target_columns(forward)
-    x = F.collect_list(F.array(*[F.col(f) for f in FEATURES])).over(frame)
+    x = (F.collect_list(F.array(*[F.col(f) for f in FEATURES])) if x is None else x).over(frame)
     if align == "start":
         y = F.array(*[F.lag(c, backward - 1).over(w) for c in tcols])
     elif align == "end":

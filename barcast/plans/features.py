@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.market import FEATURES
+from barcast.operators import indicators
 from barcast.operators import returns as ops
 from barcast.sources import tables
 from barcast.sources.store import Store
@@ -85,6 +86,11 @@ def batch_assignment(spark: SparkSession, root: str) -> DataFrame:
     return b.groupBy("symbol", "split", "batch").agg(F.count(F.lit(1)).cast("int").alias("n_windows"))
 
 
+def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving averages, MACD and relative strength of every symbol and day."""
+    return indicators.technical_indicators(tables.bars(spark, root))
+
+
 def latest_inference_window(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's most recent 100 untrimmed return rows as the forecasting input."""
     return ops.latest_window(tables.bars(spark, root))

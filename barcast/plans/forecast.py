@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barcast.operators import forecast as fc
 from barcast.operators import returns as ops
@@ -23,14 +22,12 @@ def naive_forecast_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def naive_window_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The naive model's predicted return for each horizon of every 100-row window."""
-    w = ops.windows(ops.return_features(tables.bars(spark, root)), align="start")
-    return fc.naive_window_forecast(w)
+    return fc.naive_window_forecast(ops.return_features(tables.bars(spark, root)))
 
 
 def evaluate_naive_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The naive model's MSE and MAE on each symbol's held-out test windows."""
-    s = ops.training_samples(tables.bars(spark, root))
-    return fc.evaluate_naive(s.where(F.col("split") == "test"))
+    return fc.evaluate_naive(ops.training_rows(tables.bars(spark, root)))
 
 
 def evaluate_linear_forecaster(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from barcast.functions.text import clean_ws
 from barcast.operators import forecast as fc
 from barcast.operators import validate as val
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
+from barcast.operators.versions import bar_versions
 from barcast.sources import drops, pages, payloads, tables
 from barcast.sources.store import Store, new_run_id
 
@@ -167,6 +168,11 @@ def flatten_quote_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.flatten(tables.quote_payloads(spark, root))
 
 
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each fetched bar, with the time it was current."""
+    return bar_versions(flatten_quote_payloads(spark, root))
+
+
 def check_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``reasons`` to flattened payload rows: unknown or too long symbol, negative value."""
     known = listings.select(F.col("symbol").alias("_known")).where(

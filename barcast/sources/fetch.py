@@ -37,7 +37,6 @@ def fetch_payloads(plan: DataFrame, fetch: Callable[[str, str], str | None], max
 
     def run(batches):
         for pdf in batches:
-            rows = []
             for symbol, size in zip(pdf["symbol"], pdf["size"]):
                 attempts, body = 0, None
                 while True:
@@ -46,9 +45,9 @@ def fetch_payloads(plan: DataFrame, fetch: Callable[[str, str], str | None], max
                     if not is_throttled(body) or attempts > max_retries:
                         break
                     time.sleep(wait_seconds)
-                rows.append({"symbol": symbol, "size": size, "attempts": attempts,
-                             "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                             "status": "throttled" if is_throttled(body) else "fetched", "body": body})
-            yield pd.DataFrame(rows, columns=["symbol", "size", "attempts", "fetched_at", "status", "body"])
+                # one body at a time: a full history can be large, and calls are slower than small batches
+                yield pd.DataFrame({"symbol": [symbol], "size": [size], "attempts": [attempts],
+                                    "fetched_at": [dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)],
+                                    "status": ["throttled" if is_throttled(body) else "fetched"], "body": [body]})
 
     return plan.select("symbol", "size").repartition(concurrency, "symbol").mapInPandas(run, FETCH_SCHEMA)
