@@ -1,19 +1,22 @@
-"""Find license notices in documents by MinHash over overlapping windows, checked by shingle containment.
-
-Notices and texts are cut into shingles of five words.  For a notice of n shingles the
-text is read in windows of ``n + stride - 1`` shingles, a stride of about half the notice
-apart, so that every place where the notice could stand lies inside a window.  Notice and
-window have a signature of ``BANDS`` minimum hashes.  One equal minimum makes the notice a
-candidate.  A window with four fifths of the notice has a similarity of at least 0.47, so
+"""Find license texts in documents by MinHash over overlapping windows, checked by shingle containment.
+
+The known texts are notices of one sentence, whole licenses and file headers.  They and
+the documents are cut into shingles of five words.  For a license text of n shingles the
+document is read in windows of ``n + stride - 1`` shingles, a stride of about half the text
+apart, so that every place where the text could stand lies inside a window.  License text and
+window have a signature of ``BANDS`` minimum hashes.  One equal minimum makes the license a
+candidate.  A window with four fifths of the text has a similarity of at least 0.47, so
 ``BANDS`` = 12 minima all differ with a chance below one in a thousand.  Candidates are
-checked exactly: the share of the notice's shingles in the window must reach the limit.
+checked exactly: the share of the license text's shingles in the window must reach the limit.
+
+Many licenses share most of their words.  A window goes to the license with the most
+shingles in it, and of equal ones to the license with the larger share of its text.
 
-A window can only agree with a notice in a minimum that is one of the notice's own
+A window can only agree with a license text in a minimum that is one of the text's own
 shingles.  So only windows with such a shingle get signatures.  All of this is
-DataFrame expressions; the notices are a short parameter, and their signatures are
-literals of the plan.
+DataFrame expressions; the license texts are a short parameter.
 
-A text with fewer than five words is one shingle.  Null and empty texts hold no notice.
+A document with fewer than five words is one shingle.  Null and empty documents hold no license.
 """
 
 from __future__ import annotations
@@ -21,25 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.licensetexts import LICENSE_TEXTS
+
 SHINGLE = 5
 BANDS = 12
 CONTAINED = 0.8
 
-#: Notices by which works name their license, with the license's SPDX identifier.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
-
 
 def with_shingles(rows: DataFrame, text_col: str) -> DataFrame:
     """``rows`` with ``hashes`` in place of ``text_col``: its five-word shingles in order; empty without words.
@@ -60,56 +50,61 @@ def _minimum(hashes: Column, band: Column) -> Column:
     return F.array_min(F.transform(hashes, lambda h: F.struct(F.xxhash64(h, band).alias("order"), h.alias("shingle"))))
 
 
-def _signatures(notices: DataFrame) -> DataFrame:
-    """(notice, license, shingles, stride, band, order, shingle) of each notice and band."""
-    shingled = (with_shingles(notices.select("license", "text"), "text")
-                .select("license", F.array_distinct("hashes").alias("shingles")).distinct())
-    banded = shingled.select("license", "shingles", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    return banded.select("license", "shingles", F.greatest(F.lit(1), F.expr("size(shingles) div 2")).alias("stride"),
-                         "band", _minimum(F.col("shingles"), F.col("band")).alias("least"))
+def _known_texts(notices: DataFrame) -> DataFrame:
+    """(license, shingles, stride, least, rivals) of each license text, in one row each.
+
+    ``least`` are the minima of its bands, ``rivals`` the texts of other licenses that share half of its shingles.
+    """
+    bands = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    texts = (with_shingles(notices.select("license", "text"), "text")
+             .select("license", F.array_distinct("hashes").alias("shingles")).distinct()
+             .withColumn("least", F.transform(bands, lambda b: _minimum(F.col("shingles"), b)["shingle"])).collect())
+    rows = [(t["license"], t["shingles"], max(1, len(t["shingles"]) // 2), t["least"],
+             [(r["license"], r["shingles"]) for r in texts if r["license"] != t["license"]
+              and 2 * len(set(t["shingles"]).intersection(r["shingles"])) >= len(t["shingles"])]) for t in texts]
+    return notices.sparkSession.createDataFrame(
+        rows, "license string, shingles array<long>, stride int, least array<long>, "
+              "rivals array<struct<license: string, shingles: array<long>>>")
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
                   contained: float = CONTAINED) -> DataFrame:
-    """One row per document and license found: id, license, containment (the best) and first_shingle."""
+    """One row per document and license found: id, license, containment (the best) and first_shingle.
+
+    ``notices`` (license, text) are the texts to look for, by default ``LICENSE_TEXTS``.
+    """
     spark = docs.sparkSession
     if notices is None:
-        notices = spark.createDataFrame(list(NOTICES), "license string, text string")
-    signatures = _signatures(notices).collect()
-    by_shingle: dict[int, set] = {}
-    for r in signatures:
-        by_shingle.setdefault(r["least"]["shingle"], set()).add((r["license"], tuple(r["shingles"]), r["stride"]))
-    if not by_shingle:
-        return docs.select(id_col, F.lit("").alias("license"), F.lit(0.0).alias("containment"),
-                           F.lit(0).alias("first_shingle")).limit(0)
-    table = spark.createDataFrame(
-        [(shingle, license, list(shingles), stride) for shingle, of in by_shingle.items()
-         for license, shingles, stride in sorted(of)],
-        "shingle long, license string, shingles array<long>, stride int")
+        notices = spark.createDataFrame(list(LICENSE_TEXTS), "license string, text string")
+    known = _known_texts(notices)
+    least = {h for r in known.select("least").collect() for h in r["least"]}
 
     hashed = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(*by_shingle), i)), lambda i: i.isNotNull())
-    # the text around a place reaches as far as the longest notice's windows
-    reach = 2 * max(len(r["shingles"]) for r in signatures)
-    start = lambda i: F.greatest(i - reach, F.lit(0))
-    near = hashed.select("id", F.explode(F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.get("hashes", i).alias("shingle"), start(i).alias("from"),
-        F.slice("hashes", start(i) + 1, 2 * reach + 1).alias("around")))).alias("near")).select("id", "near.*")
-    met = near.join(F.broadcast(table), "shingle")  # one row per notice and band at most
-    length = F.size("shingles") + F.col("stride") - 1
-    first = F.greatest(F.lit(0), F.ceil((F.col("place") - length + 1) / F.col("stride")).cast("int"))
-    windows = (met.select("id", "license", "shingles", "around", "from", "stride", length.alias("length"),
-                          F.explode(F.sequence(first, F.floor(F.col("place") / F.col("stride")).cast("int"))).alias("n"))
-               .withColumn("at", F.col("n") * F.col("stride"))
-               .withColumn("window", F.slice("around", F.greatest(F.col("at") - F.col("from"), F.lit(0)) + 1, F.col("length"))))
-    bands = F.sequence(F.lit(0), F.lit(BANDS - 1))
-    agree = F.exists(bands, lambda b: _minimum(F.col("window"), b) == _minimum(F.col("shingles"), b))
-    share = F.size(F.array_intersect("shingles", "window")) / F.size("shingles")
-    shared = F.transform("window", lambda h: F.array_contains("shingles", h))
-    found = (windows.where("size(window) > 0").where(agree).withColumn("containment", share)
-             .where(F.col("containment") >= contained)
-             .withColumn("first_shingle", (F.col("at") + F.array_position(shared, F.lit(True)) - 1).cast("int")))
-    # notices of two versions of a license agree in most shingles: the place goes to the nearer one
-    nearest = found.groupBy("id", "first_shingle").agg(F.max(F.struct("containment", "license")).alias("best"))
-    return (nearest.groupBy(F.col("id").alias(id_col), F.col("best.license").alias("license"))
-            .agg(F.max("best.containment").alias("containment"), F.min("first_shingle").alias("first_shingle")))
+    places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(least), F.struct(i.alias("at"), h.alias("shingle")))),
+                      lambda p: p.isNotNull())
+    # a generator drops the other documents, since a filter would move down and compute the words for every shingle
+    near = hashed.select("id", F.explode(F.filter(F.array(F.struct("hashes", places.alias("places"))),
+                                                  lambda d: F.size(d["places"]) > 0)).alias("doc")).select("id", "doc.*")
+    met = near.join(F.broadcast(known), F.arrays_overlap("places.shingle", "least"))
+    length, stride = F.size("shingles") + F.col("stride") - 1, F.col("stride")
+    # the numbers of the windows around the places where a minimum of the license text stands
+    numbers = F.array_distinct(F.flatten(F.transform(
+        F.filter("places", lambda p: F.array_contains("least", p["shingle"])),
+        lambda p: F.sequence(F.greatest(F.lit(0), F.ceil((p["at"] - length + 1) / stride).cast("int")),
+                             F.floor(p["at"] / stride).cast("int")))))
+    windows = met.select("id", "license", "shingles", "least", "rivals", F.explode(F.transform(numbers, lambda n: F.struct(
+        (n * stride).alias("at"), F.slice("hashes", n * stride + 1, length).alias("hashes")))).alias("window"))
+    agree = F.exists(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+                     lambda b: _minimum(F.col("window.hashes"), b)["shingle"] == F.get("least", b))
+
+    def fit(license: Column, shingles: Column) -> Column:
+        shared = F.size(F.array_intersect(shingles, F.col("window.hashes")))
+        return F.struct(shared.alias("shared"), (shared / F.size(shingles)).alias("containment"), license.alias("license"))
+
+    found = (windows.where(agree).withColumn("fit", fit(F.col("license"), F.col("shingles")))
+             .where(F.col("fit.containment") >= contained)
+             .where(~F.exists("rivals", lambda r: fit(r["license"], r["shingles"]) > F.col("fit"))))
+    first = F.array_position(F.transform("window.hashes", lambda h: F.array_contains("shingles", h)), F.lit(True))
+    return (found.select("id", "license", "fit.containment", (F.col("window.at") + first - 1).cast("int").alias("first_shingle"))
+            .groupBy(F.col("id").alias(id_col), "license")
+            .agg(F.max("containment").alias("containment"), F.min("first_shingle").alias("first_shingle")))

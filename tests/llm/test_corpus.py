@@ -8,8 +8,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm import (decontaminate, exactdedup, jobs, licenses, linededup, maintext, mixing, quality, secrets, simhash,
-                         urlrules)
+from barcast.llm import (decontaminate, exactdedup, jobs, licenses, licensetexts, linededup, maintext, mixing, quality,
+                         secrets, simhash, urlrules)
 from compare import assert_same, duck
 from conftest import data_dir
 
@@ -139,6 +139,27 @@ def test_licenses(spark):
     assert {(r["doc_id"], r["license"]) for r in got} == {(1, "MIT"), (2, "GPL-3.0")}
 
 
+def test_license_texts_with_edits(spark):
+    """Every whole license and file header is found under its own name, and no other, as a comment with words changed."""
+    known = licensetexts.FULL_TEXTS + licensetexts.FILE_HEADERS
+    rows = []
+    for key, (_, text) in enumerate(known):
+        words = text.split()
+        words[3] = "edited"  # made-up edits: one word near the start, one near the end
+        words[-3] = "edited"
+        lines = [" ".join(words[at:at + 9]) for at in range(0, len(words), 9)]
+        rows.append((key, "Copyright (c) 2020 A. Author\n" + "\n".join(f"# {line}" for line in lines) + "\nimport os\n" * 40))
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(key, license) for key, (license, _) in enumerate(known)]
+
+
+def test_two_licenses_in_one_document(spark):
+    texts = dict(licensetexts.FULL_TEXTS)
+    rows = [(1, texts["BSD-2-Clause"] + "\n" + texts["MIT"]), (2, texts["ISC"] + " word" * 500 + texts["BSD-3-Clause"])]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in got} == {(1, "BSD-2-Clause"), (1, "MIT"), (2, "ISC"), (2, "BSD-3-Clause")}
+
+
 def test_passages_with_edits():
     passage = "What is the capital of the smallest country that borders both of the two largest lakes?"
     index = decontaminate.PassageIndex([(7, passage)], 0.06)
