@@ -7,14 +7,19 @@ the lines above a threshold are the dense ones.  The region that holds them is t
 main text, short lines included: the article or main element around them, or else
 the smallest element with nearly all of their text.
 
-Elements whose tag, role, class or id marks them as something else (menus, sidebars,
-notices, adverts, forms, reader comments) are left out wherever they stand.  A null
-or empty page has an empty text.
+Elements whose tag or role marks them as something else (menus, sidebars, notices,
+adverts, forms, reader comments) are left out wherever they stand.  A class or id only
+proposes that, since wrappers of the whole text have names like "has-sidebar" too: an
+element with most of the page's dense text stays.  Adverts and reader comments can be
+longer than the text beside them.  So an element with no other name stays only if no
+article has text outside it, and comments only if they are all the dense text there is.
+A null or empty page has an empty text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,6 +40,10 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
                   "notice notices pager pagination popup promo promoted promotion related respond share sharing "
                   "sidebar social sponsor sponsored subscribe teaser toolbar widget".split())
+#: The marks of reader comments.
+COMMENTS = frozenset("comment comments disqus respond".split())
+#: Words that make a name tell of an element's state ("no-sidebar", "comments-open"), not of what it is.
+STATES = frozenset("has no not with without is open opened closed enabled disabled allowed on off".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 #: An open element that one of these start tags ends.
 ENDS = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -45,25 +54,40 @@ SIGMA = 1.5
 THRESHOLD = 0.5
 #: The main region holds at least this share of the text in dense lines.
 SHARE = 0.9
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    if tag in SKIPPED or tag == "header" and not in_article:
-        return True
-    values = dict(attrs)
-    if "hidden" in values or values.get("aria-hidden") == "true" or (values.get("role") or "").lower() in ROLES:
-        return True
-    names = f"{values.get('class') or ''} {values.get('id') or ''}"
-    words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-    return tag not in ("html", "body", "main") and not MARKS.isdisjoint(words)
+def _is_other(tag: str, values: dict[str, str | None], in_article: bool) -> bool:
+    """Whether tag, role or visibility tell that an element holds no main text."""
+    return (tag in SKIPPED or tag == "header" and not in_article or "hidden" in values
+            or values.get("aria-hidden") == "true" or (values.get("role") or "").lower() in ROLES)
+
+
+def _marks(tag: str, values: dict[str, str | None]) -> frozenset[str]:
+    """The words of class and id if one of them proposes to leave the element out, or else none."""
+    if tag in ("html", "body", "main"):
+        return frozenset()
+    names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
+    words = [re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) for name in names]
+    proposing = {w for name in words if STATES.isdisjoint(name) for w in name if w in MARKS}
+    return frozenset(w for name in words for w in name) if proposing else frozenset()
+
+
+OTHER, MARKED = 1, 2
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text parts, tags, link characters, open elements]."""
+    """Collects lines as [text parts, tags, link characters, open elements].
+
+    Marked elements are left out, but for those that ``stays`` holds.
+    """
 
-    def __init__(self):
+    def __init__(self, stays: Container[int] = ()):
         super().__init__(convert_charrefs=True)
-        self.open = []  # (tag, number, left out)
+        self.stays = stays
+        self.marked = {}  # the words of class and id of each marked element
+        self.marked_chars = 0  # characters left out for marks
+        self.open = []  # (tag, number, why it is left out: OTHER, MARKED or 0)
         self.count = 0
         self.tags = ["html"]
         self.lines = []
@@ -93,10 +117,16 @@ class _Lines(HTMLParser):
             self.line[0].append(" ")
         if tag not in VOID:
             self.count += 1
-            left_out = bool(self.open) and self.open[-1][2]
+            left_out = self.open[-1][2] if self.open else 0
             in_article = any(t in ("article", "main") for t, _, _ in self.open)
             self.tags.append(tag)
-            self.open.append((tag, self.count, left_out or _is_marked(tag, attrs, in_article)))
+            values = dict(attrs)
+            if left_out != OTHER and _is_other(tag, values, in_article):
+                left_out = OTHER
+            elif left_out != OTHER and (marks := _marks(tag, values)):
+                self.marked[self.count] = marks
+                left_out = left_out if self.count in self.stays else MARKED
+            self.open.append((tag, self.count, left_out))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -115,6 +145,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data):
         if self.open and self.open[-1][2]:
+            self.marked_chars += len(data.strip()) if self.open[-1][2] == MARKED else 0
             return
         if self.line[3] is None:
             self.line[3] = tuple(n for _, n, _ in self.open)
@@ -132,26 +163,63 @@ def _dense(lines: list[tuple]) -> np.ndarray:
     return smooth >= THRESHOLD * smooth.mean()
 
 
-def main_text(html: str | None) -> str:
-    """The main text of one page: its blocks in page order, joined by newlines."""
-    parser = _Lines()
-    parser.feed(html or "")
+def _read(html: str, stays: Container[int] = ()) -> tuple[_Lines, list[tuple]]:
+    """The parser after the page, and the page's lines as (text, tags, link characters, open elements)."""
+    parser = _Lines(stays)
+    parser.feed(html)
     parser.close()
     parser._end_line()
-    lines = [(text, tags, links, inside or ()) for parts, tags, links, inside in parser.lines
-             if (text := " ".join("".join(parts).split()))]
-    if not lines:
-        return ""
-    held: dict[int, int] = {0: 0}  # characters of dense lines in each element; 0 is the page
-    for (text, _, _, inside), dense in zip(lines, _dense(lines)):
-        for element in (0, *inside) if dense else ():
+    return parser, [(text, tags, links, inside or ()) for parts, tags, links, inside in parser.lines
+                    if (text := " ".join("".join(parts).split()))]
+
+
+def _held(lines: list[tuple], dense: np.ndarray) -> dict[int, int]:
+    """Characters of dense lines in each element; 0 is the page."""
+    held = {0: 0}
+    for (text, _, _, inside), is_dense in zip(lines, dense):
+        for element in (0, *inside) if is_dense else ():
             held[element] = held.get(element, 0) + len(text)
-    articles = [e for e in held if parser.tags[e] in ("article", "main")]
+    return held
+
+
+def _wrappers(html: str, rest: _Lines, rest_lines: list[tuple]) -> set[int]:
+    """The marked elements that hold the main text all the same; ``rest`` is the page without marked elements."""
+    page, lines = _read(html, range(1, rest.count + 1))
+    if not lines:
+        return set()
+    held = _held(lines, _dense(lines))
+    has_article = any(rest.tags[e] in ("article", "main") for _, _, _, inside in rest_lines
+                      if not any(rest.tags[e] in HEADINGS for e in inside) for e in inside)
+
+    def stays(element: int, words: frozenset[str]) -> bool:
+        if COMMENTS & words:
+            return held[element] == held[0] and not has_article
+        return not (words <= MARKS and has_article)
+
+    return {e for e, words in page.marked.items() if 2 * held.get(e, 0) > held[0] and stays(e, words)}
+
+
+def _region(lines: list[tuple], tags: list[str]) -> int:
+    """The element that holds the main text; 0 is the page."""
+    held = _held(lines, _dense(lines))
+    articles = [e for e in held if tags[e] in ("article", "main")]
     inner = [e for e in articles if held[e] >= SHARE * max(held[a] for a in articles)]
     region = max(inner) if inner else max(e for e in held if held[e] >= SHARE * held[0])
-    if not inner and parser.tags[region] not in ("html", "body", "div", "section", "td"):
+    if not inner and tags[region] not in ("html", "body", "div", "section", "td"):
         region = next((e for e in reversed(next(i for _, _, _, i in lines if region in i))
-                       if e < region and parser.tags[e] in ("html", "body", "div", "section", "td")), 0)
+                       if e < region and tags[e] in ("html", "body", "div", "section", "td")), 0)
+    return region
+
+
+def main_text(html: str | None) -> str:
+    """The main text of one page: its blocks in page order, joined by newlines."""
+    parser, lines = _read(html or "")
+    if 2 * parser.marked_chars > sum(len(text) for text, _, _, _ in lines):
+        if stays := _wrappers(html, parser, lines):
+            parser, lines = _read(html, stays)
+    if not lines:
+        return ""
+    region = _region(lines, parser.tags)
     return "\n".join(text for text, _, _, inside in lines if region == 0 or region in inside)
 
 

@@ -112,6 +112,20 @@ def test_main_text():
     assert maintext.main_text(None) == maintext.main_text("") == ""
 
 
+STORY = "\n".join(f"Paragraph {n} of a story that was made up for this test, long enough to be dense." for n in range(6))
+STORY_HTML = "".join(f"<p>{line}</p>" for line in STORY.split("\n"))
+
+
+@pytest.mark.parametrize("start,end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"),
+    ("<article class='post comments-open'>", "</article>"), ("<div class='entry social'>", "</div>"),
+    ("<div class='widget'><div class='post'>", "</div></div>")])
+def test_main_text_in_wrappers_with_marked_names(start, end):
+    page = (f"<body><nav>Home</nav>{start}<h1>Title</h1>{STORY_HTML}<div class='sidebar'>Other</div>{end}"
+            "<div id='comments'><p>" + "A comment of a reader. " * 9 + "</p></div></body>")
+    assert maintext.main_text(page) == f"Title\n{STORY}"
+
+
 def test_secrets_match_python(docs, spark):
     # made-up credentials
     texts = [(1, "x token: abcdef1 secret=ab password = 'hunter22'"), (2, "AKIA" + "A1" * 8 + " " + "0f" * 12), (3, None),
