@@ -3,9 +3,9 @@
 The page is read once as a stream of parser events and cut into lines of text, one
 per block element.  Each line has a text-to-tag ratio: its characters over the tags
 around them, link text not counted.  The ratios are smoothed with a Gaussian, and
-the lines above a threshold are the dense ones.  The region that holds them is the
-main text, short lines included: the article or main element around them, or else
-the smallest element with nearly all of their text.
+the lines above a threshold are the dense ones.  The region that holds them and the
+headings of text is the main text, short lines included: the article or main element
+around them, or else the smallest element with all of them.
 
 Elements whose tag or role marks them as something else (menus, sidebars, notices,
 adverts, forms, reader comments) are left out wherever they stand.  A class or id only
@@ -52,9 +52,11 @@ ENDS = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd
 SIGMA = 1.5
 #: A line is dense above this share of the mean smoothed ratio.
 THRESHOLD = 0.5
-#: The main region holds at least this share of the text in dense lines.
+#: An article or main element is the main region if it holds at least this share of the text in dense lines.
 SHARE = 0.9
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that can be the main region.
+REGIONS = frozenset("html body main article div section td".split())
 
 
 def _is_other(tag: str, values: dict[str, str | None], in_article: bool) -> bool:
@@ -201,14 +203,17 @@ def _wrappers(html: str, rest: _Lines, rest_lines: list[tuple]) -> set[int]:
 
 def _region(lines: list[tuple], tags: list[str]) -> int:
     """The element that holds the main text; 0 is the page."""
-    held = _held(lines, _dense(lines))
-    articles = [e for e in held if tags[e] in ("article", "main")]
-    inner = [e for e in articles if held[e] >= SHARE * max(held[a] for a in articles)]
-    region = max(inner) if inner else max(e for e in held if held[e] >= SHARE * held[0])
-    if not inner and tags[region] not in ("html", "body", "div", "section", "td"):
-        region = next((e for e in reversed(next(i for _, _, _, i in lines if region in i))
-                       if e < region and tags[e] in ("html", "body", "div", "section", "td")), 0)
-    return region
+    dense = _dense(lines)
+    held = _held(lines, dense)
+    # a line of links beside dense lines is none of the text, nor is a heading that links follow
+    prose = [*(2 * links < len(text) for text, _, links, _ in lines), False]
+    needed = [inside for n, (_, _, _, inside) in enumerate(lines) if prose[n] and (
+        dense[n] or prose[n + 1] and any(tags[e] in HEADINGS for e in inside))] or [inside for _, _, _, inside in lines]
+    # the elements around the first and the last of the sorted paths are around all of them
+    around = [a for a, b in zip(min(needed), max(needed)) if a == b and tags[a] in REGIONS]
+    articles = [e for e in around if tags[e] in ("article", "main")] or [
+        e for e in held if tags[e] in ("article", "main") and held[e] >= SHARE * held[0]]
+    return max(articles or around, default=0)
 
 
 def main_text(html: str | None) -> str:

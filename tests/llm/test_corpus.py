@@ -126,6 +126,17 @@ def test_main_text_in_wrappers_with_marked_names(start, end):
     assert maintext.main_text(page) == f"Title\n{STORY}"
 
 
+@pytest.mark.parametrize("page,text", [
+    (f"<div>{STORY_HTML}</div><article><p>A small box with one line of text that is dense.</p></article>",
+     f"{STORY}\nA small box with one line of text that is dense."),
+    (f"<article>{STORY_HTML}</article><article>{STORY_HTML}</article>", f"{STORY}\n{STORY}"),
+    (f"<div><h1>Title</h1></div><div>{STORY_HTML}</div><div><h2>End</h2><p>It ends.</p></div>", f"Title\n{STORY}\nEnd\nIt ends."),
+    (f"<div class='ad'>{STORY_HTML}</div><article><h1>Title</h1><p>Short.</p></article>", "Title\nShort."),
+    (f"<main><h1>Title</h1><article>{STORY_HTML}</article></main><div><a href=/>More</a></div>", f"Title\n{STORY}")])
+def test_main_text_in_several_elements(page, text):
+    assert maintext.main_text(f"<body>{page}</body>") == text
+
+
 def test_secrets_match_python(docs, spark):
     # made-up credentials
     texts = [(1, "x token: abcdef1 secret=ab password = 'hunter22'"), (2, "AKIA" + "A1" * 8 + " " + "0f" * 12), (3, None),
