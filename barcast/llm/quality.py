@@ -8,7 +8,8 @@ difference alone would not show it.  A logistic curve, fitted on labelled rows t
 gave nothing to the dictionaries, turns the two into the probability of the good label.
 
 The model comes from a bounded sample of the labelled rows (``max_labelled``); it is
-less than a megabyte and travels with the tasks.  Scoring reads every whole text.
+less than a megabyte and travels with the tasks.  Fitting and scoring read whole texts,
+in tasks; only pieces for the dictionaries and compressed sizes are collected.
 Null and empty texts have both sizes zero and score like text without content.
 """
 
@@ -23,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.shared import landed, small_side
+from barcast.llm.shared import landed, small_side, written
 
 BLOCK_BYTES = 1000
 LEVEL = 3
@@ -59,14 +60,18 @@ def compressed_sizes(text: str | None, bad: zstandard.ZstdCompressor, good: zsta
     return (sum(len(bad.compress(block)) for block in blocks) - left) / (len(data) + 16), left / (len(data) + 16)
 
 
-def _dictionary(texts: list[str], size: int, piece: int) -> bytes:
-    """Up to ``size`` bytes of text: from each text, three parts spread over its length, ``piece`` bytes in all."""
+def _pieces(text: str | None, piece: int) -> list[bytes]:
+    """Three parts spread over the whole length of ``text``, ``piece`` bytes in all."""
+    data = (text or "").encode("utf-8", "replace")
+    return [data[at:at + piece // 3] for at in range(0, len(data), max(1, len(data) // 3))]
+
+
+def _dictionary(texts: list[list[bytes]], size: int) -> bytes:
+    """Up to ``size`` bytes from the pieces of the texts."""
     parts, total = [], 0
-    for text in texts:
-        data = text.encode()
-        for at in range(0, len(data), max(1, len(data) // 3)):
-            parts.append(data[at:at + piece // 3])
-            total += len(parts[-1])
+    for pieces in texts:
+        parts += pieces
+        total += sum(map(len, pieces))
         if total >= size:
             break
     return b"\n".join(parts)[:size]
@@ -90,30 +95,45 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", max_labelled: int = 6000, dictionary_bytes: int = 400_000,
-                piece_bytes: int = 900, max_text_chars: int = 20_000) -> QualityModel:
+                piece_bytes: int = 900) -> QualityModel:
     """Fit on at most ``max_labelled`` rows of ``labels``, chosen by a hash of the id, and their texts in ``docs``.
 
     Half of the rows of each label fill the dictionaries, the others fit the curve.
-    Of each sampled text, ``max_text_chars`` characters are used.  Without rows of
-    both labels, every text scores the share of good labels (0.5 without labels).
+    Without rows of both labels, every text scores the share of good labels (0.5
+    without labels).
     """
     sample = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled"), F.col(label_col).alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_labelled))
-    text = F.substring(F.coalesce(docs[text_col], F.lit("")), 1, max_text_chars)
     # the sample is chosen before any text is read, so it is small enough to go to the documents
-    rows = sorted(docs.join(small_side(landed(sample)), docs[id_col] == F.col("labelled"))
-                  .select(F.xxhash64("labelled").alias("order"), text.alias("text"), "label").collect())
-    by_label = [[r["text"] for r in rows if r["label"] == y] for y in (0, 1)]
-    bad, good = (_dictionary(texts[::2], dictionary_bytes, piece_bytes) for texts in by_label)
+    texts = written(docs.join(small_side(landed(sample)), docs[id_col] == F.col("labelled"))
+                    .select(F.xxhash64("labelled").alias("order"), F.xxhash64(docs[text_col]).alias("text_order"), "label",
+                            docs[text_col].alias("text")))
+
+    def by_label(reader: Callable[[], Callable[[str | None], list]], kind: pa.DataType, sql_type: str) -> list[list]:
+        """What a reader, made in each task, gives for the texts of each label, always in the same order."""
+        def values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            of_text = reader()
+            for batch in batches:
+                yield pa.array((of_text(t.as_py()) for t in batch), pa.list_(kind))
+
+        rows = sorted(texts.select("order", "text_order", "label", F.arrow_udf(values, f"array<{sql_type}>")("text")).collect())
+        return [[r[3] for r in rows if r["label"] == y] for y in (0, 1)]
+
+    pieces = by_label(lambda: lambda text: _pieces(text, piece_bytes), pa.binary(), "binary")
+    bad, good = (_dictionary(of_label[::2], dictionary_bytes) for of_label in pieces)
     even = min(len(bad), len(good))
-    rest = [(t, y) for y in (0, 1) for t in by_label[y][1::2]]
-    if not even or len({y for _, y in rest}) < 2:
-        share = (len(by_label[1]) + 0.5) / (len(rows) + 1)
+    if not even or min(map(len, pieces)) < 2:
+        share = (len(pieces[1]) + 0.5) / (sum(map(len, pieces)) + 1)
         return QualityModel(b" " * 8, b" " * 8, (0.0, 0.0, float(np.log(share / (1 - share)))))
     bad, good = bad[:even], good[:even]
-    tools = _compressor(bad), _compressor(good)
-    sizes = np.array([compressed_sizes(t, *tools) for t, _ in rest])
-    return QualityModel(bad, good, _logistic(sizes, np.array([y for _, y in rest], float)))
+
+    def sizes_reader() -> Callable[[str | None], list]:
+        tools = _compressor(bad), _compressor(good)
+        return lambda text: list(compressed_sizes(text, *tools))
+
+    sizes = by_label(sizes_reader, pa.float64(), "double")
+    rest = [(size, y) for y in (0, 1) for size in sizes[y][1::2]]
+    return QualityModel(bad, good, _logistic(np.array([size for size, _ in rest]), np.array([y for _, y in rest], float)))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -234,6 +234,15 @@ def test_quality_without_labels(docs, spark):
     assert [r[0] for r in docs.select(quality.quality_score(F.col("text"), model)).distinct().collect()] == [0.5]
 
 
+def test_quality_learns_from_whole_texts(spark):
+    """Texts that differ only after a long common start: the made-up words at their ends reach the dictionaries."""
+    ends = ["bad ending words ", "good closing words "]
+    rows = [(n, "the same start " * 2000 + ends[n % 2] * 2000, n % 2) for n in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert b"bad ending" in model.bad and b"good closing" in model.good
+
+
 def test_digests_are_sha256(docs):
     first = exactdedup.exact_duplicates(docs).where("id = 1").first()
     assert first["text_sha256"] == hashlib.sha256(b"the cat sat on the mat").hexdigest()
