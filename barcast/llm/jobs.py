@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import (decontaminate, exactdedup, licenses, linededup, maintext, mixing, quality, secrets, simhash,
-                         urlrules)
+from barcast.llm import (decontaminate, exactdedup, licenses, linededup, longrepeats, maintext, mixing, quality, secrets, simhash,
+                         urlrules, wordruns)
 from barcast.llm.shared import read_table
 
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -124,3 +124,26 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", quality.quality_score(F.col("text"), model).alias("score"))
     return docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                        (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def cut_long_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document also stands elsewhere, and a digest of what is left without it."""
+    found = longrepeats.cut_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("cut", F.lit(0).cast("long"), lambda total, span: total + span["past"] - span["first"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("cut").cast("long").alias("n_spans"),
+                        F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all runs and of the text without repeats.
+
+    Of equally long runs the one that starts first is given, then the one with the shortest period.
+    """
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"))))
+    found = wordruns.collapse_runs(docs).select("*", longest.alias("top"))
+    length = -F.col("top.rank")
+    return found.select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "top.start", length.alias("length"), "top.period",
+                        F.floor(1000 * length / F.col("top.period")).alias("exponent_milli"),
+                        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                        F.sha2("text", 256).alias("collapsed_sha256"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"
 #: A side of a join is broadcast only when its rows, written as JSON, take no more than this.
 BROADCAST_BYTES = 8 << 20
+#: Python tasks send their rows on in batches of about this size.
+SENT_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,6 +43,34 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if measured <= BROADCAST_BYTES else df
 
 
+def gathered(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``task``, a function for mapInArrow, with the small batches that it makes sent on together."""
+    @wraps(task)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in task(batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= SENT_BYTES:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+    return send
+
+
+def remove(df: DataFrame, path: str) -> None:
+    """Delete the files at ``path``, which this run wrote and ``df``'s session can reach."""
+    hadoop = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
+def marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, mark, text): the text's bytes, with a hash of them as a mark that tells rows of one id apart."""
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col)).alias("mark"),
+                       F.col(text_col).cast("binary").alias("text"))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z lower-cased and every other character left alone; null becomes empty."""
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
