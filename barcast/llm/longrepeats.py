@@ -8,10 +8,11 @@ by the hash of their first ``GRAM`` bytes.  A new batch of documents gets its ow
 which is merged with the sorted arrays of earlier batches to find what they share.  Two
 arrays of equal size then become one, so the family has few arrays however many batches come.
 
-An anchor that stands in two places marks candidates.  All stretches of one anchor together
-are compared by hash; where these differ, each stretch of one example is compared on its own.
-So only the ends of a repeated passage cost a row per byte.  Hashes have 64 bits and are compared
-together with the anchor's hash.
+An anchor that stands in two places marks candidates.  All stretches of one anchor are
+compared together, by one hash.  Where that finds differences, one example of each content is cut
+into ever smaller blocks of stretches, down to single ones, and only blocks that agree in the bytes common to their
+stretches go on.  So only the ends of a repeated passage are looked at byte by byte.  Hashes have
+64 bits and are compared in pairs.
 
 All rows and whole texts count, as UTF-8 bytes.  A null text is empty.  Rows that repeat both
 id and text are two places.  Cut bytes can leave half a character, so the rest is binary.
@@ -20,7 +21,7 @@ id and text are two places.  Cut bytes can leave half a character, so the rest i
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -28,18 +29,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm.shared import gathered, landed, marked, remove, small_side, written
-from barcast.sources.store import checkpoint_dir
+from barcast.llm.shared import gathered, landed, marked, new_folder, remove, small_side, written
 
 LONG = 400
-GRAM = 200
+GRAM = 100
 #: The query adds its documents to the family in this many batches.
 BATCHES = 3
+#: Stretches whose anchors agree but whose contents don't are compared in blocks of these sizes.
+BLOCKS = (16, 4, 1)
 #: Texts are hashed in pieces of this many bytes, to bound memory.
 PIECE = 1 << 20
 _ODD = 0x9E3779B97F4A7C15  # any odd number has an inverse among 64-bit numbers
 _PLACE = np.uint64((1 << 21) - 1)  # low bits that hold a place within a piece
-_SPANS = "array<struct<first:long,past:long>>"
 
 
 @cache
@@ -73,7 +74,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_anchors(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per piece of ``text``: the first and last stretch of each anchor, the anchor's hash and that of all its stretches together."""
+    """Per piece of ``text``: the first and last stretch of each anchor, its place, its hash and that of all its stretches together."""
     for start in range(0, len(text) - LONG + 1, PIECE):
         sums = _sums(text[start:start + PIECE + LONG - 1])
         grams = _hashes(sums, GRAM)
@@ -85,25 +86,24 @@ def find_anchors(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         anchor = at[first]
         together = (sums[last + LONG] - sums[first]) * _constants()[2][first]
         shape = ((last - first) * LONG + anchor - first).astype(np.uint64)
-        yield start + first, start + last, grams[anchor], together * np.uint64(_ODD) + shape
+        yield start + first, start + last, start + anchor, grams[anchor], together * np.uint64(_ODD) + shape
 
 
 def _batch(types: dict[str, pa.DataType], columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
 
-_CUT = {"id": pa.int64(), "n_bytes": pa.int64(), "cut": pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())])),
-        "rest": pa.binary()}
-_ANCHORS = {"id": pa.int64(), "mark": pa.int64(), "first": pa.int64(), "last": pa.int64(), "gram": pa.int64(), "together": pa.int64()}
+_PLACES = {name: pa.int64() for name in ("mark", "first", "last", "anchor", "core", "together")}
+_EXCERPTS = {"mark": pa.int64(), "start": pa.int64(), "anchor": pa.int64(), "bytes": pa.binary()}
+_CUT = {"id": pa.int64(), "n_bytes": pa.int64(), "cut": pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())])), "rest": pa.binary()}
 
 
 @gathered
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        for key, mark, text in zip(*(rows.column(i) for i in range(3))):
-            for first, last, gram, together in find_anchors(np.frombuffer(text.as_py() or b"", np.uint8)):
-                yield _batch(_ANCHORS, [pa.repeat(key, len(first)), pa.repeat(mark, len(first)), first, last,
-                                        gram.view(np.int64), together.view(np.int64)])
+        for mark, text in zip(rows.column(0), rows.column(1)):
+            for first, last, anchor, gram, together in find_anchors(np.frombuffer(text.as_py() or b"", np.uint8)):
+                yield _batch(_PLACES, [pa.repeat(mark, len(first)), first, last, anchor, gram.view(np.int64), together.view(np.int64)])
 
 
 class SuffixFamily:
@@ -111,7 +111,7 @@ class SuffixFamily:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = f"{checkpoint_dir(spark).rstrip('/')}/suffixes-{uuid.uuid4().hex}"
+        self.folder = new_folder(spark)
         self.arrays: list[tuple[int, str]] = []
         self.met: list[str] = []
 
@@ -133,62 +133,91 @@ class SuffixFamily:
             (size, a), (_, b) = self.arrays[-2:]
             both = self._write(self.spark.read.parquet(a, b).select("gram").distinct())
             self.arrays[-2:] = [(2 * size, both)]
-            remove(grams, a)
-            remove(grams, b)
+            remove(self.spark, a)
+            remove(self.spark, b)
 
     def shared(self) -> DataFrame:
         """(gram) of all anchors that stand in two places."""
         return self.spark.read.parquet(*self.met).distinct()
 
 
-_STRETCHES = {"id": pa.int64(), "mark": pa.int64(), "gram": pa.int64(), "content": pa.int64(), "first": pa.int64(), "alone": pa.bool_()}
-
-
 @gathered
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every stretch of the given anchors of each text."""
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of all stretches of each given anchor."""
     for rows in batches:
-        for key, mark, text, anchors in zip(*(rows.column(i) for i in range(4))):
-            text = np.frombuffer(text.as_py(), np.uint8)
-            found = [(a, _hashes(_sums(text[a["first"]:a["last"] + LONG]), LONG).view(np.int64)) for a in anchors.as_py()]
-            sizes = [len(h) for _, h in found]
-            n = sum(sizes)
-            starts = np.concatenate([np.arange(a["first"], a["last"] + 1) for a, _ in found])
-            yield _batch(_STRETCHES, [pa.repeat(key, n), pa.repeat(mark, n), np.repeat([a["gram"] for a, _ in found], sizes),
-                                      np.concatenate([h for _, h in found]), starts, np.repeat([a["alone"] for a, _ in found], sizes)])
+        for mark, text, places in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2)):
+            text, places = text.as_py(), places.as_py()
+            yield _batch(_EXCERPTS, [[mark] * len(places), [p["first"] for p in places], [p["anchor"] for p in places],
+                                     [text[p["first"]:p["last"] + LONG] for p in places]])
+
+
+def _blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that cuts the given spans of each excerpt into blocks of ``size`` stretches, counted from the anchor.
+
+    The core of a block is what all its stretches have in common, also those outside the
+    span, so that blocks can meet that are cut short on different sides.
+    """
+    @gathered
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scale, odd = _constants()[2], np.uint64(_ODD)
+        for rows in batches:
+            for mark, start, anchor, text, spans in zip(*(rows.column(i) for i in range(5))):
+                sums, start, anchor = _sums(np.frombuffer(text.as_py(), np.uint8)), start.as_py(), anchor.as_py()
+                block, first, last = [], [], []
+                for span in spans.as_py():
+                    at = np.arange(anchor - -(-(anchor - span["first"]) // size) * size, span["last"] + 1, size)
+                    block.append(at)
+                    first.append(np.maximum(at, span["first"]))
+                    last.append(np.minimum(at + size - 1, span["last"]))
+                block, first, last = (np.concatenate(x) - start for x in (block, first, last))
+                core = (sums[block + LONG] - sums[block + size - 1]) * scale[block + size - 1]
+                together = (sums[last + LONG] - sums[first]) * scale[first]
+                core = core * odd + (anchor - start - block).astype(np.uint64)
+                together = together * odd + ((first - block) * LONG + last - first).astype(np.uint64)
+                yield _batch(_PLACES, [pa.repeat(mark, len(first)), first + start, last + start, np.full(len(first), start),
+                                       core.view(np.int64), together.view(np.int64)])
+    return task
 
 
 def _schema(types: dict[str, pa.DataType]) -> str:
-    return ", ".join(f"{name} {'boolean' if t == pa.bool_() else 'long'}" for name, t in types.items())
+    return ", ".join(f"{name} {'binary' if t == pa.binary() else 'long'}" for name, t in types.items())
 
 
-def _per_row(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``rows`` (id, mark, ...) with what was ``found`` for them."""
-    found = found.withColumnsRenamed({"id": "found_id", "mark": "found_mark"})
-    own = rows["id"].eqNullSafe(found["found_id"]) & (rows["mark"] == found["found_mark"])
-    return rows.join(small_side(landed(found)), own, how).drop("found_id", "found_mark")
+def _settle(places: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Places whose whole content stands elsewhere, and one example of each content where only the core does."""
+    place = F.struct("mark", "first", "last", "anchor")
+    contents = written(places.groupBy("core", "together").agg(F.count("*").alias("places"), F.max(place).alias("place")), folder)
+    repeated = places.join(contents.where("places > 1"), ["core", "together"], "left_semi").select("mark", "first", "last")
+    differ = contents.groupBy("core").agg(F.count("*").alias("contents")).where("contents > 1")
+    return repeated, contents.join(differ, "core", "left_semi").select("place.*")
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = BATCHES) -> DataFrame:
-    """(id, mark, first, past): bytes that belong to repeated stretches, in pieces that may overlap."""
-    rows = marked(docs, id_col, text_col)
-    anchors = written(rows.mapInArrow(_anchors, _schema(_ANCHORS)))
-    family = SuffixFamily(docs.sparkSession)
+    """(mark, spans): the bytes of each document that belong to repeated stretches, in spans that may overlap."""
+    spark, rows = docs.sparkSession, marked(docs, id_col, text_col).select("mark", "text")
+    folder = new_folder(spark)
+    anchors = written(rows.mapInArrow(_anchors, _schema(_PLACES)), folder)
+    family = SuffixFamily(spark)
     for n in range(batches):
-        family.add(anchors.where(F.pmod(F.xxhash64("id", "mark"), F.lit(batches)) == n))
-    met = written(anchors.join(family.shared(), "gram", "left_semi"))
-
-    place = F.struct("id", "mark", "first", "last")
-    contents = written(met.groupBy("gram", "together").agg(F.count("*").alias("places"), F.max(place).alias("place")))
-    whole = met.join(contents.where("places > 1"), ["gram", "together"], "left_semi")
-    differ = contents.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1")
-    examples = (contents.join(differ, "gram", "left_semi").select("place.*", "gram", (F.col("places") == 1).alias("alone"))
-                .groupBy("id", "mark").agg(F.collect_list(F.struct("first", "last", "gram", "alone")).alias("anchors")))
-    stretches = _per_row(rows, examples, "inner").mapInArrow(_stretches, _schema(_STRETCHES))
-    twice = stretches.groupBy("gram", "content").agg(F.count("*").alias("examples")).where("examples > 1")
-    single = stretches.where("alone").join(twice, ["gram", "content"], "left_semi").withColumn("last", F.col("first"))
-    return whole.select(*(cols := ["id", "mark", "first", "last"])).union(single.select(*cols)).select(
-        "id", "mark", "first", (F.col("last") + LONG).alias("past"))
+        family.add(anchors.where(F.pmod("mark", F.lit(batches)) == n).select(F.col("core").alias("gram")))
+    met = written(anchors.join(family.shared().withColumnRenamed("gram", "core"), "core", "left_semi"), folder)
+    repeated, examples = _settle(met, folder)
+
+    asked = landed(examples.groupBy("mark").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("places")))
+    holders = rows.join(small_side(asked.select("mark")), "mark", "left_semi")
+    excerpts = written(holders.join(asked, "mark").select("mark", "text", "places").mapInArrow(_excerpts, _schema(_EXCERPTS)), folder)
+    within = excerpts.withColumn("spans", F.array(F.struct(F.col("start").alias("first"), (F.col("start") + F.length("bytes") - LONG).alias("last"))))
+    for size in BLOCKS:
+        blocks = written(within.mapInArrow(_blocks(size), _schema(_PLACES)), folder)
+        more, examples = _settle(blocks, folder)
+        repeated = repeated.union(more)
+        spans = examples.groupBy("mark", F.col("anchor").alias("start")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        within = excerpts.join(spans, ["mark", "start"]).select(*excerpts.columns, "spans")
+    span = F.struct("first", (F.col("last") + LONG).alias("past"))
+    found = written(repeated.groupBy("mark").agg(F.array_sort(F.collect_set(span)).alias("spans")))
+    remove(spark, folder)
+    remove(spark, family.folder)
+    return found
 
 
 @gathered
@@ -208,7 +237,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, cut, rest) of every row of ``docs``: the spans of its repeated bytes, and its other bytes."""
-    spans = (find_repeats(docs, id_col, text_col).groupBy("id", "mark")
-             .agg(F.array_sort(F.collect_set(F.struct("first", "past"))).alias("spans")))
-    rows = _per_row(marked(docs, id_col, text_col), spans, "left").select("id", "text", "spans")
-    return rows.mapInArrow(_cut, f"id long, n_bytes long, cut {_SPANS}, rest binary")
+    rows = marked(docs, id_col, text_col).join(small_side(find_repeats(docs, id_col, text_col)), "mark", "left")
+    return rows.select("id", "text", "spans").mapInArrow(_cut, "id long, n_bytes long, cut array<struct<first:long,past:long>>, rest binary")

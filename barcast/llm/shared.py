@@ -30,9 +30,14 @@ def landed(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Like ``landed``, as Parquet in the same folder: compressed, and later steps read only the columns they use."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession) -> str:
+    """A path of its own in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/rows-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``landed``, as Parquet in the same folder or the given one: compressed, and later steps read only the columns they use."""
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(df.sparkSession)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -59,16 +64,19 @@ def gathered(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Ite
     return send
 
 
-def remove(df: DataFrame, path: str) -> None:
-    """Delete the files at ``path``, which this run wrote and ``df``'s session can reach."""
-    hadoop = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(hadoop, True)
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete the files at ``path``, which the caller wrote itself."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop, True)
 
 
 def marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, mark, text): the text's bytes, with a hash of them as a mark that tells rows of one id apart."""
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col)).alias("mark"),
-                       F.col(text_col).cast("binary").alias("text"))
+    """(mark, id, text): the id and the text's bytes, with a hash of both to find what was learnt about a row.
+
+    Only rows that repeat both have the same mark.
+    """
+    key = F.col(id_col).cast("long")
+    return docs.select(F.xxhash64(key, F.col(text_col)).alias("mark"), key.alias("id"), F.col(text_col).cast("binary").alias("text"))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -32,7 +32,7 @@ from barcast.llm.shared import landed, marked, small_side
 MIN_WORDS = 12
 #: A run repeats at least this many words in a row; tiles of the smallest octave are this far apart.
 SHARED = MIN_WORDS // 2
-_PIECES = "id long, mark long, period long, first long, past long"
+_PIECES = "mark long, period long, first long, past long"
 _RUNS = "array<struct<start:long,period:long,length:long>>"
 
 
@@ -126,25 +126,24 @@ def solve_tiles(words: list[bytes]) -> Iterator[tuple[int, int, int]]:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        found = [(key, mark, *piece) for key, mark, text in zip(*(rows.column(i) for i in range(3)))
+        found = [(mark, *piece) for mark, text in zip(rows.column(0).to_pylist(), rows.column(1))
                  for piece in solve_tiles((text.as_py() or b"").split())]
-        columns = list(zip(*found)) or [()] * 5
-        values = [pa.array([v.as_py() for v in c], pa.int64()) for c in columns[:2]] + [pa.array(c, pa.int64()) for c in columns[2:]]
-        yield pa.RecordBatch.from_arrays(values, ["id", "mark", "period", "first", "past"])
+        columns = list(zip(*found)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["mark", "period", "first", "past"])
 
 
 def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, mark, runs) for every document that has runs; runs are sorted by start, then period."""
-    of = ["id", "mark", "period"]
+    """(mark, runs) for every document that has runs; runs are sorted by start, then period."""
+    of = ["mark", "period"]
     so_far = Window.partitionBy(*of).orderBy("first")
     apart = F.col("first") > F.max("past").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (marked(docs, id_col, text_col).mapInArrow(_pieces, _PIECES)
+    joined = (marked(docs, id_col, text_col).select("mark", "text").mapInArrow(_pieces, _PIECES)
               .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
               .withColumn("run", F.sum("apart").over(so_far))
               .groupBy(*of, "run").agg(F.min("first").alias("start"), F.max("past").alias("past"))
               .withColumn("length", F.col("past") + F.col("period") - F.col("start"))
               .where(F.col("length") >= F.greatest(F.lit(MIN_WORDS), 2 * F.col("period"))))
-    return joined.groupBy("id", "mark").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
+    return joined.groupBy("mark").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +163,6 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, runs, text) of every row of ``docs``: its runs, and its words, one space apart, without the repeats."""
-    found = small_side(landed(find_runs(docs, id_col, text_col).toDF("run_id", "run_mark", "runs")))
-    rows = marked(docs, id_col, text_col)
-    own = rows["id"].eqNullSafe(found["run_id"]) & (rows["mark"] == found["run_mark"])
-    joined = rows.join(found, own, "left").select("id", "text", F.coalesce("runs", F.array().cast(_RUNS)).alias("runs"))
+    found = small_side(landed(find_runs(docs, id_col, text_col)))
+    joined = marked(docs, id_col, text_col).join(found, "mark", "left").select("id", "text", F.coalesce("runs", F.array().cast(_RUNS)).alias("runs"))
     return joined.mapInArrow(_collapse, f"id long, runs {_RUNS}, text string")
