@@ -13,22 +13,16 @@ def log_return(x: Column, prev: Column) -> Column:
     return F.when((xd > 0) & (pd_ > 0), F.log(xd / pd_))
 
 
-def business_day_after(d: Column, h: Column, weekend_counts_monday: bool = False) -> Column:
+def business_day_after(d: Column, h: Column) -> Column:
     """The ``h``-th Monday-to-Friday date after ``d``; holidays are not skipped.
 
-    A weekend ``d`` first rolls to the following Monday.  With the default
-    (``weekend_counts_monday=False``) counting then starts after that Monday, so a
-    Saturday with ``h = 1`` gives Tuesday; with ``True`` the Monday itself is the
-    first business day after a weekend date.
+    A weekend ``d`` first rolls to the following Monday and counting starts after it, so a
+    Saturday with ``h = 1`` gives Tuesday.
     """
     k = F.weekday(d)  # 0 = Monday .. 6 = Sunday
-    d0 = F.when(k >= 5, F.date_add(d, (F.lit(7) - k).cast("int"))).otherwise(d)
-    k0 = F.least(k, F.lit(4)).cast("int")
-    k0 = F.when(k >= 5, F.lit(0)).otherwise(k0)
-    steps = h - F.when((k >= 5) & F.lit(weekend_counts_monday), 1).otherwise(0)
-    k0s = F.when((k >= 5) & F.lit(weekend_counts_monday), F.lit(0)).otherwise(k0)
-    offset = steps + F.lit(2) * F.floor((k0s + steps) / 5)
-    return F.date_add(d0, offset.cast("int"))
+    start = F.when(k >= 5, F.date_add(d, (F.lit(7) - k).cast("int"))).otherwise(d)
+    offset = h + F.lit(2) * F.floor((F.when(k >= 5, 0).otherwise(k) + h) / 5)
+    return F.date_add(start, offset.cast("int"))
 
 
 def round_cents(price: Column) -> Column:

@@ -1,12 +1,8 @@
 """The prediction log: canonical model keys, newest forecasts, price paths and realized accuracy.
 
-Anchoring a logged forecast to "the symbol's last usable bar on or before the
-log date" is an as-of join.  It is written as an equi-join: every usable bar is
-valid from its own date up to the day before the next usable bar (the last one
-up to the newest log date), its interval is expanded into calendar days, and
-log rows join on (symbol, day).  Expanded rows per symbol are bounded by the
-calendar, so the join shuffles like an ordinary key join and a symbol with many
-logged forecasts is split by adaptive skew handling like any hot key.
+A logged forecast starts from the symbol's last usable bar on or before its date, found by an
+as-of join.  Usable bars are numbered per symbol, so the return that followed a forecast by h rows is
+found by number.
 """
 
 from __future__ import annotations
@@ -20,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from barcast.functions.market import business_day_after
+from barcast.functions.market import business_day_after, round_cents
+from barcast.operators.asof import with_latest
 
 LOG_KEY = ["date", "config", "symbol", "n_days_backward", "n_days_forward"]
 
@@ -111,96 +108,69 @@ def latest_logged(log: DataFrame) -> DataFrame:
     return g.select(*keys, "w.id", "w.date", "w.value", "n_logged")
 
 
-def usable_bars(bars: DataFrame, ahead: int = 0) -> DataFrame:
-    """Bars with a close above zero, numbered per symbol, with the return from the previous one.
-
-    With ``ahead > 0`` each row also carries ``next_rets``: the returns of the
-    next ``ahead`` usable rows, a bounded window frame.
-    """
+def usable_bars(bars: DataFrame) -> DataFrame:
+    """Bars with a close above zero, numbered per symbol, with the return from the previous one."""
     b = bars.where(F.col("symbol").isNotNull() & (F.col("close") > 0)).select(
         "symbol", "date", F.col("close").cast("double").alias("close")).dropDuplicates(["symbol", "date"])
     w = Window.partitionBy("symbol").orderBy("date")
-    out = b.select("symbol", "date", "close", F.row_number().over(w).alias("idx"),
-                   F.lead("date").over(w).alias("next_date"),
-                   F.log(F.col("close") / F.lag("close").over(w)).alias("ret"))
-    if ahead > 0:
-        out = out.withColumn("next_rets", F.collect_list("ret").over(w.rowsBetween(1, ahead)))
-    return out
+    return b.select("symbol", "date", "close", F.row_number().over(w).alias("idx"),
+                    F.log(F.col("close") / F.lag("close").over(w)).alias("ret"))
 
 
-def anchor(log: DataFrame, bars: DataFrame, ahead: int = 0) -> DataFrame:
-    """Log rows with their anchor: the symbol's last usable bar dated on or before the log date.
-
-    With ``ahead > 0`` the anchor's ``next_rets`` (returns that followed it) come along.
-    """
-    ub = usable_bars(bars, ahead)
-    horizon_end = log.agg(F.max("date")).first()[0]
-    extra = ["next_rets"] if ahead > 0 else []
-    if horizon_end is None:
-        empty = [F.lit(None).cast("date").alias("anchor_date"), F.lit(None).cast("double").alias("anchor_close"),
-                 F.lit(None).cast("int").alias("anchor_idx")]
-        if ahead > 0:
-            empty.append(F.lit(None).cast("array<double>").alias("next_rets"))
-        return log.select("*", *empty).limit(0)
-    last_day = F.coalesce(F.date_sub("next_date", 1), F.lit(horizon_end))
-    days = ub.where(F.col("date") <= F.lit(horizon_end)).select(
-        F.col("symbol").alias("_s"), F.col("date").alias("anchor_date"), F.col("close").alias("anchor_close"),
-        F.col("idx").alias("anchor_idx"), *extra, F.explode(F.sequence("date", last_day)).alias("_day"))
-    return log.join(days, (log["symbol"] == days["_s"]) & (log["date"] == days["_day"])).drop("_s", "_day")
+def anchor(log: DataFrame, usable: DataFrame) -> DataFrame:
+    """Log rows with their anchor: the symbol's last usable bar dated on or before the log date."""
+    found = with_latest(log, usable.select("symbol", "date", "close", "idx"), ["symbol"], "date")
+    return found.select(*log.columns, F.col("found.date").alias("anchor_date"), F.col("found.close").alias("anchor_close"),
+                        F.col("found.idx").alias("anchor_idx"))
 
 
 def logged_prices(log: DataFrame, bars: DataFrame) -> DataFrame:
     """Each logged forecast compounded from its anchor close into a dated price path."""
-    a = anchor(log.select("id", "symbol", "date", "value"), bars)
-    e = a.select("id", "symbol", "value", "anchor_date", "anchor_close",
-                 F.explode(F.sequence(F.lit(1), F.greatest(F.size("value"), F.lit(1)))).alias("h")).where(
-        F.col("h") <= F.size("value"))
-    cum = F.aggregate(F.slice("value", 1, F.col("h")), F.lit(0.0), lambda acc, x: acc + x)
-    return e.select("id", "symbol", F.col("h").cast("int").alias("h"),
-                    business_day_after(F.col("anchor_date"), F.col("h"), weekend_counts_monday=True).alias("date"),
-                    (F.col("anchor_close") * F.exp(cum)).alias("price"), "anchor_date", "anchor_close")
-
+    a = anchor(log.select("id", "symbol", "date", "value"), usable_bars(bars))
+    so_far = F.aggregate(F.slice("value", 1, F.col("h")), F.lit(0.0), lambda total, r: total + r)
+    return (a.select("*", F.posexplode("value").alias("i", "r")).withColumn("h", F.col("i") + 1)
+            .select("id", "symbol", "h", business_day_after(F.col("anchor_date"), F.col("h")).alias("date"),
+                    (F.col("anchor_close") * F.exp(so_far)).alias("price"), "anchor_date", "anchor_close"))
 
-def _longest_horizon(log: DataFrame) -> int:
-    top = log.agg(F.max(F.least(F.col("n_days_forward"), F.size("value")))).first()[0]
-    return max(int(top or 0), 1)
 
+def realized_errors(log: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per anchored log row and horizon with ``err`` = forecast return minus realized return.
 
-def _realized_pairs(anchored: DataFrame) -> DataFrame:
-    """Add ``pairs``: (h, forecast return, realized return) for every realized horizon of the row."""
-    m = F.least(F.col("n_days_forward"), F.size("value"), F.size("next_rets"))
-    hs = F.when(m >= 1, F.sequence(F.lit(1), m)).otherwise(F.array().cast("array<int>"))
-    pairs = F.transform(hs, lambda h: F.struct(h.alias("h"), F.element_at("value", h).alias("p"),
-                                               F.element_at("next_rets", h).alias("r")))
-    return anchored.withColumn("pairs", F.filter(pairs, lambda x: x["p"].isNotNull()))
+    ``err`` is null where the forecast or the bar is missing; a row without forecasts has a single null.
+    """
+    usable = usable_bars(bars)
+    forecasts = F.slice("value", 1, F.greatest(F.least("n_days_forward", F.size("value")), F.lit(0)))
+    a = anchor(log, usable).select(*log.columns, "anchor_idx", F.posexplode_outer(forecasts).alias("i", "p")).drop("value")
+    rets = usable.select("symbol", F.col("idx").alias("at"), "ret")
+    return (a.withColumn("at", F.col("anchor_idx") + F.col("i") + 1).join(rets, ["symbol", "at"], "left")
+            .withColumn("h", F.col("i") + 1).withColumn("err", F.col("p") - F.col("ret")).drop("at", "i", "p", "ret", "anchor_idx"))
 
 
 def realized_accuracy(log: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per anchored log row: realized horizons and the MSE and MAE over them (null when none).
+    """Per anchored log row: realized horizons and the MSE and MAE over them (null when none)."""
+    keys = ["id", "symbol", "date", "n_days_forward"]
+    return realized_errors(log.select(*keys, "value"), bars).groupBy(*keys).agg(
+        F.count("err").cast("int").alias("n_realized"), F.avg(F.col("err") * F.col("err")).alias("mse"), F.avg(F.abs("err")).alias("mae"))
 
-    One join attaches each row's anchor and the returns that followed it; the
-    errors are then array expressions on the row, with no regrouping.
-    """
-    a = anchor(log.select("id", "symbol", "date", "n_days_forward", "value"), bars, _longest_horizon(log))
-    a = _realized_pairs(a)
-    n = F.size("pairs")
-    se = F.aggregate("pairs", F.lit(0.0), lambda acc, x: acc + (x["p"] - x["r"]) * (x["p"] - x["r"]))
-    ae = F.aggregate("pairs", F.lit(0.0), lambda acc, x: acc + F.abs(x["p"] - x["r"]))
-    return a.select("id", "symbol", "date", "n_days_forward", n.cast("int").alias("n_realized"),
-                    F.when(n > 0, se / n).alias("mse"), F.when(n > 0, ae / n).alias("mae"))
 
+def answer_requests(requests: DataFrame, log: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request (request_id, symbol, n_days_backward, n_days_forward, date) with the newest forecast logged until its date.
 
-def realized_errors(log: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row per realized (log row, h) with ``err`` = forecast return minus realized return."""
-    cols = ["id", "symbol", "date", "config", "n_days_backward", "n_days_forward", "value"]
-    a = _realized_pairs(anchor(log.select(*cols), bars, _longest_horizon(log)))
-    e = a.select(*[c for c in cols if c != "value"], F.explode("pairs").alias("x"))
-    return e.select(*[c for c in cols if c != "value"], F.col("x.h").alias("h"),
-                    (F.col("x.p") - F.col("x.r")).alias("err"))
+    Of forecasts logged on one day the smallest id counts.  ``predicted`` maps dates to
+    prices in cents.  Requests that no logged forecast fits have nulls.
+    """
+    asked = ["symbol", "n_days_backward", "n_days_forward"]
+    first = F.min_by(F.struct("id", "value"), "id").alias("first")
+    log = log.groupBy(*asked, "date").agg(first).select(*asked, "date", "first.*")
+    day = F.struct(F.date_format("date", "yyyy-MM-dd").alias("key"), round_cents(F.col("price")).alias("value"))
+    prices = logged_prices(log, bars).groupBy("id").agg(F.map_from_entries(F.array_sort(F.collect_list(day))).alias("predicted"))
+    found = with_latest(requests, log.drop("value").join(prices, "id", "left"), asked, "date", "left")
+    return found.select("request_id", "symbol", F.col("found.id").alias("prediction_id"), F.col("found.date").alias("forecast_date"),
+                        F.datediff("date", "found.date").alias("age_days"), "found.predicted")
 
 
 def model_scorecard(log: DataFrame, bars: DataFrame) -> DataFrame:
-    errs = realized_errors(log.where(F.col("symbol").isNotNull()), bars)
+    errs = realized_errors(log.where(F.col("symbol").isNotNull()), bars).where("err is not null")
     groups = config_groups(log).select("config", "representative")
     j = errs.join(groups, "config")
     return j.groupBy("representative", "n_days_backward", "n_days_forward", F.col("h").cast("int").alias("h")).agg(

@@ -69,7 +69,7 @@ def candlestick_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL statements of the same results
 
 # h-th Monday-to-Friday day after d; a weekend d first moves to the next Monday.
-_BDAY = """
+BUSINESS_DAY_SQL = """
   (CASE WHEN isodow({d}) >= 6 THEN {d} + (8 - isodow({d}))::INTEGER ELSE {d} END)
   + ({h} + 2 * floor((CASE WHEN isodow({d}) >= 6 THEN 0 ELSE isodow({d}) - 1 END + {h}) / 5))::INTEGER
 """
@@ -77,7 +77,7 @@ _BDAY = """
 NEXT_BUSINESS_DAYS_SQL = f"""
 WITH l AS (SELECT symbol, max(date) AS last_date FROM bars WHERE symbol IS NOT NULL GROUP BY symbol),
 h AS (SELECT unnest(range(1, 6)) AS h)
-SELECT symbol, CAST(h AS INTEGER) AS h, last_date, CAST({_BDAY.format(d="last_date", h="h")} AS DATE) AS date
+SELECT symbol, CAST(h AS INTEGER) AS h, last_date, CAST({BUSINESS_DAY_SQL.format(d="last_date", h="h")} AS DATE) AS date
 FROM l, h
 """
 
@@ -87,7 +87,7 @@ m AS (SELECT symbol, end_date, last_close, list_avg([r[4] FOR r IN x]) AS r, dat
 a AS (SELECT symbol, 'actual' AS type, unnest(dates) AS date, unnest(closes) AS price FROM m),
 h AS (SELECT unnest(range(1, 6)) AS h),
 p AS (
-  SELECT symbol, 'predicted' AS type, CAST({_BDAY.format(d="end_date", h="h")} AS DATE) AS date,
+  SELECT symbol, 'predicted' AS type, CAST({BUSINESS_DAY_SQL.format(d="end_date", h="h")} AS DATE) AS date,
          last_close * exp(h * r) AS price
   FROM m, h)
 SELECT symbol, type, date, round_even(price * 100, 0) / 100 + 0e0 AS price FROM a

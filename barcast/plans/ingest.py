@@ -16,7 +16,7 @@ from barcast.operators import forecast as fc
 from barcast.operators import validate as val
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
 from barcast.operators.versions import bar_versions
-from barcast.sources import drops, pages, payloads, tables
+from barcast.sources import drops, fetch, monthly, pages, payloads, tables
 from barcast.sources.store import Store, new_run_id
 
 BAR_COLUMNS = ["date", "symbol", "open", "high", "low", "close", "volume"]
@@ -97,6 +97,14 @@ def plan_quote_fetches(spark: SparkSession, root: str) -> DataFrame:
     return fetch_plan(tables.listings(spark, root), tables.bars(spark, root))
 
 
+def fetch_quote_payloads(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Every answer of the quote service to the calls for the listed symbols, throttled ones included."""
+    store = Store.for_source(spark, root, store)
+    ledger = Store(spark, f"{store.root}/fetch-{new_run_id()}")
+    plan = fetch_plan(tables.listings(spark, root), tables.bars(spark, root))
+    return fetch.fetch_quotes(plan, fetch.answers_in(tables.quote_service(spark, root)), ledger)
+
+
 def orphan_bars(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol without a listing: bar count and first and last dates."""
     per = (tables.bars(spark, root).where(F.col("symbol").isNotNull()).groupBy("symbol")
@@ -186,25 +194,23 @@ def check_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
     return j.withColumn("reasons", reasons).drop("_known")
 
 
-def upsert_checked(bars: DataFrame, checked: DataFrame, order: list[str]) -> DataFrame:
-    """Bars after upserting the valid checked rows, the greatest ``order`` winning per (date, symbol)."""
+def winners(checked: DataFrame, order: list[str]) -> DataFrame:
+    """The valid checked row of the greatest ``order`` per (date, symbol)."""
     valid = checked.where(F.size("reasons") == 0)
-    winners = latest_per_key(valid, ["date", "symbol"], order, VALUE_COLUMNS)
-    return upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners.select(*BAR_COLUMNS), ["date", "symbol"])
+    return latest_per_key(valid, ["date", "symbol"], order, VALUE_COLUMNS).select(*BAR_COLUMNS)
 
 
 PAYLOAD_ORDER = ["fetched_at", "payload_id"]
 DROP_ORDER = ["received_at", "drop_id"]
 
 
-def apply_payloads(bars: DataFrame, quote_payloads: DataFrame, listings: DataFrame):
-    """Upsert valid payload rows into bars, the latest (fetched_at, payload_id) winning per key.
+def apply_payloads(bars: DataFrame, quote_payloads: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bars, checked rows) after upserting valid payload rows, the latest fetch winning per date and symbol.
 
-    Returns (new bars, checked rows).  Throttled, unknown, malformed and missing
-    payloads flatten to nothing and so change nothing.
+    Throttled, unknown, malformed and missing payloads flatten to nothing and so change nothing.
     """
     checked = check_payload_rows(payloads.flatten(quote_payloads), listings)
-    return upsert_checked(bars, checked, PAYLOAD_ORDER), checked
+    return upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners(checked, PAYLOAD_ORDER), ["date", "symbol"]), checked
 
 
 def ingest_quote_payloads(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
@@ -218,7 +224,7 @@ def ingest_quote_payloads(spark: SparkSession, root: str, store: Store | None =
     checked = store.stage_and_read(
         "payload_rows", check_payload_rows(payloads.flatten(tables.quote_payloads(spark, root)),
                                            tables.listings(spark, root)), run_id)
-    store.stage("bars", upsert_checked(tables.bars(spark, root), checked, PAYLOAD_ORDER), run_id)
+    monthly.stage_upsert(store, tables.table_path(root, "bars"), winners(checked, PAYLOAD_ORDER), run_id)
     store.stage("bars_rejects", checked.where(F.size("reasons") > 0), run_id)
     store.publish(run_id, ["payload_rows", "bars", "bars_rejects"])
     return store.read("bars", run_id)
@@ -244,7 +250,7 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
     store.stage("listings", new_listings, run_id)
     new_listings = store.read("listings", run_id)
     checked = store.stage_and_read("payload_rows", check_payload_rows(payloads.flatten(qp), new_listings), run_id)
-    store.stage("bars", upsert_checked(bars, checked, PAYLOAD_ORDER), run_id)
+    monthly.stage_upsert(store, tables.table_path(root, "bars"), winners(checked, PAYLOAD_ORDER), run_id)
     store.stage("bars_rejects", checked.where(F.size("reasons") > 0), run_id)
     store.stage("listings_rejects", pages.extract_members(mp).where(F.col("status") != "ok"), run_id)
     store.publish(run_id, ["listings", "payload_rows", "bars", "bars_rejects", "listings_rejects"])
@@ -270,13 +276,10 @@ def daily_refresh(spark: SparkSession, root: str, store: Store | None = None) ->
 # ---------------------------------------------------------------- vendor bar drops
 
 
-def apply_drops(bars: DataFrame, bar_drops: DataFrame, listings: DataFrame):
-    """Upsert valid vendor lines into bars, the latest (received_at, drop_id) winning per key.
-
-    Returns (new bars, checked lines).
-    """
+def apply_drops(bars: DataFrame, bar_drops: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bars, checked lines) after upserting valid vendor lines, the latest drop winning per date and symbol."""
     checked = drops.check_lines(drops.type_lines(bar_drops), listings)
-    return upsert_checked(bars, checked, DROP_ORDER), checked
+    return upsert(dedupe_bars(bars.select(*BAR_COLUMNS)), winners(checked, DROP_ORDER), ["date", "symbol"]), checked
 
 
 def ingest_bar_drops(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
@@ -286,7 +289,7 @@ def ingest_bar_drops(spark: SparkSession, root: str, store: Store | None = None)
     checked = store.stage_and_read(
         "drop_lines", drops.check_lines(drops.type_lines(tables.bar_drops(spark, root)),
                                         tables.listings(spark, root)), run_id)
-    store.stage("bars", upsert_checked(tables.bars(spark, root), checked, DROP_ORDER), run_id)
+    monthly.stage_upsert(store, tables.table_path(root, "bars"), winners(checked, DROP_ORDER), run_id)
     store.stage("bar_drops_rejects", checked.where(F.size("reasons") > 0), run_id)
     store.publish(run_id, ["drop_lines", "bars", "bar_drops_rejects"])
     return store.read("bars", run_id)
@@ -316,7 +319,7 @@ def load_bar_drops_strictly(spark: SparkSession, root: str, store: Store | None
         raise RefusedBatches(f"{refused.count()} batches of vendor bars have rejected lines")
     whole = batches.where("n_rejected = 0").select("drop_id", "symbol", "batch_received")
     accepted = lines.join(whole, ["drop_id", "symbol"])
-    store.stage("bars", upsert_checked(tables.bars(spark, root), accepted, ["batch_received", "drop_id"]), run_id)
+    monthly.stage_upsert(store, tables.table_path(root, "bars"), winners(accepted, ["batch_received", "drop_id"]), run_id)
     store.publish(run_id, ["drop_lines", "refused_batches", "bars"])
     return store.read("bars", run_id)
 

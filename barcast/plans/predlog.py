@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from barcast.operators import predlog as pl
 from barcast.operators.forecast import mean_close_r
 from barcast.operators.returns import BACKWARD, FORWARD, latest_window
+from barcast.operators.validate import parse_requests
+from barcast.plans.forecast import BUSINESS_DAY_SQL
+from barcast.plans.ingest import VALIDATE_FORECAST_REQUESTS_SQL
 from barcast.sources import tables
 from barcast.sources.store import read_if_written, Store
 
@@ -72,6 +75,13 @@ def realized_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return pl.realized_accuracy(tables.predictions(spark, root), tables.bars(spark, root))
 
 
+def answer_requests_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid forecast request with the newest fitting forecast in the log; nulls mean it needs a new one."""
+    asked = parse_requests(tables.forecast_requests(spark, root)).where("status = 'ok'")
+    utc_day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    return pl.answer_requests(asked.withColumn("date", utc_day), tables.predictions(spark, root), tables.bars(spark, root))
+
+
 def logged_model_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Realized error of each canonical model's logged forecasts, per horizon."""
     return pl.model_scorecard(tables.predictions(spark, root), tables.bars(spark, root))
@@ -106,13 +116,23 @@ FROM a LEFT JOIN g USING (id)
 LOGGED_FORECAST_PRICES_SQL = f"""
 WITH {_ANCHOR},
 h AS (SELECT a.*, unnest(range(1, len(a.value) + 1)) AS h FROM a)
-SELECT id, symbol, CAST(h AS INTEGER) AS h,
-  CAST((CASE WHEN isodow(anchor_date) >= 6 THEN anchor_date + (8 - isodow(anchor_date))::INTEGER
-             ELSE anchor_date END)
-   + ((CASE WHEN isodow(anchor_date) >= 6 THEN h - 1 ELSE h END)
-      + 2 * floor(((CASE WHEN isodow(anchor_date) >= 6 THEN 0 ELSE isodow(anchor_date) - 1 END)
-                   + (CASE WHEN isodow(anchor_date) >= 6 THEN h - 1 ELSE h END)) / 5))::INTEGER AS DATE) AS date,
+SELECT id, symbol, CAST(h AS INTEGER) AS h, CAST({BUSINESS_DAY_SQL.format(d="anchor_date", h="h")} AS DATE) AS date,
   anchor_close * exp(list_reduce(list_prepend(0.0::DOUBLE, value[1:h]), lambda x, y: x + y)) AS price,
   anchor_date, anchor_close
 FROM h
 """
+
+ANSWER_REQUESTS_FROM_LOG_SQL = f"""
+WITH prices AS (
+  SELECT id, map_from_entries(list((strftime(date, '%Y-%m-%d'), round_even(price, 2)) ORDER BY date)) AS predicted
+  FROM ({LOGGED_FORECAST_PRICES_SQL}) GROUP BY id),
+log AS (
+  SELECT symbol AS s, n_days_backward AS b, n_days_forward AS f, date, min(id) AS id FROM predictions GROUP BY ALL),
+asked AS (
+  SELECT request_id, symbol, n_days_backward, n_days_forward, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM ({VALIDATE_FORECAST_REQUESTS_SQL}) WHERE status = 'ok')
+SELECT request_id, symbol, log.id AS prediction_id, log.date AS forecast_date,
+  CAST(date_diff('day', log.date, day) AS INTEGER) AS age_days, predicted
+FROM asked ASOF LEFT JOIN log ON symbol = s AND n_days_backward = b AND n_days_forward = f AND day >= log.date
+LEFT JOIN prices ON prices.id = log.id
+"""

@@ -10,6 +10,9 @@ in a single write, so readers never see a half-finished refresh.  Nothing is
 overwritten in place, so a plan never rewrites files that it is reading, and a
 task retried after an executor loss rewrites only its own staged files.
 
+A table can also be kept by month (see ``barcast.sources.monthly``).  Its snapshot is then a
+short list of the files that hold each month, and ``read`` returns the rows of those files.
+
 The store root defaults to ``<spark.checkpoint.dir>/barcast-store``: the shared
 folder the cluster names for lineage cuts.
 """
@@ -24,6 +27,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.sources import monthly
+
 STORE_CONF = "spark.barcast.store"
 
 
@@ -120,7 +125,18 @@ class Store:
         run_id = run_id or self.current_run(table)
         if run_id is None:
             raise FileNotFoundError(f"no published snapshot of {table} in {self.root}")
-        return self.spark.read.parquet(self.path(table, run_id))
+        snapshot = self.spark.read.parquet(self.path(table, run_id))
+        return monthly.read_months(snapshot) if monthly.is_month_list(snapshot) else snapshot
+
+    def runs(self, table: str) -> list[str]:
+        """All published runs of ``table``, oldest first."""
+        log = read_if_written(self.spark, f"{self.root}/_published")
+        rows = [] if log is None else log.where(F.col("table") == table).select("run_id", "published_at").distinct().collect()
+        return [r["run_id"] for r in sorted(rows, key=lambda r: (r["published_at"], r["run_id"]))]
+
+    def read_all(self, table: str) -> DataFrame:
+        """The rows of all published runs of ``table`` together."""
+        return self.spark.read.parquet(*(self.path(table, run_id) for run_id in self.runs(table)))
 
     def write_and_publish(self, tables: dict[str, DataFrame], partition_by: dict | None = None,
                           run_id: str | None = None) -> dict[str, DataFrame]:

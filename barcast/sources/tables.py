@@ -50,6 +50,13 @@ QUOTE_PAYLOADS_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+QUOTE_SERVICE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("size", T.StringType()),
+    T.StructField("call_no", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 MEMBER_PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -71,6 +78,7 @@ SCHEMAS = {
     "predictions": PREDICTIONS_SCHEMA,
     "bar_drops": BAR_DROPS_SCHEMA,
     "quote_payloads": QUOTE_PAYLOADS_SCHEMA,
+    "quote_service": QUOTE_SERVICE_SCHEMA,
     "member_pages": MEMBER_PAGES_SCHEMA,
     "forecast_requests": FORECAST_REQUESTS_SCHEMA,
 }
@@ -80,15 +88,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table, projected to its declared columns in declared order."""
-    df = spark.read.parquet(table_path(root, name))
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` projected to the declared columns of table ``name``, in declared order."""
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table, projected to its declared columns in declared order."""
+    return typed(spark.read.parquet(table_path(root, name)), name)
+
+
 def bars(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
     """Stored bars, optionally only the given symbols (the filter reaches the Parquet scan)."""
     df = read_table(spark, root, "bars")
@@ -111,6 +123,10 @@ def quote_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quote_payloads")
 
 
+def quote_service(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "quote_service")
+
+
 def member_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "member_pages")
 

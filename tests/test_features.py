@@ -131,12 +131,6 @@ def test_business_days(spark, day, h, expected):
     assert got == expected
 
 
-def test_business_days_weekend_counts_monday(spark):
-    got = spark.range(1).select(business_day_after(F.lit(dt.date(2023, 12, 9)), F.lit(1),
-                                                   weekend_counts_monday=True).alias("d")).first()["d"]
-    assert got == dt.date(2023, 12, 11)
-
-
 def test_cents_round_half_even(spark):
     rows = spark.createDataFrame([(0.125,), (1.015,), (1.245,)], "p double")
     got = [r["c"] for r in rows.select(round_cents(F.col("p")).alias("c")).collect()]

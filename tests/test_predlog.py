@@ -11,6 +11,7 @@ from conftest import data_dir
 SQL_CASES = [
     (predlog.realized_forecast_accuracy, predlog.REALIZED_FORECAST_ACCURACY_SQL),
     (predlog.logged_forecast_prices, predlog.LOGGED_FORECAST_PRICES_SQL),
+    (predlog.answer_requests_from_log, predlog.ANSWER_REQUESTS_FROM_LOG_SQL),
 ]
 
 
