@@ -15,7 +15,7 @@ from barcast.streaming import bars as sb
 
 
 # Version of the landed-row layout; state written under another layout is never mixed in.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def _stream_store(spark: SparkSession, root: str, name: str, store: Store | None) -> Store:

@@ -12,11 +12,10 @@ committed batch.  A batch is idempotent and order-free:
 3. the batch writes only its changes: the new winner of each touched key, or a
    tombstone when a key no longer has a valid row.
 
-The bars table is merge-on-read: the base bars, overridden per key by the
-change of the latest batch that touched it.  Each micro-batch therefore writes
-data proportional to the batch, not to the table; a compacted snapshot of the
-whole table is written once at the end of a run.  The result after the whole
-input is consumed equals the batch ingest job.
+Then the months that the batch touched are written anew from the base bars and the latest
+change of every key, and published (see ``barcast.sources.monthly``).  So readers have
+current bars after every micro-batch, and a batch writes only the months that it touches.
+The result after the whole input is consumed equals the batch ingest job.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
 from barcast.plans.ingest import check_payload_rows
-from barcast.sources import drops, payloads, tables
+from barcast.sources import drops, monthly, payloads, tables
 from barcast.sources.store import Store, is_folder, new_run_id, read_if_written
 
 BAR_COLUMNS = ["date", "symbol", "open", "high", "low", "close", "volume"]
@@ -78,25 +77,32 @@ class BarUpsertStream:
         own = this_batch.select(*self.row_key).distinct()
         checked.where(F.size("reasons") > 0).join(own, self.row_key, "left_semi").write.mode("overwrite").parquet(
             f"{self.store.root}/{self.name}_rejects/batch={batch_id}")
+        self.publish([m for m in months if m != "none"])
 
-    def current_bars(self) -> DataFrame:
-        """Base bars overridden by the latest change of every touched key (merge on read)."""
-        base = dedupe_bars(self.base.select(*BAR_COLUMNS))
-        ch = read_if_written(self.spark, self.changes)
-        if ch is None:
-            return base
-        latest = ch.groupBy("date", "symbol").agg(
+    def merged(self, months: list[str]) -> DataFrame:
+        """Base bars of ``months``, overridden by the latest change of every touched key."""
+        base = dedupe_bars(self.base.select(*BAR_COLUMNS).where(monthly.in_months(months)))
+        latest = self.spark.read.parquet(self.changes).where(monthly.in_months(months)).groupBy("date", "symbol").agg(
             F.max_by(F.struct("_has", *VALUES), F.col("batch")).alias("_c"))
         winners = latest.where(F.col("_c._has")).select(
             "date", "symbol", *[F.col(f"_c.{v}").alias(v) for v in VALUES])
         return upsert(base, winners.select(*BAR_COLUMNS), ["date", "symbol"])
 
-    def compact(self) -> DataFrame:
-        """Write the merged table as one published snapshot and return it."""
-        run_id = new_run_id()
-        self.store.stage("bars", self.current_bars(), run_id)
-        self.store.publish(run_id, ["bars"])
-        return self.store.read("bars", run_id)
+    def publish(self, months: list[str]) -> None:
+        """Publish the bars with ``months`` as they are now; the first time, the base bars come before them."""
+        if self.store.current_run("bars") is None:
+            self.store.write_and_publish({"bars": dedupe_bars(self.base.select(*BAR_COLUMNS))})
+        if months:
+            run_id = new_run_id()
+            listed = monthly.month_list(self.spark, self.store.path("bars", self.store.current_run("bars")))
+            monthly.stage_months(self.store, listed, months, lambda: self.merged(months), run_id)
+            self.store.publish(run_id, ["bars"])
+
+    def current(self) -> DataFrame:
+        """The bars as last published."""
+        if self.store.current_run("bars") is None:
+            self.publish([])
+        return self.store.read("bars")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -133,7 +139,7 @@ def run_drop_stream(spark: SparkSession, source: DataFrame, base_bars: DataFrame
         state.process(drops.type_lines(batch), batch_id)
 
     _run(source.select(*tables.BAR_DROPS_SCHEMA.fieldNames()), handle, checkpoint)
-    return state.compact()
+    return state.current()
 
 
 def payload_stream_source(spark: SparkSession, folder: str, pattern: str = "quote_payloads*.parquet",
@@ -157,4 +163,4 @@ def run_payload_stream(spark: SparkSession, source: DataFrame, base_bars: DataFr
         state.process(payloads.flatten(batch), batch_id)
 
     _run(source.select(*tables.QUOTE_PAYLOADS_SCHEMA.fieldNames()), handle, checkpoint)
-    return state.compact()
+    return state.current()

@@ -67,6 +67,7 @@ def test_payload_stream_matches_batch(spark, tmp_path):
     base, listings = tables.bars(spark, root), tables.listings(spark, root)
     out = sb.run_payload_stream(spark, sb.payload_stream_source(spark, str(src), max_files=1), base, listings,
                                 store, str(tmp_path / "ckpt"))
+    assert len(store.runs("bars")) == 4  # the base, and a readable version after each file
     expected, _ = ingest.apply_payloads(base, tables.quote_payloads(spark, root), listings)
     assert bars_rows(out) == bars_rows(expected)
 
