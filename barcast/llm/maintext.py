@@ -19,7 +19,8 @@ A null or empty page has an empty text.
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections import Counter
+from collections.abc import Container, Iterable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -54,6 +55,7 @@ SIGMA = 1.5
 THRESHOLD = 0.5
 #: An article or main element is the main region if it holds at least this share of the text in dense lines.
 SHARE = 0.9
+ARTICLES = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that can be the main region.
 REGIONS = frozenset("html body main article div section td".split())
@@ -79,9 +81,11 @@ OTHER, MARKED = 1, 2
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text parts, tags, link characters, open elements].
+    """Collects lines as [text parts, tags, link characters, innermost element].
 
-    Marked elements are left out, but for those that ``stays`` holds.
+    Elements are numbered in page order; 0 is the page.  Marked elements are left out, but for
+    those that ``stays`` holds.  Nothing here looks at all open elements, which can be as
+    many as the page has tags.
     """
 
     def __init__(self, stays: Container[int] = ()):
@@ -92,6 +96,8 @@ class _Lines(HTMLParser):
         self.open = []  # (tag, number, why it is left out: OTHER, MARKED or 0)
         self.count = 0
         self.tags = ["html"]
+        self.parents = [0]
+        self.open_tags = Counter()
         self.lines = []
         self._new_line()
 
@@ -120,8 +126,9 @@ class _Lines(HTMLParser):
         if tag not in VOID:
             self.count += 1
             left_out = self.open[-1][2] if self.open else 0
-            in_article = any(t in ("article", "main") for t, _, _ in self.open)
+            in_article = self.open_tags["article"] or self.open_tags["main"]
             self.tags.append(tag)
+            self.parents.append(self.open[-1][1] if self.open else 0)
             values = dict(attrs)
             if left_out != OTHER and _is_other(tag, values, in_article):
                 left_out = OTHER
@@ -129,6 +136,7 @@ class _Lines(HTMLParser):
                 self.marked[self.count] = marks
                 left_out = left_out if self.count in self.stays else MARKED
             self.open.append((tag, self.count, left_out))
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -136,13 +144,13 @@ class _Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            self._close(at)
+        if self.open_tags[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def _close(self, at):
         if any(t in BLOCKS for t, _, _ in self.open[at:]):
             self._end_line()
+        self.open_tags.subtract(t for t, _, _ in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data):
@@ -150,12 +158,29 @@ class _Lines(HTMLParser):
             self.marked_chars += len(data.strip()) if self.open[-1][2] == MARKED else 0
             return
         if self.line[3] is None:
-            self.line[3] = tuple(n for _, n, _ in self.open)
+            self.line[3] = self.open[-1][1] if self.open else 0
         self.line[0].append(data)
-        if any(t == "a" for t, _, _ in self.open):
+        if self.open_tags["a"]:
             self.line[2] += len(data)
 
 
+    def within(self, tags: Container[str]) -> list[bool]:
+        """Whether each element is one of ``tags`` or stands in one."""
+        flags = []
+        for tag, parent in zip(self.tags, self.parents):
+            flags.append(bool(flags) and (tag in tags or flags[parent]))
+        return flags
+
+    def totals(self, own: Iterable[tuple[int, int]]) -> list[int]:
+        """Per element, the sum of the (element, value) pairs in it."""
+        sums = [0] * len(self.tags)
+        for element, value in own:
+            sums[element] += value
+        for element in range(self.count, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
+
 def _dense(lines: list[tuple]) -> np.ndarray:
     """Which lines have a smoothed text-to-tag ratio above the threshold."""
     ratio = np.array([max(len(text) - links, 0) / tags for text, tags, links, _ in lines])
@@ -166,22 +191,18 @@ def _dense(lines: list[tuple]) -> np.ndarray:
 
 
 def _read(html: str, stays: Container[int] = ()) -> tuple[_Lines, list[tuple]]:
-    """The parser after the page, and the page's lines as (text, tags, link characters, open elements)."""
+    """The parser after the page, and the page's lines as (text, tags, link characters, innermost element)."""
     parser = _Lines(stays)
     parser.feed(html)
     parser.close()
     parser._end_line()
-    return parser, [(text, tags, links, inside or ()) for parts, tags, links, inside in parser.lines
+    return parser, [(text, tags, links, inside or 0) for parts, tags, links, inside in parser.lines
                     if (text := " ".join("".join(parts).split()))]
 
 
-def _held(lines: list[tuple], dense: np.ndarray) -> dict[int, int]:
-    """Characters of dense lines in each element; 0 is the page."""
-    held = {0: 0}
-    for (text, _, _, inside), is_dense in zip(lines, dense):
-        for element in (0, *inside) if is_dense else ():
-            held[element] = held.get(element, 0) + len(text)
-    return held
+def _held(parser: _Lines, lines: list[tuple], dense: np.ndarray) -> list[int]:
+    """Characters of dense lines in each element."""
+    return parser.totals((inside, len(text)) for (text, _, _, inside), is_dense in zip(lines, dense) if is_dense)
 
 
 def _wrappers(html: str, rest: _Lines, rest_lines: list[tuple]) -> set[int]:
@@ -189,30 +210,31 @@ def _wrappers(html: str, rest: _Lines, rest_lines: list[tuple]) -> set[int]:
     page, lines = _read(html, range(1, rest.count + 1))
     if not lines:
         return set()
-    held = _held(lines, _dense(lines))
-    has_article = any(rest.tags[e] in ("article", "main") for _, _, _, inside in rest_lines
-                      if not any(rest.tags[e] in HEADINGS for e in inside) for e in inside)
+    held = _held(page, lines, _dense(lines))
+    in_heading, in_article = rest.within(HEADINGS), rest.within(ARTICLES)
+    has_article = any(in_article[inside] and not in_heading[inside] for _, _, _, inside in rest_lines)
 
     def stays(element: int, words: frozenset[str]) -> bool:
         if COMMENTS & words:
             return held[element] == held[0] and not has_article
         return not (words <= MARKS and has_article)
 
-    return {e for e, words in page.marked.items() if 2 * held.get(e, 0) > held[0] and stays(e, words)}
+    return {e for e, words in page.marked.items() if 2 * held[e] > held[0] and stays(e, words)}
 
 
-def _region(lines: list[tuple], tags: list[str]) -> int:
+def _region(parser: _Lines, lines: list[tuple]) -> int:
     """The element that holds the main text; 0 is the page."""
+    tags, in_heading = parser.tags, parser.within(HEADINGS)
     dense = _dense(lines)
-    held = _held(lines, dense)
+    held = _held(parser, lines, dense)
     # a line of links beside dense lines is none of the text, nor is a heading that links follow
     prose = [*(2 * links < len(text) for text, _, links, _ in lines), False]
     needed = [inside for n, (_, _, _, inside) in enumerate(lines) if prose[n] and (
-        dense[n] or prose[n + 1] and any(tags[e] in HEADINGS for e in inside))] or [inside for _, _, _, inside in lines]
-    # the elements around the first and the last of the sorted paths are around all of them
-    around = [a for a, b in zip(min(needed), max(needed)) if a == b and tags[a] in REGIONS]
-    articles = [e for e in around if tags[e] in ("article", "main")] or [
-        e for e in held if tags[e] in ("article", "main") and held[e] >= SHARE * held[0]]
+        dense[n] or prose[n + 1] and in_heading[inside])] or [inside for _, _, _, inside in lines]
+    found = parser.totals((inside, 1) for inside in needed)
+    around = [e for e in range(1, len(tags)) if found[e] == len(needed) and tags[e] in REGIONS]
+    articles = [e for e in around if tags[e] in ARTICLES] or [
+        e for e in range(1, len(tags)) if tags[e] in ARTICLES and held[e] and held[e] >= SHARE * held[0]]
     return max(articles or around, default=0)
 
 
@@ -224,8 +246,11 @@ def main_text(html: str | None) -> str:
             parser, lines = _read(html, stays)
     if not lines:
         return ""
-    region = _region(lines, parser.tags)
-    return "\n".join(text for text, _, _, inside in lines if region == 0 or region in inside)
+    region = _region(parser, lines)
+    found = [False] * len(parser.tags)
+    for element, parent in enumerate(parser.parents):
+        found[element] = element == region or found[parent]
+    return "\n".join(text for text, _, _, inside in lines if found[inside])
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:
