@@ -105,9 +105,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     sample = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled"), F.col(label_col).alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_labelled))
     # the sample is chosen before any text is read, so it is small enough to go to the documents
-    texts = landed(docs.join(small_side(landed(sample)), docs[id_col] == F.col("labelled"))
-                   .select(F.xxhash64("labelled").alias("order"), F.xxhash64(docs[text_col]).alias("text_order"), "label",
-                           docs[text_col].alias("text")))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = landed(docs.join(small_side(landed(sample)), F.col("id") == F.col("labelled"))
+                   .select(F.xxhash64("labelled").alias("order"), F.xxhash64("text").alias("text_order"), "label", "text"))
 
     def by_label(reader: Callable[[], Callable[[str | None], list]], kind: pa.DataType, sql_type: str) -> list[list]:
         """What a reader, made in each task, gives for the texts of each label, always in the same order."""
