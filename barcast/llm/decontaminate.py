@@ -14,11 +14,13 @@ searched in three steps, the later ones only where the earlier ones leave someth
 Letters are compared in lower case, and any white space counts as a space.  The
 passages are a stated set that does not grow with the documents: they are indexed in
 blocks of bounded size, and every block is searched over all documents.  Null or empty
-texts hold nothing; passages with fewer than q characters match nothing.
+texts hold nothing.  Passages with fewer than q characters are too short for the lemma and for
+edits: they are found where they stand as they are, between characters that aren't part of a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +43,11 @@ def characters(text: str) -> np.ndarray:
     return np.where((chars < 32) | (chars == 0xA0), np.uint32(32), chars)
 
 
+def plain(text: str) -> str:
+    """``text`` as ``characters`` has it."""
+    return characters(text).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of two hashes, for each place that both reach."""
     mixed = left[:len(right)] * np.uint32(0x9E3779B1) + right
@@ -75,6 +82,8 @@ class PassageIndex:
     """The q-grams of a block of passages."""
 
     def __init__(self, passages: list[tuple[int, str]], edit_share: float):
+        short = [(key, plain(text or "").strip()) for key, text in passages if len(text or "") < Q]
+        self.short = [(key, re.compile(rf"(?<!\w){re.escape(text)}(?!\w)")) for key, text in short if text]
         passages = [(key, characters(text)) for key, text in passages if len(text or "") >= Q]
         self.keys = [key for key, _ in passages]
         self.chars = [chars for _, chars in passages]
@@ -115,6 +124,13 @@ class PassageIndex:
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(passage key, start, end, edits) of each passage in ``text``, once per band of diagonals it fills."""
+        found = self._find_long(text)
+        if self.short and text:
+            low = plain(text)
+            found += [(key, *place.span(), 0) for key, pattern in self.short for place in pattern.finditer(low)]
+        return found
+
+    def _find_long(self, text: str | None) -> list[tuple[int, int, int, int]]:
         if len(text or "") < Q or not self.keys:
             return []
         chars = characters(text)
