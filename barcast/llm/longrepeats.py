@@ -188,7 +188,7 @@ def _settle(places: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     place = F.struct("mark", "first", "last", "anchor")
     contents = written(places.groupBy("core", "together").agg(F.count("*").alias("places"), F.max(place).alias("place")), folder)
     repeated = places.join(contents.where("places > 1"), ["core", "together"], "left_semi").select("mark", "first", "last")
-    differ = contents.groupBy("core").agg(F.count("*").alias("contents")).where("contents > 1")
+    differ = written(contents.groupBy("core").agg(F.count("*").alias("contents")).where("contents > 1"), folder)
     return repeated, contents.join(differ, "core", "left_semi").select("place.*")
 
 
@@ -200,7 +200,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     family = SuffixFamily(spark)
     for n in range(batches):
         family.add(anchors.where(F.pmod("mark", F.lit(batches)) == n).select(F.col("core").alias("gram")))
-    met = written(anchors.join(family.shared().withColumnRenamed("gram", "core"), "core", "left_semi"), folder)
+    shared = written(family.shared().select(F.col("gram").alias("core")), folder)  # a written table lets Spark split frequent anchors
+    met = written(anchors.join(shared, "core", "left_semi"), folder)
     repeated, examples = _settle(met, folder)
 
     asked = landed(examples.groupBy("mark").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("places")))

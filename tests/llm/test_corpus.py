@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -137,6 +138,24 @@ def test_main_text_in_several_elements(page, text):
     assert maintext.main_text(f"<body>{page}</body>") == text
 
 
+@pytest.mark.parametrize("line", ["<div>some words of text here ", "<div class=ad>some words</p></b> "])
+def test_main_text_takes_time_in_proportion_to_length(line):
+    seconds = []
+    for lines in (8_000, 64_000):
+        began = time.perf_counter()
+        maintext.main_text(line * lines)
+        seconds.append(time.perf_counter() - began)
+    assert seconds[1] < 24 * seconds[0]  # 64 times if all open elements were looked at
+
+
+def test_pages_of_odd_rows(spark):
+    rows = [(1, "u", "<p>One line of text", 1), (1, "u", "<p>One line of text", 1), (None, None, None, 2), (2, "v", "", 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = [(r["page_id"], r["text"], r["n_chars"]) for r in maintext.extract_main_text(pages).collect()]
+    assert got == [(1, "One line of text", 16), (1, "One line of text", 16), (None, "", 0), (2, "", 0)]
+    assert maintext.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_secrets_match_python(docs, spark):
     # made-up credentials
     texts = [(1, "x token: abcdef1 secret=ab password = 'hunter22'"), (2, "AKIA" + "A1" * 8 + " " + "0f" * 12), (3, None),
@@ -193,6 +212,18 @@ def test_passages_with_edits():
     assert index.find(passage[:40]) == index.find(None) == []
 
 
+def test_short_passages_and_odd_tables(spark):
+    index = decontaminate.PassageIndex([(1, "Is it 4?"), (2, " "), (3, None), (4, "yes")], 0.06)
+    assert index.find("He asked: is it\t4? Yes, eyes") == [(1, 10, 18, 0), (4, 19, 22, 0)]
+    assert index.find("") == index.find(None) == index.find("polyester") == []
+    docs = spark.createDataFrame([(1, "yes, it is", 1), (1, "yes, it is", 1), (None, "no", 2), (3, None, 3)], "doc_id long, text string, item_id int")
+    items = spark.createDataFrame([(4, "yes", "x")], "item_id long, text string, doc_id string")
+    assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [None, 3]
+    assert decontaminate.find_passages(docs, items).count() == 2
+    assert decontaminate.drop_contaminated(docs, items.where("false")).count() == 4
+    assert decontaminate.drop_contaminated(docs.where("false"), items).count() == 0
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rows = [(1, "a b c d e f g h i j\nx\n\nlone line"), (2, "a b c d e f g h i k\nX\na b c z"), (3, None), (4, "j i h g f e d c b a\nq")]
     got = {(r["id"], r["line"]) for r in linededup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
@@ -234,6 +265,15 @@ def test_quality_without_labels(docs, spark):
     assert [r[0] for r in docs.select(quality.quality_score(F.col("text"), model)).distinct().collect()] == [0.5]
 
 
+def test_quality_with_clashing_columns(spark):
+    rows = [(n, f"{'good' if n % 2 else 'bad'} text number {n}", n % 2, "x", 0.5) for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, label string, labelled double")
+    docs = docs.select("*", *(F.lit(1).alias(c) for c in ("id", "order", "text_order")))
+    model = quality.fit_quality(docs, docs.select("doc_id", "quality", "label", "labelled"))
+    assert docs.where(quality.quality_score(F.col("text"), model).between(0, 1)).count() == 40
+    assert docs.where("false").select(quality.quality_score(F.col("text"), model)).count() == 0
+
+
 def test_quality_learns_from_whole_texts(spark):
     """Texts that differ only after a long common start: the made-up words at their ends reach the dictionaries."""
     ends = ["bad ending words ", "good closing words "]
