@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from barcast.functions.market import business_day_after, round_cents
 from barcast.operators.asof import with_latest
+from barcast.operators.returns import by_symbol, defined_returns
 
 LOG_KEY = ["date", "config", "symbol", "n_days_backward", "n_days_forward"]
 
@@ -133,17 +134,19 @@ def logged_prices(log: DataFrame, bars: DataFrame) -> DataFrame:
                     (F.col("anchor_close") * F.exp(so_far)).alias("price"), "anchor_date", "anchor_close"))
 
 
-def realized_errors(log: DataFrame, bars: DataFrame) -> DataFrame:
+def realized_errors(log: DataFrame, bars: DataFrame, keep_return: bool = False) -> DataFrame:
     """One row per anchored log row and horizon with ``err`` = forecast return minus realized return.
 
     ``err`` is null where the forecast or the bar is missing; a row without forecasts has a single null.
+    With ``keep_return``, the realized return stays as ``ret``.
     """
     usable = usable_bars(bars)
     forecasts = F.slice("value", 1, F.greatest(F.least("n_days_forward", F.size("value")), F.lit(0)))
     a = anchor(log, usable).select(*log.columns, "anchor_idx", F.posexplode_outer(forecasts).alias("i", "p")).drop("value")
     rets = usable.select("symbol", F.col("idx").alias("at"), "ret")
     return (a.withColumn("at", F.col("anchor_idx") + F.col("i") + 1).join(rets, ["symbol", "at"], "left")
-            .withColumn("h", F.col("i") + 1).withColumn("err", F.col("p") - F.col("ret")).drop("at", "i", "p", "ret", "anchor_idx"))
+            .withColumn("h", F.col("i") + 1).withColumn("err", F.col("p") - F.col("ret"))
+            .drop("at", "i", "p", "anchor_idx", *([] if keep_return else ["ret"])))
 
 
 def realized_accuracy(log: DataFrame, bars: DataFrame) -> DataFrame:
@@ -178,6 +181,33 @@ def model_scorecard(log: DataFrame, bars: DataFrame) -> DataFrame:
         F.avg(F.col("err") * F.col("err")).alias("mse"), F.avg(F.abs("err")).alias("mae"))
 
 
+def with_naive(log: DataFrame, bars: DataFrame) -> DataFrame:
+    """Log rows with ``naive``: the mean close return of the last n_days_backward return rows dated on or before their date.
+
+    Rows with too few such rows are left out.  The means are differences of running sums, so a long history costs no more.
+    """
+    rows = by_symbol()
+    rets = defined_returns(bars).select("symbol", "date", F.row_number().over(rows).alias("idx"), F.sum("close_r").over(rows).alias("total"))
+    found = with_latest(log.where("n_days_backward > 0 and symbol is not null"), rets, ["symbol"], "date")
+    found = found.select(*log.columns, F.col("found.total").alias("total"), (F.col("found.idx") - F.col("n_days_backward")).alias("before"))
+    start = rets.select("symbol", F.col("idx").alias("before"), F.col("total").alias("earlier"))
+    return (found.where("before >= 0").join(start, ["symbol", "before"], "left")
+            .withColumn("naive", (F.col("total") - F.coalesce("earlier", F.lit(0.0))) / F.col("n_days_backward")).drop("total", "before", "earlier"))
+
+
+def against_naive(log: DataFrame, groups: DataFrame, bars: DataFrame) -> DataFrame:
+    """Mean absolute errors of each canonical model and of the naive forecast over the same realized pairs.
+
+    ``log`` has the column ``naive``; ``groups`` are the ``config_groups`` of the whole log.
+    """
+    errs = realized_errors(log, bars, keep_return=True).where("err is not null")
+    j = errs.join(groups.select("config", "representative"), "config")
+    off = j.groupBy("representative", "n_days_backward", "n_days_forward").agg(
+        F.count("*").alias("n"), F.countDistinct("symbol").alias("n_symbols"),
+        F.avg(F.abs("err")).alias("model_mae"), F.avg(F.abs(F.col("naive") - F.col("ret"))).alias("naive_mae"))
+    return off.withColumn("beats", F.col("model_mae") < F.col("naive_mae"))
+
+
 def append_new(log: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming rows whose key is not yet logged, with fresh ids above every existing id.
 

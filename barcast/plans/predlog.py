@@ -15,7 +15,7 @@ from barcast.operators.validate import parse_requests
 from barcast.plans.forecast import BUSINESS_DAY_SQL
 from barcast.plans.ingest import VALIDATE_FORECAST_REQUESTS_SQL
 from barcast.sources import tables
-from barcast.sources.store import read_if_written, Store
+from barcast.sources.store import Store, new_run_id
 
 LOG_COLUMNS = ["id", "date", "config", "symbol", "n_days_backward", "n_days_forward", "value"]
 NAIVE_CONFIG = '{"model": "naive"}'
@@ -24,19 +24,26 @@ APPENDS = "prediction_log_appends"
 
 def current_log(spark: SparkSession, root: str, store: Store) -> DataFrame:
     """The stored log plus every batch appended to it through the store."""
+    return _log_with(spark, root, store, store.parts(APPENDS))
+
+
+def _log_with(spark: SparkSession, root: str, store: Store, parts: list[str]) -> DataFrame:
     base = tables.predictions(spark, root).select(*LOG_COLUMNS)
-    added = read_if_written(spark, f"{store.root}/{APPENDS}")
-    if added is None:
-        return base
-    return base.unionByName(added.select(*LOG_COLUMNS))
+    added = [store.path(APPENDS, run_id) for run_id in parts]
+    return base.unionByName(spark.read.schema(base.schema).parquet(*added)) if added else base
 
 
 def append_to_log(spark: SparkSession, root: str, incoming: DataFrame, store: Store) -> DataFrame:
-    """Append incoming rows whose key is new; existing rows are never rewritten.  Returns the whole log."""
-    log = current_log(spark, root, store)
-    fresh = pl.append_new(log, incoming)
-    fresh.write.mode("append").parquet(f"{store.root}/{APPENDS}")
-    return current_log(spark, root, store)
+    """Append incoming rows whose key is new; existing rows are never rewritten.  Returns the whole log.
+
+    Each append claims the next place in the log.  A writer that finds it taken reads what the other one
+    wrote and tries again, so two appends at the same time log each key once.
+    """
+    while True:
+        parts, run_id = store.parts(APPENDS), new_run_id()
+        store.stage(APPENDS, pl.append_new(_log_with(spark, root, store, parts), incoming), run_id)
+        if store.claim(APPENDS, len(parts), run_id):
+            return current_log(spark, root, store)
 
 
 def naive_batch(bars: DataFrame, run_date: str, backward: int = BACKWARD, forward: int = FORWARD) -> DataFrame:
@@ -87,6 +94,17 @@ def logged_model_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return pl.model_scorecard(tables.predictions(spark, root), tables.bars(spark, root))
 
 
+def served_models_against_naive(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Whether each model in the log beats the naive forecast for the same days; the naive forecasts are logged beside it."""
+    store = Store.for_source(spark, root, store)
+    bars, served = tables.bars(spark, root), tables.predictions(spark, root)
+    log = pl.with_naive(served.where(F.col("config") != NAIVE_CONFIG), bars)
+    incoming = log.select("date", F.lit(NAIVE_CONFIG).alias("config"), "symbol", "n_days_backward", "n_days_forward",
+                          F.array_repeat("naive", F.col("n_days_forward")).alias("value")).distinct()
+    append_to_log(spark, root, incoming, store)
+    return pl.against_naive(log, pl.config_groups(served), bars)
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _ANCHOR = """

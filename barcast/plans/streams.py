@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.sources import tables
 from barcast.sources.store import Store
 from barcast.streaming import bars as sb
+from barcast.streaming.requests import run_request_stream
 
 
 # Version of the landed-row layout; state written under another layout is never mixed in.
@@ -37,3 +38,10 @@ def stream_quote_payloads(spark: SparkSession, root: str, store: Store | None =
     source = sb.table_stream(spark, root, "quote_payloads", tables.QUOTE_PAYLOADS_SCHEMA)
     return sb.run_payload_stream(spark, source, tables.bars(spark, root), tables.listings(spark, root), st,
                                  f"{st.root}/checkpoint")
+
+
+def stream_linear_forecasts(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Linear forecasts for the day counts of every forecast request, each distinct request answered once."""
+    st = _stream_store(spark, root, "forecast-requests", store)
+    source = sb.table_stream(spark, root, "forecast_requests", tables.FORECAST_REQUESTS_SCHEMA)
+    return run_request_stream(spark, source, tables.bars(spark, root), st, f"{st.root}/checkpoint")

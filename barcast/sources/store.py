@@ -23,6 +23,7 @@ import datetime as _dt
 import hashlib
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,35 @@ class Store:
         rows = [] if log is None else log.where(F.col("table") == table).select("run_id", "published_at").distinct().collect()
         return [r["run_id"] for r in sorted(rows, key=lambda r: (r["published_at"], r["run_id"]))]
 
+    def claim(self, table: str, number: int, run_id: str) -> bool:
+        """Make ``run_id`` the ``number``-th part of ``table``, unless another writer has that place already.
+
+        The claim is a file that only one writer can create, as the file system guarantees.
+        """
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_parts/{table}/{number:08}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        try:
+            out = files.create(path, False)
+        except Py4JJavaError as error:
+            if files.exists(path):
+                return False
+            raise error
+        out.write(bytearray(run_id.encode()))
+        out.close()
+        return True
+
+    def parts(self, table: str) -> list[str]:
+        """The runs that hold the parts of ``table``, in order."""
+        claims = self.spark.read.format("binaryFile")
+        try:
+            rows = claims.load(f"{self.root}/_parts/{table}").select("path", "content").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return [bytes(r["content"]).decode() for r in sorted(rows, key=lambda r: r["path"])]
+
     def read_all(self, table: str) -> DataFrame:
         """The rows of all published runs of ``table`` together."""
         return self.spark.read.parquet(*(self.path(table, run_id) for run_id in self.runs(table)))
