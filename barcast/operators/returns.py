@@ -71,6 +71,20 @@ def return_features(bars: DataFrame, forward: int = FORWARD) -> DataFrame:
     return add_targets(defined_returns(bars), forward)
 
 
+def feature_changes(old_bars: DataFrame, new_bars: DataFrame, symbols: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """The return features that differ between two versions of the bars of ``symbols`` (symbol).
+
+    ``change`` is added, removed or changed; the other columns hold the new row, null if removed.  A bar also
+    affects the row after it and the targets before it, so whole histories are compared, but only those of ``symbols``.
+    """
+    keys, values = ["symbol", "date"], ["close", *FEATURES, *target_columns()]
+    old, new = (return_features(bars.join(symbols, "symbol", "left_semi")) for bars in (old_bars, new_bars))
+    both = new.select(*keys, F.struct(*values).alias("new")).join(old.select(*keys, F.struct(*values).alias("old")), keys, "full_outer")
+    differs = F.greatest(*(F.abs(F.col(f"new.{v}") - F.col(f"old.{v}")) for v in values)) > tolerance
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differs, "changed")
+    return both.select(*keys, change.alias("change"), *(f"new.{v}" for v in values)).where("change is not null")
+
+
 def quantile_bounds(features: DataFrame, lower_q: float = LOWER_Q, upper_q: float = UPPER_Q) -> DataFrame:
     """Exact, linearly interpolated lower and upper quantiles of each feature per symbol."""
     aggs = [F.count(F.lit(1)).alias("n")]

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.market import FEATURES
+from barcast.functions.market import FEATURES, PRICE_COLUMNS
 from barcast.operators import indicators
 from barcast.operators import returns as ops
-from barcast.sources import tables
-from barcast.sources.store import Store
+from barcast.plans import ingest
+from barcast.sources import monthly, tables
+from barcast.sources.store import Store, new_run_id
 
 FEATURE_COLUMNS = ["symbol", "date", "close", *FEATURES, *ops.target_columns(5)]
 
@@ -91,6 +92,41 @@ def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
     return indicators.technical_indicators(tables.bars(spark, root))
 
 
+FEATURE_TABLE = "return_features"
+
+
+def update_return_features(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Apply vendor bar lines and bring the stored return features up to date; returns the features that changed.
+
+    Only symbols with a new or corrected bar are computed again, and only months with a change are written.
+    """
+    store = Store.for_source(spark, root, store)
+    old = tables.bars(spark, root)
+    new = ingest.ingest_bar_drops(spark, root, store)
+    lines = store.read("drop_lines").where(F.size("reasons") == 0).select("symbol", "date").distinct()
+    values = F.struct(*PRICE_COLUMNS)
+    before = lines.join(old.select("symbol", "date", values.alias("old")), ["symbol", "date"], "left")
+    touched = (before.join(new.select("symbol", "date", values.alias("new")), ["symbol", "date"])
+               .where(~F.col("old").eqNullSafe(F.col("new"))).select("symbol").distinct())
+
+    first, second = new_run_id(), new_run_id()
+    if store.current_run(FEATURE_TABLE) is None:
+        features = ops.return_features(old)
+        months = [r["month"] for r in features.select(monthly.month_of().alias("month")).distinct().collect()]
+        monthly.stage_months(store, [], months, lambda: features, first, FEATURE_TABLE)
+        store.publish(first, [FEATURE_TABLE])
+    changes = store.stage_and_read("feature_changes", ops.feature_changes(old, new, touched), second)
+    months = [r["month"] for r in changes.select(monthly.month_of().alias("month")).distinct().collect()]
+
+    def changed(rows: DataFrame) -> DataFrame:
+        kept = rows.join(changes.select("symbol", "date"), ["symbol", "date"], "left_anti")
+        return kept.unionByName(changes.where("change != 'removed'").select(*rows.columns))
+
+    monthly.stage_changes(store, FEATURE_TABLE, store.path(FEATURE_TABLE, store.current_run(FEATURE_TABLE)), months, changed, second)
+    store.publish(second, [FEATURE_TABLE, "feature_changes"])
+    return changes
+
+
 def latest_inference_window(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's most recent 100 untrimmed return rows as the forecasting input."""
     return ops.latest_window(tables.bars(spark, root))

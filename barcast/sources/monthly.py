@@ -9,6 +9,7 @@ hold one list, so they see all months of one version, whatever is written meanwh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,18 +52,18 @@ def month_list(spark: SparkSession, path: str) -> list[tuple[str | None, str]]:
 
 
 def _read(spark: SparkSession, listed: list[tuple[str | None, str]], only: list[str] | None = None) -> DataFrame:
-    written = {month: path for month, path in listed if month is not None}
-    base = tables.typed(spark.read.parquet(*(path for month, path in listed if month is None)), "bars")
-    base = base.where(~F.coalesce(in_months(list(written)), F.lit(False)))
-    if only is not None:
-        base = base.where(in_months(only))
-        written = {month: written[month] for month in only if month in written}
-    base = dedupe_bars(base)
+    written = {month: path for month, path in listed if month is not None and (only is None or month in only)}
+    rest = [path for month, path in listed if month is None]
+    if not rest:  # every month has its own folder
+        return spark.read.parquet(*(written.values() or [path for _, path in listed[:1]])).where(F.lit(bool(written)))
+    base = tables.typed(spark.read.parquet(*rest), "bars")
+    base = base.where(~F.coalesce(in_months([month for month, _ in listed if month is not None]), F.lit(False)))
+    base = dedupe_bars(base if only is None else base.where(in_months(only)))
     return base.unionByName(spark.read.schema(base.schema).parquet(*written.values())) if written else base
 
 
 def read_months(snapshot: DataFrame) -> DataFrame:
-    """The bars of a snapshot that is a month list."""
+    """The rows of a snapshot that is a month list."""
     return _read(snapshot.sparkSession, [tuple(r) for r in snapshot.collect()])
 
 
@@ -74,14 +75,21 @@ def stage_upsert(store, source: str, incoming: DataFrame, run_id: str) -> None:
     stage_months(store, listed, months, lambda: upsert(_read(spark, listed, months), incoming, ["date", "symbol"]), run_id)
 
 
-def stage_months(store, listed: list[tuple[str | None, str]], months: list[str], rows, run_id: str) -> None:
+def stage_changes(store, table: str, source: str, months: list[str], change: Callable[[DataFrame], DataFrame], run_id: str) -> None:
+    """Stage ``table`` as of ``source``, a path of a month list, after ``change`` to the rows of ``months``."""
+    listed = month_list(store.spark, source)
+    stage_months(store, listed, months, lambda: change(_read(store.spark, listed, months)), run_id, table)
+
+
+def stage_months(store, listed: list[tuple[str | None, str]], months: list[str], rows: Callable[[], DataFrame], run_id: str,
+                 table: str = "bars") -> None:
     """Write the rows that ``rows()`` gives for ``months`` and stage ``listed`` with them in place of the old ones."""
     new = {}
     if months:
-        folder = f"{store.root}/bars_by_month/run={run_id}"
+        folder = f"{store.root}/{table}_by_month/run={run_id}"
         (rows().withColumn("month", month_of()).hint("rebalance", "month")
          .write.mode("overwrite").partitionBy("month").parquet(folder))
         held = store.spark.read.schema("month string").parquet(folder).distinct().collect()
         new = {r["month"]: f"{folder}/month={r['month']}" for r in held}
     entries = [(m, p) for m, p in listed if m not in months] + list(new.items())
-    store.stage("bars", store.spark.createDataFrame(entries, MONTH_LIST).coalesce(1), run_id)
+    store.stage(table, store.spark.createDataFrame(entries, MONTH_LIST).coalesce(1), run_id)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from barcast.functions.market import business_day_after, round_cents
 from barcast.operators import forecast as fc
 from barcast.operators import returns as ops
 from barcast.plans import features, forecast
+from barcast.sources.store import Store
 from compare import assert_same, duck
 from conftest import data_dir
 
@@ -174,3 +176,33 @@ def test_bounds_from_the_caller(spark):
     assert kept.count() == rows.where((F.col("symbol") == symbol) & (F.abs("close_r") < 0.01)).count() > 0
     samples = features.leak_free_training_samples(spark, root, bounds)
     assert samples.where(F.exists("x", lambda r: F.abs(r[3]) >= 0.01)).isEmpty()
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_feature_updates_match_full_runs(spark, store, tmp_path, sf):
+    root = data_dir(sf)
+    changes = features.update_return_features(spark, root, store)
+    old = {(r["symbol"], r["date"]): tuple(r)[2:] for r in features.return_features(spark, root).collect()}
+    new_bars = store.read("bars")
+    new = {(r["symbol"], r["date"]): tuple(r)[2:] for r in ops.return_features(new_bars).select(*features.FEATURE_COLUMNS).collect()}
+
+    def differs(key):
+        return any(abs(a - b) > 1e-12 for a, b in zip(old[key], new[key]))
+    want = {k: "added" for k in new.keys() - old.keys()} | {k: "removed" for k in old.keys() - new.keys()}
+    want |= {k: "changed" for k in new.keys() & old.keys() if differs(k)}
+    got = {(r["symbol"], r["date"]): r for r in changes.collect()}
+    assert {k: r["change"] for k, r in got.items()} == want and want
+    assert all(tuple(r)[3:] == (new[k] if k in new else (None,) * 11) for k, r in got.items())
+
+    stored = {(r["symbol"], r["date"]): r for r in store.read(features.FEATURE_TABLE).collect()}
+    assert stored.keys() == new.keys()
+    first, second = store.runs(features.FEATURE_TABLE)
+    folders = [dict(map(tuple, spark.read.parquet(store.path(features.FEATURE_TABLE, run)).collect())) for run in (first, second)]
+    rewritten = {m for m, path in folders[1].items() if folders[0].get(m) != path}
+    assert rewritten <= {f"{d:%Y-%m}" for _, d in want} and rewritten < set(folders[1])
+
+    # on its own results the job finds nothing to change
+    for name in ("listings", "bar_drops"):
+        os.symlink(f"{root}/{name}.parquet", tmp_path / f"{name}.parquet")
+    new_bars.write.parquet(str(tmp_path / "bars.parquet"))
+    assert features.update_return_features(spark, str(tmp_path), Store(spark, str(tmp_path / "store"))).count() == 0
