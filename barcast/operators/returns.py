@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.market import FEATURES, PRICE_COLUMNS, log_return
+from barcast.operators.asof import with_latest
 
 BACKWARD = 100
 FORWARD = 5
@@ -58,6 +59,17 @@ def defined_returns(bars: DataFrame) -> DataFrame:
     return out.where(" AND ".join(f"{f} IS NOT NULL" for f in FEATURES))
 
 
+def adjusted_prices(bars: DataFrame, steps: DataFrame) -> DataFrame:
+    """Prices times the product of their symbol's ``steps`` (symbol, date, step) on all later dates, so that splits leave no jumps."""
+    later = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    # the nearest later step is the latest one when dates count backwards
+    ahead = steps.select("symbol", (-F.unix_date("date")).alias("back"), F.sum(F.log("step")).over(later).alias("total"))
+    found = with_latest(bars.withColumn("back", -F.unix_date("date") - 1), ahead, ["symbol"], "back", "left")
+    factor = F.exp(F.coalesce("found.total", F.lit(0.0)))
+    return found.select("date", "symbol", factor.alias("factor"),
+                        *((F.col(c).cast("double") * factor).alias(c) for c in ("open", "high", "low", "close")))
+
+
 def add_targets(rets: DataFrame, forward: int = FORWARD) -> DataFrame:
     """Add close_r1..close_rH (one-day close returns 1..H rows later) and drop rows lacking any."""
     w = by_symbol()

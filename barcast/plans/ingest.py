@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barcast.functions.text import clean_ws
 from barcast.operators import forecast as fc
 from barcast.operators import validate as val
+from barcast.operators.returns import adjusted_prices
 from barcast.operators.upsert import dedupe_bars, latest_per_key, upsert
 from barcast.operators.versions import bar_versions
 from barcast.sources import drops, fetch, monthly, pages, payloads, tables
@@ -181,6 +182,11 @@ def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
     return bar_versions(flatten_quote_payloads(spark, root))
 
 
+def adjusted_price_history(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Every symbol's prices after the payload refresh, without the jumps of splits and dividends."""
+    return adjusted_prices(ingest_quote_payloads(spark, root, store), payloads.adjustment_steps(tables.quote_payloads(spark, root)))
+
+
 def check_payload_rows(flat: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``reasons`` to flattened payload rows: unknown or too long symbol, negative value."""
     known = listings.select(F.col("symbol").alias("_known")).where(

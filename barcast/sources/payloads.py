@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.text import parse_decimal, parse_iso_date, parse_whole
@@ -11,8 +11,8 @@ SERIES_KEY = "Time Series (Daily)"
 THROTTLED_KEY = "Information"
 UNKNOWN_KEY = "Error Message"
 # Field names of one day in a payload's daily series.
-OPEN_FIELD, HIGH_FIELD, LOW_FIELD, CLOSE_FIELD, VOLUME_FIELD = (
-    "1. open", "2. high", "3. low", "4. close", "6. volume")
+OPEN_FIELD, HIGH_FIELD, LOW_FIELD, CLOSE_FIELD, ADJUSTED_FIELD, VOLUME_FIELD = (
+    "1. open", "2. high", "3. low", "4. close", "5. adjusted close", "6. volume")
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
@@ -50,6 +50,30 @@ def classify(payloads: DataFrame) -> DataFrame:
     return out.drop("_keys")
 
 
+def days(payloads: DataFrame) -> DataFrame:
+    """One row per (payload, date) of every ``ok`` payload, with the day's fields as texts in the map ``f``.
+
+    Keys are stripped and must parse as ``yyyy-MM-dd``; when two keys give one date the key that sorts first wins.
+    """
+    ok = classify(payloads).where(F.col("status") == "ok")
+    e = ok.select("payload_id", "fetched_at", "symbol", F.explode("_series").alias("key", "day"))
+    e = e.withColumn("date", parse_iso_date(F.col("key"))).where(F.col("date").isNotNull())
+    g = e.groupBy("payload_id", "fetched_at", "symbol", "date").agg(F.min_by("day", "key").alias("day"))
+    return g.withColumn("f", F.from_json("day", "map<string,string>")).drop("day")
+
+
+def adjustment_steps(payloads: DataFrame) -> DataFrame:
+    """(symbol, date, step): how the ratio of adjusted close to close changed from the day before, by the newest payload that tells.
+
+    Days without both prices above zero are passed over.
+    """
+    close, adjusted = (parse_decimal(F.col("f")[field], "double") for field in (CLOSE_FIELD, ADJUSTED_FIELD))
+    ratios = (days(payloads).withColumn("ratio", F.when((close > 0) & (adjusted > 0), adjusted / close)).where("ratio is not null"))
+    before = F.lag("ratio").over(Window.partitionBy("payload_id", "fetched_at", "symbol").orderBy("date"))
+    steps = ratios.withColumn("step", before / F.col("ratio")).where("step is not null")
+    return steps.groupBy("symbol", "date").agg(F.max_by("step", F.struct("fetched_at", "payload_id")).alias("step"))
+
+
 def flatten(payloads: DataFrame) -> DataFrame:
     """One typed bar per (payload, date) of every ``ok`` payload.
 
