@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.operators import peers
 from barcast.operators import profile as pf
 from barcast.operators import returns as ops
 from barcast.plans.features import RETURN_FEATURES_SQL
@@ -58,6 +59,11 @@ def sector_return_summary(spark: SparkSession, root: str) -> DataFrame:
         g["gics"], "n_symbols", "n_rows", "mean_close_r", "stddev_close_r", "median_close_r")
 
 
+def correlated_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten symbols whose daily returns moved most closely with each symbol's over the latest year."""
+    return peers.correlated_peers(tables.bars(spark, root))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _LONG = f"""
