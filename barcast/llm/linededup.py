@@ -18,7 +18,8 @@ in their own block, and those still without a match in all others.
 
 Rarity comes from counts of all words of all documents in a fixed number of hashed
 counters.  Sharing a counter changes the order, not the result, because every line uses
-the same order.
+the same order.  A word whose counter stands at one is in a single line, so nothing can
+meet by it and it is left out.
 
 Null and empty texts have no lines; blank lines always stay.
 """
@@ -36,7 +37,8 @@ from pyspark.sql import functions as F
 from barcast.llm.shared import small_side, written
 
 SIMILARITY = 0.8
-COUNTERS = 1 << 16
+#: Hashed counters of words, a byte each where they are sent to the tasks.
+COUNTERS = 1 << 22
 #: Words of text that a task turns into sets at once.
 SLICE_WORDS = 1 << 20
 #: Lines of one rare word that one task compares with each other.
@@ -99,28 +101,46 @@ def line_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, LINES)
 
 
-def rarity(lines: DataFrame) -> np.ndarray:
-    """Rank of each of ``COUNTERS`` hashed counters by the number of lines with a word that it counts."""
-    counted = (lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(COUNTERS)).alias("counter"))
-               .agg(F.count("*").alias("n")))
+def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
-    for counter, n in counted.collect():  # at most COUNTERS rows
-        counts[counter] = n
-    return np.argsort(np.argsort(counts, kind="stable")).astype(np.int64)
+    for b in batches:
+        counts += np.bincount(b.column(0).flatten().to_numpy().view(np.uint32) % COUNTERS, minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    for at in range(0, len(used), SLICE_WORDS):
+        part = used[at:at + SLICE_WORDS]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["counter", "n"])
+
+
+def rarity(lines: DataFrame) -> np.ndarray:
+    """How common the words of each of ``COUNTERS`` hashed counters are: 0 for one line, then four steps per doubling."""
+    level = F.round(4 * F.log2(F.sum("n"))).cast("int")
+    counted = lines.select("words").mapInArrow(_task_counts, "counter int, n long").groupBy("counter").agg(level.alias("level"))
+    found = counted.where("level > 0").toArrow()  # at most COUNTERS rows of eight bytes
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
+    return levels
+
 
+def _rare_words(levels: np.ndarray, similarity: float, block_lines: int):
+    """Replaces the words of a line by its rare ones, rarest first, without the ``skipped`` first that no other line has.
 
-def _rare_words(ranks: np.ndarray, similarity: float):
-    """Replaces the words of a line by its rare ones, as numbers that sort from rare to common."""
+    A line is ``crowded`` if one of them may be in more than ``block_lines`` lines.
+    """
+    many = 4 * np.log2(block_lines) - 1
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = b.column("words").flatten().to_numpy().view(np.uint32).astype(np.int64)
             n = b.column("n").to_numpy().astype(np.int64)
             row = np.repeat(np.arange(len(n)), n)
-            ordered = np.sort(row << 32 | ranks[words % COUNTERS] << 16 | words >> 16)
+            ordered = np.sort(row << 40 | levels[words % COUNTERS].astype(np.int64) << 32 | words)
             rare = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
-            kept = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) < np.repeat(rare, n)
-            lists = _lists((ordered[kept] & 0xFFFFFFFF).astype(np.uint32).view(np.int32), rare)
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], lists], b.schema.names)
+            first = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) < np.repeat(rare, n)
+            kept = first & (ordered >> 32 & 0xFF > 0)
+            sizes = np.bincount(row[kept], minlength=len(n))
+            lists = _lists((ordered[kept] & 0xFFFFFFFF).astype(np.uint32).view(np.int32), sizes)
+            crowded = np.bincount(row[kept & (ordered >> 32 & 0xFF > many)], minlength=len(n)) > 0
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array((rare - sizes).astype(np.int32)), pa.array(crowded), lists],
+                                             [*b.schema.names[:-1], "skipped", "crowded", "rare"])
 
     return cut
 
@@ -139,7 +159,7 @@ def _candidates(similarity: float, most: int):
             i, j = looking, looking - back
             both = n[i] + n[j]
             needed = similarity * both / (1 + similarity) - 1e-9
-            shared = np.minimum(at[i], at[j]) + np.minimum(n[i] - at[i], n[j] - at[j])
+            shared = np.minimum(n[i] - at[i], n[j] - at[j])  # at most, if this is the first word that both have
             differing = np.bitwise_count(a[i] ^ a[j]).astype(np.int64) + np.bitwise_count(b[i] ^ b[j])
             fits = (shared >= needed) & (differing <= both - 2 * needed) & (key[i] != key[j])
             i, j = i[fits], j[fits]
@@ -180,10 +200,11 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def matched_sets(sets: DataFrame, lines: DataFrame, similarity: float, block_lines: int = BLOCK_LINES) -> DataFrame:
     """The sets (set_key) that match an earlier one."""
-    words = sets.select("*", F.posexplode("rare").alias("at", "word")).drop("rare")
-    split = small_side(written(words.groupBy("word").agg(F.ceil(F.count("*") / block_lines).cast("int").alias("blocks"))
+    words = (sets.select("*", F.posexplode("rare").alias("place", "word"))
+             .withColumn("at", F.col("skipped") + F.col("place")).drop("rare", "skipped", "place"))
+    split = small_side(written(words.where("crowded").groupBy("word").agg(F.ceil(F.count("*") / block_lines).cast("int").alias("blocks"))
                                .where("blocks > 1")))
-    words = (words.join(split, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    words = (words.drop("crowded").join(split, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .withColumn("block", F.pmod("set_key", F.col("blocks")).cast("int")))
     rows, most, matched = words.withColumn("looks", F.lit(True)), FIRST_LOOK, None
     while True:
@@ -210,12 +231,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    block_lines: int = BLOCK_LINES) -> DataFrame:
     """(id, line) of every line that an earlier line matches, lines counted from 0."""
     lines = written(line_sets(docs, id_col, text_col))
-    rare = lines.mapInArrow(_rare_words(rarity(lines), similarity), LINES).withColumnRenamed("words", "rare")
-    facts = ["n", "bits_a", "bits_b", "rare"]
-    sets = written(rare.groupBy("set_key").agg(F.min(F.struct("id", "line")).alias("first"), F.any_value(F.struct(*facts)).alias("set"))
-                   .select("set_key", "first.*", "set.*"))
-    matched = matched_sets(sets, lines, similarity, block_lines).withColumn("matched", F.lit(True))
-    firsts = sets.select("set_key", F.struct("id", "line").alias("first")).join(matched, "set_key", "left")
+    rare = lines.mapInArrow(_rare_words(rarity(lines), similarity, block_lines), LINES.replace("words", "skipped int, crowded boolean, rare"))
+    facts = ["n", "bits_a", "bits_b", "skipped", "crowded", "rare"]
+    sets = written(rare.groupBy("set_key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"),
+                                               F.any_value(F.struct(*facts)).alias("set"))
+                   .select("set_key", "first.*", "copies", "set.*"))
+    matched = matched_sets(sets.drop("copies"), lines, similarity, block_lines).withColumn("matched", F.lit(True))
+    firsts = (sets.select("set_key", F.struct("id", "line").alias("first"), "copies").join(matched, "set_key", "left")
+              .where("matched OR copies > 1").drop("copies"))
     return (lines.select("id", "line", "set_key").join(firsts, "set_key")
             .where(F.col("matched") | (F.struct("id", "line") != F.col("first"))).select("id", "line"))
 
@@ -226,8 +249,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = (repeated_lines(docs, id_col, text_col, similarity)
             .groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_set("line")).alias("removed")))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     lines = F.split(F.coalesce(text_col, F.lit("")), "\n")
     return (docs.select(F.col(id_col).alias("id"), lines.alias("lines"))
             .join(gone, F.col("id").cast("long").eqNullSafe(F.col("of")), "left")
-            .select(F.col("id").alias(id_col), F.array_join(F.filter("lines", lambda l, i: ~F.array_contains(removed, i)), "\n")
-                    .alias(text_col), F.size("lines").alias("n_lines"), removed.alias("removed")))
+            .select(F.col("id").alias(id_col), F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n").alias(text_col), F.size("lines").alias("n_lines"), removed.alias("removed")))
