@@ -26,6 +26,7 @@ Null and empty texts have no lines; blank lines always stay.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +40,11 @@ from barcast.llm.shared import small_side, written
 SIMILARITY = 0.8
 #: Hashed counters of words, a byte each where they are sent to the tasks.
 COUNTERS = 1 << 22
-#: Words of text that a task turns into sets at once.
-SLICE_WORDS = 1 << 20
+#: Counts that a task sends on at once.
+SENT_ROWS = 1 << 20
+#: Characters of text that a task turns into sets at once.
+SLICE_CHARS = 1 << 21
+SPACE = re.compile(r"\s")
 #: Lines of one rare word that one task compares with each other.
 BLOCK_LINES = 20_000
 #: Candidates that a line names in its first look; each further look allows so many times more.
@@ -48,13 +52,40 @@ FIRST_LOOK, FURTHER = 3, 32
 
 LINES = "id long, line int, set_key long, n int, bits_a long, bits_b long, words array<int>"
 
-
-class _Numbers(dict):
-    """Words numbered in order of appearance."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+#: The characters that split words, as ``str.split`` sees them, by code point.
+IS_SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
+#: Words of more characters are hashed one by one, since sums of powers are weak for long patterns.
+LONG_WORD = 256
+BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = (np.cumprod(np.full(SLICE_CHARS, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of every word of ``text``, and how many line ends stand before it."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = ~IS_SPACE[np.minimum(chars, 0x3001)]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    lines = np.searchsorted(np.flatnonzero(chars == 10), starts)
+    if not len(starts):
+        return np.zeros(0, np.uint64), lines
+    head = slice(0, SLICE_CHARS)  # only the last word of a piece can go on beyond, and it is a long one
+    values = np.add.reduceat(chars[head] * POWERS[:len(chars)] * inside[head], starts) * INVERSES[starts]
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        values[i] = xxhash.xxh64_intdigest(chars[starts[i]:ends[i]])
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):  # spread over all bits
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(factor)
+    return values ^ values >> np.uint64(33), lines
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """``text`` in pieces of about half a slice, cut before white space only."""
+    at = 0
+    while at < len(text):
+        space = SPACE.search(text, at + SLICE_CHARS // 2)
+        end = space.start() if space else len(text)
+        yield text[at:end]
+        at = end
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -62,21 +93,33 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
-def _word_sets(places: list[tuple[int | None, int]], lengths: list[int], words: list[int], numbers: _Numbers) -> pa.RecordBatch:
-    hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in numbers], np.uint64)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    distinct = np.sort(row * len(numbers) + np.array(words, np.int64))
-    distinct = distinct[np.diff(distinct, prepend=-1) != 0]
-    row, own = distinct // len(numbers), hashes[distinct % len(numbers)]
+def _word_sets(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
+    """The lines with words of some texts, as ``LINES``."""
+    lines = np.array([text.count("\n") + 1 for text in texts])
+    words, rows, before = [], [], 0
+    for piece in _pieces("\n".join(texts)):
+        found, row = _hashed_words(piece)
+        words.append(found)
+        rows.append(row + before)
+        before += piece.count("\n")
+    words, row = np.concatenate(words), np.concatenate(rows)
+    order = np.argsort(row.astype(np.uint64) << np.uint64(40) | words >> np.uint64(24))  # equal words of a line side by side
+    own, row = words[order], row[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (own[1:] != own[:-1]) | (row[1:] != row[:-1])
+    own, row = own[new], row[new]
     starts = np.flatnonzero(np.diff(row, prepend=-1))
     sizes = np.diff(starts, append=len(row))
+    at = row[starts]
+    of = np.searchsorted(np.cumsum(lines), at, side="right")
     bit = np.uint64(1) << (own & np.uint64(63))
     high = (own & np.uint64(64)) != 0
-    parity = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64) for half in (high, ~high)]
-    ids, numbers_in_text = zip(*places)
+    parity = [np.where(half, bit, np.uint64(0)) for half in (high, ~high)]
+    sums = [how.reduceat(v, starts) if len(starts) else v for how, v in zip((np.add, np.bitwise_xor, np.bitwise_xor), (own, *parity))]
+    key, bits_a, bits_b = (pa.array(v.view(np.int64)) for v in sums)
+    line = at - (np.cumsum(lines) - lines)[of]
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array(numbers_in_text, pa.int32()), pa.array(np.add.reduceat(own, starts).view(np.int64)),
-         pa.array(sizes.astype(np.int32)), *map(pa.array, parity),
+        [pa.array(ids, pa.int64()).take(pa.array(of)), pa.array(line.astype(np.int32)), key, pa.array(sizes.astype(np.int32)), bits_a, bits_b,
          _lists((own >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes)],
         ["id", "line", "set_key", "n", "bits_a", "bits_b", "words"])
 
@@ -84,19 +127,18 @@ def _word_sets(places: list[tuple[int | None, int]], lengths: list[int], words:
 def line_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line with words, as ``LINES``: its place, a key and the size of its word set, parity bits, word hashes."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, lengths, words, numbers = [], [], [], _Numbers()
+        ids, texts, size = [], [], 0
         for b in batches:
             for key, text in zip(b.column(0).to_pylist(), b.column(1)):
-                for number, line in enumerate((text.as_py() or "").lower().split("\n")):
-                    if found := line.split():
-                        places.append((key, number))
-                        lengths.append(len(found))
-                        words.extend(map(numbers.__getitem__, found))
-                        if len(words) >= SLICE_WORDS:
-                            yield _word_sets(places, lengths, words, numbers)
-                            places, lengths, words, numbers = [], [], [], _Numbers()
-        if words:
-            yield _word_sets(places, lengths, words, numbers)
+                if text := (text.as_py() or "").lower():
+                    ids.append(key)
+                    texts.append(text)
+                    size += len(text)
+                if size >= SLICE_CHARS:
+                    yield _word_sets(ids, texts)
+                    ids, texts, size = [], [], 0
+        if texts:
+            yield _word_sets(ids, texts)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, LINES)
 
@@ -106,8 +148,8 @@ def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         counts += np.bincount(b.column(0).flatten().to_numpy().view(np.uint32) % COUNTERS, minlength=COUNTERS)
     used = np.flatnonzero(counts)
-    for at in range(0, len(used), SLICE_WORDS):
-        part = used[at:at + SLICE_WORDS]
+    for at in range(0, len(used), SENT_ROWS):
+        part = used[at:at + SENT_ROWS]
         yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["counter", "n"])
 
 
