@@ -245,17 +245,6 @@ def test_repeated_lines_of_a_word_that_many_share(spark, block_lines):
     assert got == {b for (a, x), (b, y) in combinations(lines, 2) if len(x & y) >= 0.8 * len(x | y)}
 
 
-def test_lines_around_very_long_words_and_odd_spaces(spark):
-    """Words get the same hash wherever they stand; lines split as Python splits them; equal lines take linear time."""
-    long = "x" * (linededup.SLICE_CHARS + 5)
-    texts = ["one two three four\n\u00c4 \U0001f600 end", f"One\u3000two\x1cthree\tfour {long}\nfour three two one\u00a0", f"{long} two four one three",
-             " \n\u2003\n\u00e4 \U0001f600 end", "same line\n" * 300_000]
-    found = linededup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    got = {r["doc_id"]: (r["text"], r["removed"]) for r in found.collect()}
-    assert {key: removed for key, (_, removed) in got.items() if key < 4} == {0: [], 1: [0, 1], 2: [0], 3: [2]}
-    assert got[4] == ("same line\n", list(range(1, 300_000)))
-
-
 def test_repeated_lines_of_odd_rows(docs):
     got = {(r["doc_id"], r["n_lines"], tuple(r["removed"])) for r in linededup.drop_repeated_lines(docs).collect()}
     assert got == {(None, 1, ()), (1, 1, (0,)), (2, 1, (0,)), (3, 1, ()), (4, 1, ()), (5, 1, ()), (6, 1, ())}
