@@ -176,6 +176,16 @@ def test_secrets_match_python(docs, spark):
     assert {r["id"]: [tuple(s) for s in r["spans"]] for r in again} == want
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # made-up credentials
+    texts = [(1, "token: abcdef1 " * 3), (2, f"{'0f' * 12} password=hunter22 AKIA{'A1' * 8} {'0f' * 13}"), (3, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in jobs.scan_secrets(spark, str(tmp_path)).collect()}
+    assert {key: (r["n_assign"], r["n_access"], r["n_hex"]) for key, r in got.items()} == {1: (3, 0, 0), 2: (1, 1, 2), 3: (0, 0, 0)}
+    assert got[2]["spans"] == "hex:0:24,assign:25:42,access:43:63,hex:64:90"
+    assert all(r["base_sha256"] == hashlib.sha256(r["spans"].encode()).hexdigest() for r in got.values())
+
+
 def test_licenses(spark):
     rows = [(1, "Code. Released under the MIT License. More"), (2, "This work is licensed under the GNU General Public License, version 3."),
             (3, "the license"), (4, None), (5, "")]
