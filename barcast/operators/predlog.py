@@ -77,13 +77,12 @@ def canonical_config(col):
 def config_groups(log: DataFrame) -> DataFrame:
     """(config, canonical, representative) for every distinct config text.
 
-    Only distinct config texts cross into Python (Arrow batches); the canonical
-    form is then joined back to log rows as a bounded broadcast.
+    Only distinct config texts cross into Python (Arrow batches), each once.  A window gives
+    the representative: a join on the canonical form would filter by it first, for every log row.
     """
     distinct = log.select("config").where(F.col("config").isNotNull()).distinct()
     canon = distinct.withColumn("canonical", canonical_config("config"))
-    rep = canon.groupBy("canonical").agg(F.min("config").alias("representative"))
-    return canon.join(rep, "canonical")
+    return canon.withColumn("representative", F.min("config").over(Window.partitionBy("canonical")))
 
 
 def canonical_model_groups(log: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.operators.predlog import canonical_text
+from barcast.operators.predlog import canonical_text, with_representative
 from barcast.plans import predlog
+from barcast.sources import tables
 from compare import assert_same, duck
 from conftest import data_dir
 
@@ -86,3 +87,11 @@ def test_scorecard_matches_brute_force(spark):
     got = predlog.logged_model_scorecard(spark, root).collect()
     assert_same(got, exp.to_dict("records"), ["representative", "n_days_backward", "n_days_forward", "h", "n",
                                               "n_symbols", "mse", "mae"])
+
+
+def test_each_config_text_is_read_once(spark):
+    """A join on the groups brings only the distinct texts to Python, not those of every log row."""
+    log = tables.predictions(spark, data_dir("sf0.001"))
+    plan = with_representative(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("Aggregate [config") > plan.index("ArrowEvalPython")
