@@ -133,3 +133,8 @@ def test_entities_and_strict_payloads(spark):
     assert {r["payload_id"]: r["status"] for r in got.collect()} == {
         1: "ok", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "missing", 7: "malformed",
         8: "throttled"}
+
+
+def test_page_texts_are_decoded_once(spark):
+    plan = pages.latest_members(tables.member_pages(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
