@@ -51,11 +51,16 @@ def forward_aligned_windows(spark: SparkSession, root: str) -> DataFrame:
     return ops.windows(ops.return_features(tables.bars(spark, root)), align="end")
 
 
+#: A window repeats all but one row of the one before it.  Plain values show that to the compressor; dictionary codes,
+#: which are packed by bits, hide it.
+WINDOW_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
+
 def generate_training_samples(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """Train, validation and test windows of every symbol, written to storage partitioned by split."""
     samples = ops.training_samples(tables.bars(spark, root))
     store = Store.for_source(spark, root, store)
-    out = store.write_and_publish({"samples": samples}, partition_by={"samples": ["split"]})["samples"]
+    out = store.write_and_publish({"samples": samples}, partition_by={"samples": ["split"]}, options=WINDOW_FILES)["samples"]
     return out.select("symbol", "split", "start_date", "end_date", "x", "y")
 
 

@@ -206,3 +206,17 @@ def test_feature_updates_match_full_runs(spark, store, tmp_path, sf):
         os.symlink(f"{root}/{name}.parquet", tmp_path / f"{name}.parquet")
     new_bars.write.parquet(str(tmp_path / "bars.parquet"))
     assert features.update_return_features(spark, str(tmp_path), Store(spark, str(tmp_path / "store"))).count() == 0
+
+
+def test_windows_are_sorted_by_split_before_they_are_built(spark):
+    closes = [100.0 + i % 7 for i in range(300)]
+    samples = ops.training_samples(bars_frame(spark, closes))
+    plan = samples.sortWithinPartitions("split")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window [") < plan.index("Sort [")
+
+
+def test_stored_samples_take_little_more_than_their_rows(spark, store):
+    """Each window repeats 99 of its 100 rows, so the files must be far smaller than the values in them."""
+    samples = features.generate_training_samples(spark, data_dir("sf0.001"), store)
+    files = [f for f in os.scandir(f"{store.path('samples', store.current_run('samples'))}/split=train") if f.name.endswith(".parquet")]
+    assert sum(f.stat().st_size for f in files) < samples.where("split = 'train'").count() * 100 * 5 * 8 / 25
