@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,64 +40,112 @@ from barcast.llm.shared import small_side, written
 SIMILARITY = 0.8
 #: Hashed counters of words, a byte each where they are sent to the tasks.
 COUNTERS = 1 << 22
-#: Words of text that a task turns into sets at once.
-SLICE_WORDS = 1 << 20
+#: Counters that are added up together.
+PART = 1 << 16
+#: Characters of text that a task turns into sets at once.
+SLICE_CHARS = 1 << 22
+#: Lines that it turns into sets at once, at most 2 ** 24.
+SLICE_LINES = 1 << 20
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 256
+#: Odd numbers that spread the bits of a hash.
+MIXERS = np.array([0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
+#: Rows that a task compares together at least, if it has as many.
+COMPARED_ROWS = 1 << 17
 #: Lines of one rare word that one task compares with each other.
 BLOCK_LINES = 20_000
 #: Candidates that a line names in its first look; each further look allows so many times more.
 FIRST_LOOK, FURTHER = 3, 32
 
-LINES = "id long, line int, set_key long, n int, bits_a long, bits_b long, words array<int>"
-
-
-class _Numbers(dict):
-    """Words numbered in order of appearance."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
-
-
-def _word_sets(places: list[tuple[int | None, int]], lengths: list[int], words: list[int], numbers: _Numbers) -> pa.RecordBatch:
-    hashes = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in numbers], np.uint64)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    distinct = np.sort(row * len(numbers) + np.array(words, np.int64))
-    distinct = distinct[np.diff(distinct, prepend=-1) != 0]
-    row, own = distinct // len(numbers), hashes[distinct % len(numbers)]
-    starts = np.flatnonzero(np.diff(row, prepend=-1))
-    sizes = np.diff(starts, append=len(row))
-    bit = np.uint64(1) << (own & np.uint64(63))
-    high = (own & np.uint64(64)) != 0
-    parity = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64) for half in (high, ~high)]
-    ids, numbers_in_text = zip(*places)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array(numbers_in_text, pa.int32()), pa.array(np.add.reduceat(own, starts).view(np.int64)),
-         pa.array(sizes.astype(np.int32)), *map(pa.array, parity),
-         _lists((own >> np.uint64(32)).astype(np.uint32).view(np.int32), sizes)],
-        ["id", "line", "set_key", "n", "bits_a", "bits_b", "words"])
+LINES = "id long, line int, set_key long, n int, bits_a long, bits_b long, words binary"
+
+
+def _ends(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """The next ``sizes`` values for each row, as bytes, which Spark passes on much faster than lists."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, _ends(sizes * values.itemsize).buffers()[1], pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.BinaryArray, kind: type) -> np.ndarray:
+    """The values of all rows of a column that ``_packed`` made, one after the other."""
+    if not len(column):
+        return np.zeros(0, kind)
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]].view(kind)
+
+
+def hashed_words(words: pa.LargeStringArray) -> np.ndarray:
+    """A 64-bit hash of every word, taken in eight bytes at a time for all words together."""
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offset:words.offset + len(words) + 1]
+    text = np.concatenate([np.frombuffer(data or b"", np.uint8)[:ends[-1]], np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))  # those from every byte on
+    starts, sizes = ends[:-1], np.diff(ends)
+    hashes, at = sizes.astype(np.uint64), 0
+    left = np.flatnonzero(sizes <= LONG_WORD)
+    while len(left := left[sizes[left] > at]):
+        beyond = np.maximum(at + 8 - sizes[left], 0).astype(np.uint64) * np.uint64(8)
+        value = hashes[left] * MIXERS[0] ^ eights[starts[left] + at] << beyond
+        for mixer in MIXERS:
+            value = (value ^ value >> np.uint64(32)) * mixer
+        hashes[left] = value ^ value >> np.uint64(32)
+        at += 8
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        hashes[i] = xxhash.xxh64_intdigest(text[starts[i]:ends[i + 1]])
+    return hashes
+
+
+def _word_sets(ids: list[int | None], texts: list[str]) -> Iterator[pa.RecordBatch]:
+    """The lines with words of some lower-cased texts, as ``LINES``."""
+    cut = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
+    per_text = pc.list_value_length(cut).to_numpy()
+    of = np.repeat(np.arange(len(texts)), per_text)
+    number = np.arange(len(of)) - (np.cumsum(per_text) - per_text)[of]
+    for start in range(0, len(of), SLICE_LINES):
+        split = pc.utf8_split_whitespace(cut.flatten().slice(start, SLICE_LINES))
+        words = split.flatten()
+        row = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
+        real = pc.binary_length(words).to_numpy() > 0  # white space at either end of a line gives an empty word
+        own, row = hashed_words(words)[real], row[real]
+        if not len(own):
+            continue
+        order = np.argsort(row.astype(np.uint64) << np.uint64(40) | own >> np.uint64(24))  # equal words of a line side by side
+        own = own[order]  # the rows were in order before
+        new = np.ones(len(row), bool)
+        new[1:] = (own[1:] != own[:-1]) | (row[1:] != row[:-1])
+        own, row = own[new], row[new]
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        sizes = np.diff(starts, append=len(row))
+        bit = np.uint64(1) << (own & np.uint64(63))
+        high = (own & np.uint64(64)) != 0
+        parity = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts).view(np.int64) for half in (high, ~high)]
+        at = start + row[starts]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()).take(pa.array(of[at])), pa.array(number[at].astype(np.int32)),
+             pa.array(np.add.reduceat(own, starts).view(np.int64)), pa.array(sizes.astype(np.int32)), *map(pa.array, parity),
+             _packed((own >> np.uint64(32)).astype(np.uint32), sizes)],
+            ["id", "line", "set_key", "n", "bits_a", "bits_b", "words"])
 
 
 def line_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line with words, as ``LINES``: its place, a key and the size of its word set, parity bits, word hashes."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, lengths, words, numbers = [], [], [], _Numbers()
+        ids, texts, size = [], [], 0
         for b in batches:
             for key, text in zip(b.column(0).to_pylist(), b.column(1)):
-                for number, line in enumerate((text.as_py() or "").lower().split("\n")):
-                    if found := line.split():
-                        places.append((key, number))
-                        lengths.append(len(found))
-                        words.extend(map(numbers.__getitem__, found))
-                        if len(words) >= SLICE_WORDS:
-                            yield _word_sets(places, lengths, words, numbers)
-                            places, lengths, words, numbers = [], [], [], _Numbers()
-        if words:
-            yield _word_sets(places, lengths, words, numbers)
+                if text := (text.as_py() or "").lower():
+                    ids.append(key)
+                    texts.append(text)
+                    size += len(text)
+                if size >= SLICE_CHARS:
+                    yield from _word_sets(ids, texts)
+                    ids, texts, size = [], [], 0
+        if texts:
+            yield from _word_sets(ids, texts)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, LINES)
 
@@ -104,21 +153,30 @@ def line_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for b in batches:
-        counts += np.bincount(b.column(0).flatten().to_numpy().view(np.uint32) % COUNTERS, minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    for at in range(0, len(used), SLICE_WORDS):
-        part = used[at:at + SLICE_WORDS]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["counter", "n"])
+        counts += np.bincount(_unpacked(b.column(0), np.uint32) % COUNTERS, minlength=COUNTERS)
+    for part, own in enumerate(counts.reshape(-1, PART)):
+        if len(used := np.flatnonzero(own)):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([used.astype(np.uint16).tobytes()]), pa.array([own[used].tobytes()])],
+                                             ["part", "used", "n"])
+
+
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for b in batches:
+        for part, used, n in zip(*(c.to_pylist() for c in b.columns)):
+            sums.setdefault(part, np.zeros(PART, np.int64))[np.frombuffer(used, np.uint16)] += np.frombuffer(n, np.int64)
+    for part, counts in sums.items():
+        level = np.round(4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([level.tobytes()])], ["part", "level"])
 
 
 def rarity(lines: DataFrame) -> np.ndarray:
     """How common the words of each of ``COUNTERS`` hashed counters are: 0 for one line, then four steps per doubling."""
-    level = F.round(4 * F.log2(F.sum("n"))).cast("int")
-    counted = lines.select("words").mapInArrow(_task_counts, "counter int, n long").groupBy("counter").agg(level.alias("level"))
-    found = counted.where("level > 0").toArrow()  # at most COUNTERS rows of eight bytes
-    levels = np.zeros(COUNTERS, np.uint8)
-    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
-    return levels
+    counted = lines.select("words").mapInArrow(_task_counts, "part int, used binary, n binary")
+    levels = np.zeros((COUNTERS // PART, PART), np.uint8)
+    for part, level in counted.repartition("part").mapInArrow(_levels, "part int, level binary").collect():  # a byte per counter
+        levels[part] = np.frombuffer(level, np.uint8)
+    return levels.ravel()
 
 
 def _rare_words(levels: np.ndarray, similarity: float, block_lines: int):
@@ -129,7 +187,7 @@ def _rare_words(levels: np.ndarray, similarity: float, block_lines: int):
     many = 4 * np.log2(block_lines) - 1
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words = b.column("words").flatten().to_numpy().view(np.uint32).astype(np.int64)
+            words = _unpacked(b.column("words"), np.uint32).astype(np.int64)
             n = b.column("n").to_numpy().astype(np.int64)
             row = np.repeat(np.arange(len(n)), n)
             ordered = np.sort(row << 40 | levels[words % COUNTERS].astype(np.int64) << 32 | words)
@@ -137,7 +195,7 @@ def _rare_words(levels: np.ndarray, similarity: float, block_lines: int):
             first = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) < np.repeat(rare, n)
             kept = first & (ordered >> 32 & 0xFF > 0)
             sizes = np.bincount(row[kept], minlength=len(n))
-            lists = _lists((ordered[kept] & 0xFFFFFFFF).astype(np.uint32).view(np.int32), sizes)
+            lists = pa.ListArray.from_arrays(_ends(sizes), pa.array((ordered[kept] & 0xFFFFFFFF).astype(np.uint32).view(np.int32)))
             crowded = np.bincount(row[kept & (ordered >> 32 & 0xFF > many)], minlength=len(n)) > 0
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array((rare - sizes).astype(np.int32)), pa.array(crowded), lists],
                                              [*b.schema.names[:-1], "skipped", "crowded", "rare"])
@@ -146,22 +204,33 @@ def _rare_words(levels: np.ndarray, similarity: float, block_lines: int):
 
 
 def _candidates(similarity: float, most: int):
-    """Up to ``most`` earlier sets that may match each set that looks, among rows sorted by word, block and place."""
-    def compare(t: pa.Table) -> pa.RecordBatch:
-        word, block, key, n, at, a, b = (t.column(c).to_numpy() for c in ("word", "block", "set_key", "n", "at", "bits_a", "bits_b"))
-        found, pairs = np.zeros(len(word), np.int32), []
-        looking = np.flatnonzero(t.column("looks").to_numpy())
+    """Up to ``most`` earlier sets that may match each set that looks, among rows sorted by the group in which they meet."""
+    def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        t = pa.Table.from_batches(held)
+        group = t.column("met").to_numpy()
+        same = group[1:] == group[:-1]
+        kept = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False)) if len(group) else group
+        t = t.take(pa.array(kept))
+        ids = t.column("id")
+        place = [pc.fill_null(ids, 0), ids.is_valid(), t.column("met")]  # sets without an id come first
+        order = np.lexsort([t.column("set_key").to_numpy(), t.column("line").to_numpy(), *(c.to_numpy() for c in place)])
+        group, key, n, at, a, b, looks = (t.column(c).to_numpy()[order] for c in ("met", "set_key", "n", "at", "bits_a", "bits_b", "looks"))
+        a, b = a.view(np.uint64), b.view(np.uint64)
+        found, pairs = np.zeros(len(group), np.int32), []
+        looking = np.flatnonzero(looks)
         back = 0
-        while len(looking):  # compare each row with the one so many places back, while that has the same word
+        while len(looking):  # compare each row with the one so many places back, while that is of the same group
             back += 1
             looking = looking[looking >= back]
-            looking = looking[(word[looking] == word[looking - back]) & (block[looking] == block[looking - back])]
+            looking = looking[group[looking] == group[looking - back]]
             i, j = looking, looking - back
             both = n[i] + n[j]
             needed = similarity * both / (1 + similarity) - 1e-9
             shared = np.minimum(n[i] - at[i], n[j] - at[j])  # at most, if this is the first word that both have
-            differing = np.bitwise_count(a[i] ^ a[j]).astype(np.int64) + np.bitwise_count(b[i] ^ b[j])
-            fits = (shared >= needed) & (differing <= both - 2 * needed) & (key[i] != key[j])
+            fits = np.flatnonzero(shared >= needed)
+            i, j, room = i[fits], j[fits], (both - 2 * needed)[fits]
+            differing = np.bitwise_count(a[i] ^ a[j]).astype(np.int64) + np.bitwise_count(b[i] ^ b[j])  # unsigned: else it counts absolute values
+            fits = (differing <= room) & (key[i] != key[j])
             i, j = i[fits], j[fits]
             found[i] += 1
             pairs.append((key[i], key[j], found[i] == most))
@@ -170,32 +239,46 @@ def _candidates(similarity: float, most: int):
         return pa.RecordBatch.from_arrays([*map(pa.array, (later, earlier, more))], ["set_key", "earlier", "more"])
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []  # the rows of the last word and block, which may go on in the next batch
+        held, rows = [], 0  # whole groups, but for the last one, which may go on in the next batch
         for b in batches:
             if not b.num_rows:
                 continue
-            word, block = b.column("word").to_numpy(), b.column("block").to_numpy()
-            other = np.flatnonzero((word != word[-1]) | (block != block[-1]))
-            start = other[-1] + 1 if len(other) else 0
-            if start or (held and (held[-1].column("word")[-1].as_py(), held[-1].column("block")[-1].as_py()) != (word[0], block[0])):
-                yield compare(pa.Table.from_batches([*held, b.slice(0, start)]))
-                held = []
-            held.append(b.slice(start))
+            group = b.column("met").to_numpy()
+            start = int(np.searchsorted(group, group[-1]))
+            if rows >= COMPARED_ROWS and (start or held[-1].column("met")[-1].as_py() != group[0]):
+                yield compare([*held, b.slice(0, start)])
+                held, rows, b = [], 0, b.slice(start)
+            held.append(b)
+            rows += b.num_rows
         if held:
-            yield compare(pa.Table.from_batches(held))
+            yield compare(held)
 
     return sweep
 
 
+def _similar(similarity: float):
+    """The sets (set_key) whose words are as similar to the earlier set's words as asked."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            both = []
+            for column in (b.column("words"), b.column("earlier_words")):
+                row = np.repeat(np.arange(b.num_rows), pc.binary_length(column).to_numpy() // 4)
+                both.append(row << 32 | _unpacked(column, np.uint32))
+            words = np.sort(np.concatenate(both))
+            shared = np.bincount(words[1:][words[1:] == words[:-1]] >> 32, minlength=b.num_rows)
+            union = np.bincount(words >> 32, minlength=b.num_rows) - shared
+            yield b.select(["set_key"]).filter(pa.array(shared >= similarity * union - 1e-9))
+
+    return check
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The sets (set_key) that are as similar to an earlier one as asked, among candidate pairs."""
     named = small_side(written(pairs.select("set_key").union(pairs.select("earlier")).distinct()))
-    words = written(lines.join(named, "set_key").groupBy("set_key").agg(F.any_value("words").alias("words")))
+    words = written(lines.select("set_key", "words").join(named, "set_key").dropDuplicates(["set_key"]))
     both = (pairs.select("set_key", "earlier").distinct().join(words, "set_key")
             .join(words.toDF("earlier", "earlier_words"), "earlier"))
-    shared = F.size(F.array_intersect("words", "earlier_words"))
-    union = F.size("words") + F.size("earlier_words") - shared
-    return both.where(shared >= union * F.lit(similarity) - 1e-9).select("set_key").distinct()
+    return both.select("set_key", "words", "earlier_words").mapInArrow(_similar(similarity), "set_key long").distinct()
 
 
 def matched_sets(sets: DataFrame, lines: DataFrame, similarity: float, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -208,8 +291,9 @@ def matched_sets(sets: DataFrame, lines: DataFrame, similarity: float, block_lin
              .withColumn("block", F.pmod("set_key", F.col("blocks")).cast("int")))
     rows, most, matched = words.withColumn("looks", F.lit(True)), FIRST_LOOK, None
     while True:
-        pairs = written(rows.select("word", "block", "id", "line", "set_key", "n", "at", "bits_a", "bits_b", "looks")
-                        .repartition("word", "block").sortWithinPartitions("word", "block", "id", "line", "set_key")
+        met = (F.shiftleft(F.col("word").cast("long"), 32) + F.col("block")).alias("met")  # Spark sorts by one number much faster
+        pairs = written(rows.select(met, "id", "line", "set_key", "n", "at", "bits_a", "bits_b", "looks")
+                        .repartition("met").sortWithinPartitions("met")
                         .mapInArrow(_candidates(similarity, most), "set_key long, earlier long, more boolean"))
         now = written(_verified(pairs, lines, similarity))
         unsure = pairs.where("more").select("set_key")
@@ -231,7 +315,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    block_lines: int = BLOCK_LINES) -> DataFrame:
     """(id, line) of every line that an earlier line matches, lines counted from 0."""
     lines = written(line_sets(docs, id_col, text_col))
-    rare = lines.mapInArrow(_rare_words(rarity(lines), similarity, block_lines), LINES.replace("words", "skipped int, crowded boolean, rare"))
+    rare = lines.mapInArrow(_rare_words(rarity(lines), similarity, block_lines), LINES.replace("words binary", "skipped int, crowded boolean, rare array<int>"))
     facts = ["n", "bits_a", "bits_b", "skipped", "crowded", "rare"]
     sets = written(rare.groupBy("set_key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"),
                                                F.any_value(F.struct(*facts)).alias("set"))

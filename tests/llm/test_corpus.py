@@ -255,6 +255,14 @@ def test_repeated_lines_of_a_word_that_many_share(spark, block_lines):
     assert got == {b for (a, x), (b, y) in combinations(lines, 2) if len(x & y) >= 0.8 * len(x | y)}
 
 
+def test_every_line_that_differs_in_one_word_is_found(spark):
+    """Whatever the hashes of the words in which two lines differ."""
+    lines = [[f"w{n}x{i}" for i in range(12)] for n in range(300)]
+    rows = [(key, "\n".join(" ".join(line[:11] + [line[11] + end]) for line in lines)) for key, end in ((1, ""), (2, "b"))]
+    got = linededup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(2, n) for n in range(300)]
+
+
 def test_repeated_lines_of_odd_rows(docs):
     got = {(r["doc_id"], r["n_lines"], tuple(r["removed"])) for r in linededup.drop_repeated_lines(docs).collect()}
     assert got == {(None, 1, ()), (1, 1, (0,)), (2, 1, (0,)), (3, 1, ()), (4, 1, ()), (5, 1, ()), (6, 1, ())}
